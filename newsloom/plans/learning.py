@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsloom.learning import classifier
+from newsloom.learning import classifier, names, topics
+from newsloom.operators.enrichment import WordLists
 from newsloom.plans.common import HOT_CUTOFF, current_history, scratch_warehouse
 from newsloom.sources.datasets import read_dataset
 
@@ -26,3 +27,16 @@ def learn_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     judgements = read_dataset(spark, data_dir, "sentiment_labels")
     labelled = classifier.label_by_judgement(articles, judgements)
     return classifier.learn_and_predict(labelled, HOT_CUTOFF, _model_path(spark, "sentiment"))
+
+
+def learn_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discover topics without a dictionary: each article's topics and their leading words."""
+    articles = current_history(spark, data_dir, *_TEXT)
+    stop_words = WordLists(spark, data_dir).stop_words
+    return topics.discover_topics(articles, stop_words, _model_path(spark, "topics"))
+
+
+def learn_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people and bodies that each article names, found also where case gives no hint."""
+    articles = current_history(spark, data_dir, *_TEXT, "author")
+    return names.learn_names(articles, _model_path(spark, "names"))
