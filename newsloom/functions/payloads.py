@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType
 
+from newsloom.functions.arrays import computed_once
 from newsloom.schemas import STRING
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -22,9 +23,10 @@ def parse_json(text: Column, kind: DataType) -> Column:
     ``[text,null]`` instead makes it read to the end, still in a single pass.
     """
     wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    attempts = F.array(F.from_json(wrapped, ArrayType(kind), _STANDARD_JSON))
-    complete = F.filter(attempts, lambda pair: (F.size(pair) == 2) & F.get(pair, 1).isNull())
-    return F.get(F.get(complete, 0), 0)
+    return computed_once(
+        F.from_json(wrapped, ArrayType(kind), _STANDARD_JSON),
+        lambda pair: F.when((F.size(pair) == 2) & F.get(pair, 1).isNull(), F.get(pair, 0)),
+    )
 
 
 def field_types(text: Column) -> Column:
@@ -35,15 +37,8 @@ def field_types(text: Column) -> Column:
     """
     marked = F.regexp_replace(text, _JSON_STRING, '"s$1"')
     last_first = F.reverse(F.map_entries(parse_json(marked, MapType(STRING, STRING))))
-    return F.get(F.transform(F.array(last_first), _describe_first_of_each_name), 0)
-
-
-def _describe_first_of_each_name(entries: Column) -> Column:
-    firsts = F.filter(
-        entries, lambda entry, index: F.array_position(entries["key"], entry["key"]) == index + 1
-    )
     return F.transform(
-        firsts,
+        computed_once(last_first, _first_of_each_name),
         lambda entry: F.struct(
             F.substr(entry["key"], F.lit(2)).alias("field"),
             _json_type(entry["value"]).alias("json_type"),
@@ -51,6 +46,12 @@ def _describe_first_of_each_name(entries: Column) -> Column:
     )
 
 
+def _first_of_each_name(entries: Column) -> Column:
+    names = entries["key"]
+    firsts = F.filter(entries, lambda entry, at: F.array_position(names, entry["key"]) == at + 1)
+    return F.when(F.size(F.array_distinct(names)) == F.size(entries), entries).otherwise(firsts)
+
+
 def _json_type(marked_value: Column) -> Column:
     first = F.substring(marked_value, 1, 1)
     return (

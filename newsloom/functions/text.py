@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"\p{L}+"
+# Any Unicode letter. Naming the commonest first spares them the look-up of their class.
+LETTER = r"[a-z\p{L}]"
 NAME = r"\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++)++"
 SENTENCE_END = r"[.!?]+"
 
@@ -14,9 +15,9 @@ def article_text() -> Column:
     return F.concat(F.coalesce("title", empty), F.lit(" "), F.coalesce("description", empty))
 
 
-def tokenize(text: Column) -> Column:
-    """The maximal runs of Unicode letters in the lower-cased text."""
-    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
+def tokenize(text: Column, min_length: int = 1) -> Column:
+    """The maximal runs of Unicode letters in the lower-cased text, except those too short."""
+    return F.regexp_extract_all(F.lower(text), F.lit(f"{LETTER}{{{min_length},}}"), 0)
 
 
 def named_entities(text: Column) -> Column:
@@ -27,46 +28,6 @@ def named_entities(text: Column) -> Column:
     return F.sort_array(F.array_distinct(F.regexp_extract_all(text, F.lit(NAME), 0)))
 
 
-def value_counts(values: Column) -> Column:
-    """The (value, occurrences) of an array without nulls, sorted by value.
-
-    Runs are measured in the sorted array, so a long text costs n log n rather than n squared.
-    """
-    return F.get(F.transform(F.array(F.sort_array(values)), _run_lengths), 0)
-
-
-def _run_lengths(ordered: Column) -> Column:
-    edges = F.filter(
-        F.sequence(F.lit(0), F.size(ordered)),
-        lambda at: ~F.get(ordered, at).eqNullSafe(F.get(ordered, at - 1)),
-    )
-
-    def runs_between(bounds: Column) -> Column:
-        return F.transform(
-            F.slice(bounds, 2, F.size(bounds)),
-            lambda end, run: F.struct(
-                F.get(ordered, end - 1).alias("value"),
-                (end - F.get(bounds, run)).cast("long").alias("occurrences"),
-            ),
-        )
-
-    return F.get(F.transform(F.array(edges), runs_between), 0)
-
-
-def most_frequent(values: Column, limit: int) -> Column:
-    """The ``limit`` most frequent distinct values of an array; ties go to the smaller value."""
-    ranked = F.transform(
-        value_counts(values),
-        lambda run: F.struct((-run["occurrences"]).alias("rank"), run["value"].alias("value")),
-    )
-    return F.slice(F.sort_array(ranked), 1, limit)["value"]
-
-
-def occurring_at_least(values: Column, times: int) -> Column:
-    """The sorted distinct values that occur ``times`` or more often in an array."""
-    return F.filter(value_counts(values), lambda run: run["occurrences"] >= times)["value"]
-
-
 def letter_count(tokens: Column) -> Column:
     return F.length(F.concat_ws("", tokens)).cast("long")
 

@@ -53,10 +53,14 @@ def period_number(moment: Column, seconds: int) -> Column:
     return F.floor(F.unix_seconds(moment) / seconds)
 
 
+def period_start(moment: Column, seconds: int) -> Column:
+    """The start of the period of ``seconds``, counted from the epoch, that holds the instant."""
+    return F.timestamp_seconds(period_number(moment, seconds) * seconds)
+
+
 def utc_day(moment: Column) -> Column:
     return F.date_from_unix_date(period_number(moment, _DAY_SECONDS).cast("int"))
 
 
 def utc_hour(moment: Column) -> Column:
-    """The start of the UTC hour that holds the instant."""
-    return F.timestamp_seconds(period_number(moment, _HOUR_SECONDS) * _HOUR_SECONDS)
+    return period_start(moment, _HOUR_SECONDS)

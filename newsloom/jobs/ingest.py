@@ -3,6 +3,7 @@
 import logging
 import time
 from datetime import UTC, datetime
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ from newsloom.operators.validation import (
 )
 from newsloom.schemas import POSITION, STRINGS
 from newsloom.scratch import cached
+from newsloom.session import concurrently, on_all_cores
 from newsloom.settings import Settings
 from newsloom.sources.commits import BatchMark
 from newsloom.sources.connectors import CatalogTable, KeyedConnector
@@ -65,7 +67,7 @@ class ArticleWriter:
     ) -> None:
         """Store one batch. Tables that already hold ``mark`` are left alone."""
         started = time.monotonic()
-        with cached(self._route(messages, clock, cutoff, mark)) as batch:
+        with cached(self._route(on_all_cores(messages), clock, cutoff, mark)) as batch:
             counts = batch.agg(
                 F.count("*").alias("total_articles"),
                 F.count_if("hot").alias("hot_count"),
@@ -74,16 +76,28 @@ class ArticleWriter:
             ).first()
             if counts.total_articles == 0 and mark is not None:
                 return
-            if counts.hot_count and not self.hot.includes(mark):
-                self.hot.upsert(batch.where(F.col("hot") & F.col("id").isNotNull()), mark)
-            if counts.analytics_count and not self.analytics.includes(mark):
-                admitted = enrich(batch.where("analytics"), self._words, self._settings.enrichment)
-                self.analytics.append(admitted, mark)
-            if counts.quarantined and not self.quarantine.includes(mark):
-                errors = F.col("errors")
-                self.quarantine.append(as_quarantined(batch.where(errors.isNotNull()), errors), mark)
+            steps = (
+                (counts.analytics_count, self.analytics, self._append_analytics),
+                (counts.hot_count, self.hot, self._upsert_hot),
+                (counts.quarantined, self.quarantine, self._set_aside),
+            )
+            due = [step for rows, table, step in steps if rows and not table.includes(mark)]
+            concurrently(batch.sparkSession, [partial(step, batch, mark) for step in due])
         self._log(counts.asDict(), clock, mark, 1000 * (time.monotonic() - started))
 
+    def _append_analytics(self, batch: DataFrame, mark: BatchMark | None) -> None:
+        admitted = enrich(batch.where("analytics"), self._words, self._settings.enrichment)
+        self.analytics.append(admitted, mark)
+
+    def _upsert_hot(self, batch: DataFrame, mark: BatchMark | None) -> None:
+        self.hot.upsert(batch.where(F.col("hot") & F.col("id").isNotNull()), mark)
+
+    def _set_aside(self, batch: DataFrame, mark: BatchMark | None) -> None:
+        errors = F.col("errors")
+        rejected = as_quarantined(batch.where(errors.isNotNull()), errors)
+        # They are a small part of every task's rows, and would make as many small files.
+        self.quarantine.append(rejected.hint("rebalance"), mark)
+
     def _route(
         self, messages: DataFrame, clock: datetime, cutoff: datetime, mark: BatchMark | None
     ) -> DataFrame:
@@ -149,8 +163,7 @@ def import_history(history: DataFrame, table: Table, appends: int = 1) -> None:
         first, last = (end or 0 for end in history.agg(F.min(batch), F.max(batch)).first())
         cuts = [first + (last - first + 1) * part // appends for part in range(appends + 1)]
         ranges = [history.where(batch.between(low, high - 1)) for low, high in pairwise(cuts)]
-    for rows in ranges:
-        table.append(rows)
+    concurrently(table.spark, [partial(table.append, rows) for rows in ranges])
 
 
 def quarantine_malformed(messages: DataFrame, quarantine: Table) -> None:

@@ -1,6 +1,7 @@
 """Keeping the tables in shape: compaction, retention and the daily batch."""
 
-from collections import defaultdict
+from collections import Counter
+from collections.abc import Collection
 from datetime import UTC, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
@@ -9,9 +10,8 @@ from pyspark.sql import functions as F
 from newsloom.functions.times import as_utc, instant
 from newsloom.operators.parsing import published_since
 from newsloom.schemas import STORED_ARTICLE
-from newsloom.sources.commits import Folder
 from newsloom.sources.keyed import KeyedTable
-from newsloom.sources.table import Table
+from newsloom.sources.table import Table, partition_of
 from newsloom.sources.warehouse import Warehouse
 
 SMALL_FILE_BYTES = 16 * 2**20
@@ -26,23 +26,29 @@ class Compaction:
 
     def __init__(self, table: Table, small_file_bytes: int = SMALL_FILE_BYTES):
         self._table = table
-        small: dict[tuple, list[Folder]] = defaultdict(list)
-        for folder in table.folders():
-            if folder.size < folder.files * small_file_bytes:
-                small[folder.partition].append(folder)
-        self.fragments = [folder for group in small.values() if len(group) > 1 for folder in group]
+        sizes = table.sizes(_sharing_a_partition(table.folders()))
+        self.fragments = _sharing_a_partition(
+            [folder for folder, size in sizes.items() if size.bytes < size.files * small_file_bytes]
+        )
 
-    def rewrite(self) -> list[Folder]:
+    def rewrite(self) -> list[str]:
         """Write the merged files; readers don't see them yet."""
         if not self.fragments:
             return []
-        return self._table.stage(self._table.read(self.fragments).hint("rebalance"))
+        rows = self._table.read(self.fragments)
+        # A partitioned table gathers its rows into large files by itself.
+        return self._table.stage(rows if self._table.partition_by else rows.hint("rebalance"))
 
-    def commit(self, merged: list[Folder]) -> None:
+    def commit(self, merged: list[str]) -> None:
         """Swap the fragments for the merged files in one step."""
         self._table.log.commit(add=merged, remove=self.fragments)
 
 
+def _sharing_a_partition(folders: Collection[str]) -> list[str]:
+    per_partition = Counter(map(partition_of, folders))
+    return [folder for folder in folders if per_partition[partition_of(folder)] > 1]
+
+
 def compact(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
     """Run a :class:`Compaction` from start to end."""
     compaction = Compaction(table, small_file_bytes)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
-from functools import reduce
+from functools import partial, reduce
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,7 @@ from newsloom.operators.inventory import with_tier
 from newsloom.operators.parsing import published_since
 from newsloom.schemas import ORIGIN, STORED_ARTICLE, STRING, conform, record
 from newsloom.scratch import materialized
+from newsloom.session import concurrently
 from newsloom.settings import Retention
 from newsloom.sources.table import Table
 from newsloom.sources.tiers import TierStore
@@ -36,8 +37,8 @@ def export_to_tiers(
     if store.log.snapshot().folders:
         rows = materialized(without_keys(rows, store.read(), ORIGIN))
     belongs = _tier_ranges(clock, retention)
-    staged = [store.tables[tier].stage(rows.where(belongs[tier])) for tier in tiers]
-    store.log.commit(add=chain(*staged))
+    writes = [partial(store.tables[tier].stage, rows.where(belongs[tier])) for tier in tiers]
+    store.log.commit(add=chain(*concurrently(rows.sparkSession, writes)))
 
 
 def roll_over(store: TierStore, clock: datetime, retention: Retention) -> DataFrame:

@@ -6,7 +6,6 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions import text
 from newsloom.functions.identity import fingerprint
 from newsloom.scratch import materialized
 
@@ -69,8 +68,7 @@ def entity_rank(
 
     Scores sum to 1, and each is within the relative ``tolerance`` of the exact solution.
     """
-    entities = text.named_entities(text.article_text()).alias("entities")
-    lists = materialized(articles.select(entities).distinct())
+    lists = materialized(articles.select("entities").where(F.size("entities") > 1).distinct())
     is_long = F.size("entities") > few_entities
     edges = (
         lists.where(~is_long)

@@ -5,11 +5,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions import text
+from newsloom.functions.arrays import value_counts
 from newsloom.functions.labels import clean_tags
 from newsloom.functions.times import utc_day
 from newsloom.operators.dictionary import Dictionary
-from newsloom.operators.enrichment import KEYWORD_LIMIT, with_content_words, with_sentiment
+from newsloom.operators.enrichment import KEYWORD_LIMIT, with_content_words
 from newsloom.operators.groups import top_per_key
 from newsloom.operators.parsing import published_since
 from newsloom.scratch import materialized
@@ -62,24 +62,19 @@ def _count_tone(sentiment: str) -> Column:
     return F.count_if(F.col("sentiment") == sentiment).alias(sentiment)
 
 
-def tone_by_day(articles: DataFrame, lexicon: Dictionary) -> DataFrame:
-    """Per publication day and category, the articles of each tone and their mean score."""
-    return (
-        with_sentiment(articles, lexicon)
-        .groupBy(utc_day(F.col("published")).alias("day"), "category")
-        .agg(
-            F.count("*").alias("articles"),
-            *map(_count_tone, ("positive", "negative", "neutral")),
-            F.avg("score").alias("mean_score"),
-        )
+def tone_by_day(scored: DataFrame) -> DataFrame:
+    """Per publication day and category: the articles of each ``sentiment``, their mean score."""
+    return scored.groupBy(utc_day(F.col("published")).alias("day"), "category").agg(
+        F.count("*").alias("articles"),
+        *map(_count_tone, ("positive", "negative", "neutral")),
+        F.avg("score").alias("mean_score"),
     )
 
 
-def entity_profiles(articles: DataFrame, lexicon: Dictionary) -> DataFrame:
-    """Per entity, how many articles and feeds name it, over what time and in what tone."""
+def entity_profiles(enriched: DataFrame) -> DataFrame:
+    """For each of the articles' ``entities``: how widely, when and in what tone it is named."""
     return (
-        with_sentiment(articles, lexicon)
-        .withColumn("entity", F.explode(text.named_entities(text.article_text())))
+        enriched.withColumn("entity", F.explode("entities"))
         .groupBy("entity")
         .agg(
             F.count("*").alias("articles"),
@@ -98,24 +93,24 @@ def rare_keywords(
 
     The weight is occurrences * ln((N + 1) / n), for a word in n of the language's N articles.
     """
-    # As a struct, the null language joins like any other.
+    # Prefixed, the null language joins like any other and still differs from the empty one.
+    corpus = F.concat_ws(":", F.lit("in"), "language").alias("corpus")
     counted = materialized(
         with_content_words(articles, stop_words).select(
-            "id",
-            F.struct("language").alias("corpus"),
-            text.value_counts(F.col("content_words")).alias("terms"),
+            "id", corpus, value_counts(F.col("content_words")).alias("terms")
         )
     )
-    terms = counted.select("id", "corpus", F.inline("terms")).withColumnRenamed("value", "keyword")
-    sizes = counted.groupBy("corpus").agg(F.count("*").alias("corpus_size"))
+    terms = counted.select("id", "corpus", F.inline("terms").alias("keyword", "occurrences"))
     # Both joins have popular keys. Written out, a side is broadcast if its true size allows, and
     # otherwise gets the plain shuffle join in which Spark splits skewed partitions.
-    spread = materialized(terms.groupBy("corpus", "keyword").count())
-    rarity = spread.join(materialized(sizes), "corpus").select(
-        "corpus", "keyword", F.ln((F.col("corpus_size") + 1) / F.col("count")).alias("rarity")
-    )
-    weighted = terms.join(rarity, ["corpus", "keyword"]).select(
-        "id", "keyword", "occurrences", (F.col("occurrences") * F.col("rarity")).alias("weight")
+    sizes = materialized(counted.groupBy("corpus").agg(F.count("*").alias("articles")))
+    rarity = F.ln((F.col("articles") + 1) / F.col("count")).alias("rarity")
+    spread = terms.groupBy("corpus", "keyword").count().join(sizes, "corpus")
+    rarities = materialized(spread.select("corpus", "keyword", rarity))
+
+    occurrences = F.col("occurrences").cast("long")
+    weighted = terms.join(rarities, ["corpus", "keyword"]).select(
+        "id", "keyword", occurrences, (occurrences * F.col("rarity")).alias("weight")
     )
     return top_per_key(weighted, ["id"], [F.desc("weight"), "keyword"], limit, "rank").drop("rank")
 

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from newsloom.functions.text import WORD
+from newsloom.functions.text import LETTER
 from newsloom.operators.groups import salted_lookup
+from newsloom.schemas import LONG, record
 from newsloom.scratch import checkpointed
 
 MAX_INLINE_ENTRIES = 20_000
@@ -27,50 +28,49 @@ class Dictionary:
     ):
         # An entry that isn't a single word can match no token. Dropping it also means that what
         # is put into the plan consists of letters only.
-        self._entries = entries.where(F.col("token").rlike(rf"^{WORD}\z")).select(
+        self._entries = entries.where(F.col("token").rlike(rf"^{LETTER}+\z")).select(
             "token", (F.col(label) if label else F.lit(True)).alias("label")
         )
-        self._inline = _tokens_by_label(self._entries, max_inline)
+        self._inline = _tokens_by_label(self._entries.dropna(), max_inline)
 
-    def with_labels(self, rows: DataFrame, tokens: str, into: str) -> DataFrame:
-        """Add an array with one label per occurrence and matching entry, in no set order."""
-        none = F.array().cast(ArrayType(self._entries.schema["label"].dataType))
+    def with_hits(self, rows: DataFrame, tokens: str, into: str) -> DataFrame:
+        """Add an array of (label, hits): how many of the tokens each label lists, if any.
+
+        The array is sorted by label.
+        """
+        kind = ArrayType(record(label=self._entries.schema["label"].dataType, hits=LONG))
         if self._inline is None:
-            labels = F.coalesce("_known.label", none)
-            return self._join_known(rows, tokens).withColumn(into, labels).drop("_known")
-        repeated = [
-            F.array_repeat(F.lit(label), F.size(_filter_by("_known", "IN", words)))
-            for label, words in self._inline.items()
+            numbered, matches = self._join(rows, tokens)
+            counted = matches.groupBy("_row", "label").agg(F.count("*").alias("hits"))
+            hits = F.sort_array(F.collect_list(F.struct("label", "hits"))).alias(into)
+            joined = numbered.join(counted.groupBy("_row").agg(hits), "_row", "left")
+            return joined.withColumn(into, F.coalesce(into, F.array().cast(kind))).drop("_row")
+        counts = [
+            F.struct(F.lit(label), F.size(_filter_by(into, "IN", words)))
+            for label, words in sorted(self._inline.items())
         ]
-        known = rows.withColumn("_known", _filter_by(tokens, "IN", self._inline_tokens()))
-        return known.withColumn(into, F.concat(none, *repeated)).drop("_known")
+        hits = F.filter(F.array(*counts).cast(kind), lambda count: count["hits"] > 0)
+        # Only the few tokens that some label lists are tested against each label.
+        listed = _filter_by(tokens, "IN", set().union(*self._inline.values()))
+        return rows.withColumn(into, listed).withColumn(into, hits)
 
     def remove_from(self, rows: DataFrame, tokens: str) -> DataFrame:
         """Drop the listed words from an array column, keeping the order of the others."""
         if self._inline is not None:
-            return rows.withColumn(tokens, _filter_by(tokens, "NOT IN", self._inline_tokens()))
-        listed = F.array_distinct(F.coalesce("_known.token", F.array()))
-        return (
-            self._join_known(rows, tokens)
-            .withColumn("_known", listed)
-            .withColumn(tokens, F.filter(tokens, lambda word: ~F.array_contains("_known", word)))
-            .drop("_known")
-        )
-
-    def _inline_tokens(self) -> set[str]:
-        return set().union(*self._inline.values())
-
-    def _join_known(self, rows: DataFrame, tokens: str) -> DataFrame:
-        """Add ``_known``, the (token, label) matches of the row, or null if there are none."""
+            words = set().union(*self._inline.values())
+            return rows.withColumn(tokens, _filter_by(tokens, "NOT IN", words))
+        numbered, matches = self._join(rows, tokens)
+        listed = matches.groupBy("_row").agg(F.collect_set("token").alias("_listed"))
+        others = F.filter(tokens, lambda word: ~F.array_contains("_listed", word).eqNullSafe(True))
+        joined = numbered.join(listed, "_row", "left")
+        return joined.withColumn(tokens, others).drop("_row", "_listed")
+
+    def _join(self, rows: DataFrame, tokens: str) -> tuple[DataFrame, DataFrame]:
+        """The rows, numbered by ``_row``, and one (_row, token, label) for each match in them."""
         numbered = checkpointed(rows.withColumn("_row", F.monotonically_increasing_id()))
         occurrences = numbered.select("_row", F.explode(tokens).alias("token"))
-        matches = (
-            salted_lookup(occurrences, self._entries.distinct(), "token", spread_by=["_row"])
-            .where(F.col("label").isNotNull())
-            .groupBy("_row")
-            .agg(F.collect_list(F.struct("token", "label")).alias("_known"))
-        )
-        return numbered.join(matches, "_row", "left").drop("_row")
+        matches = salted_lookup(occurrences, self._entries.distinct(), "token", spread_by=["_row"])
+        return numbered, matches.where(F.col("label").isNotNull())
 
 
 def _tokens_by_label(entries: DataFrame, limit: int) -> dict[object, set[str]] | None:

@@ -6,10 +6,11 @@ of rows alone. The text is tokenized once, however many of them are applied.
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions import text
+from newsloom.functions.arrays import most_frequent
 from newsloom.operators.dictionary import MAX_INLINE_ENTRIES, Dictionary
 from newsloom.schemas import ENRICHMENT, conform, record
 from newsloom.settings import Enrichment
@@ -53,38 +54,48 @@ def with_tokens(articles: DataFrame) -> DataFrame:
 
 def with_content_words(articles: DataFrame, stop_words: Dictionary) -> DataFrame:
     """Add ``content_words``: the tokens that are neither short nor stop words."""
-    long_enough = F.filter("tokens", lambda token: F.length(token) >= KEYWORD_MIN_LENGTH)
-    candidates = with_tokens(articles).withColumn("content_words", long_enough)
-    return stop_words.remove_from(candidates, "content_words")
+    if "tokens" in articles.columns:
+        candidates = F.filter("tokens", lambda token: F.length(token) >= KEYWORD_MIN_LENGTH)
+    else:
+        candidates = text.tokenize(text.article_text(), KEYWORD_MIN_LENGTH)
+    return stop_words.remove_from(articles.withColumn("content_words", candidates), "content_words")
 
 
 def with_keywords(
     articles: DataFrame, stop_words: Dictionary, limit: int = KEYWORD_LIMIT
 ) -> DataFrame:
     """Add ``keywords``: the most frequent content words, ties in code point order."""
-    keywords = text.most_frequent(F.col("content_words"), limit)
+    keywords = most_frequent(F.col("content_words"), limit)
     return with_content_words(articles, stop_words).withColumn("keywords", keywords)
 
 
 def with_sentiment(articles: DataFrame, lexicon: Dictionary) -> DataFrame:
     """Add the lexicon ``hits``, their summed weight ``score`` and its sign as ``sentiment``."""
+    totals = {
+        "hits": _total(F.col("by_weight.hits")),
+        "score": _total(F.transform("by_weight", lambda count: count["label"] * count["hits"])),
+    }
     score = F.col("score")
-    total = F.aggregate("weights", F.lit(0).cast("long"), lambda so_far, weight: so_far + weight)
     sentiment = F.when(score > 0, "positive").when(score < 0, "negative").otherwise("neutral")
     return (
-        lexicon.with_labels(with_tokens(articles), "tokens", into="weights")
-        .withColumns({"hits": F.size("weights").cast("long"), "score": total})
+        lexicon.with_hits(with_tokens(articles), "tokens", into="by_weight")
+        .withColumns(totals)
         .withColumn("sentiment", sentiment)
-        .drop("weights")
+        .drop("by_weight")
     )
 
 
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)
+
+
 def with_topics(
     articles: DataFrame, topic_terms: Dictionary, min_hits: int = TOPIC_MIN_HITS
 ) -> DataFrame:
     """Add ``topics``: those whose words occur at least ``min_hits`` times together, sorted."""
-    hits = topic_terms.with_labels(with_tokens(articles), "tokens", into="topics")
-    return hits.withColumn("topics", text.occurring_at_least(F.col("topics"), min_hits))
+    counted = topic_terms.with_hits(with_tokens(articles), "tokens", into="topics")
+    frequent = F.filter("topics", lambda count: count["hits"] >= min_hits)
+    return counted.withColumn("topics", frequent["label"])
 
 
 def with_entities(articles: DataFrame) -> DataFrame:

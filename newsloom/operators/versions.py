@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.identity import differing_fields
+from newsloom.functions.identity import differing_fields, fingerprint
 from newsloom.functions.labels import parse_tags
 from newsloom.functions.times import parse_time
 from newsloom.operators.groups import last_per_key, top_per_key
@@ -12,7 +12,10 @@ from newsloom.schemas import CONTENT_FIELDS
 
 
 def stored_messages(history: DataFrame, *columns: str) -> DataFrame:
-    """``ingest_seq``, ``id`` and ``columns`` (or all) of each message, however often stored."""
+    """``ingest_seq``, ``id`` and ``columns`` (or all) of each message, however often stored.
+
+    Only these columns are shuffled, so derive what is needed from long texts before calling this.
+    """
     return _narrow(history, columns).dropDuplicates(["ingest_seq"])
 
 
@@ -47,8 +50,12 @@ def last_versions(history: DataFrame, limit: int) -> DataFrame:
 
 
 def revision_changes(history: DataFrame) -> DataFrame:
-    """For every version but an article's first: what changed, and whether it was backdated."""
-    versions = stored_messages(_with_id(history), *CONTENT_FIELDS).select(
+    """For every version but an article's first: what changed, and whether it was backdated.
+
+    Descriptions are compared by their digests, which keeps the long texts out of the shuffles.
+    """
+    digested = _with_id(history).withColumn("description", fingerprint(F.col("description")))
+    versions = stored_messages(digested, *CONTENT_FIELDS).select(
         "id", "ingest_seq", F.struct("ingest_seq", *CONTENT_FIELDS).alias("content")
     )
     content, previous = F.col("content"), F.col("previous")

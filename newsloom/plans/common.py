@@ -9,6 +9,7 @@ from newsloom.jobs.ingest import import_history
 from newsloom.operators.versions import current_articles
 from newsloom.schemas import ARTICLE
 from newsloom.scratch import scratch_folder
+from newsloom.session import on_all_cores
 from newsloom.settings import Retention, Settings, Source, Storage
 from newsloom.sources.datasets import dataset_path, read_dataset
 from newsloom.sources.keyed import KeyedTable
@@ -30,6 +31,11 @@ def current_history(spark: SparkSession, data_dir: str, *columns: str) -> DataFr
     return current_articles(read_dataset(spark, data_dir, "article_history"), *columns)
 
 
+def history_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``article_history``, spread over the cores for work on its texts."""
+    return on_all_cores(read_dataset(spark, data_dir, "article_history"))
+
+
 def topic(spark: SparkSession, data_dir: str) -> Source:
     """``raw_news`` as a stream from its beginning, in batches sized to the cluster."""
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

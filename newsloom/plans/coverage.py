@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.operators import centrality, coverage, linking
-from newsloom.operators.enrichment import WordLists
-from newsloom.plans.common import CLOCK, RETENTION, current_history
+from newsloom.operators.enrichment import WordLists, with_entities, with_sentiment
+from newsloom.operators.versions import current_articles
+from newsloom.plans.common import CLOCK, RETENTION, current_history, history_texts
 from newsloom.sources.datasets import read_dataset
 
 
@@ -21,14 +22,18 @@ def trending_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tone of the current articles per publication day and category."""
-    articles = current_history(spark, data_dir, "title", "description", "published", "category")
-    return coverage.tone_by_day(articles, WordLists(spark, data_dir).lexicon)
+    scored = with_sentiment(history_texts(spark, data_dir), WordLists(spark, data_dir).lexicon)
+    return coverage.tone_by_day(
+        current_articles(scored, "published", "category", "score", "sentiment")
+    )
 
 
 def entity_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How widely, when and in what tone the current articles cover each entity."""
-    articles = current_history(spark, data_dir, "title", "description", "published", "key")
-    return coverage.entity_profiles(articles, WordLists(spark, data_dir).lexicon)
+    scored = with_sentiment(history_texts(spark, data_dir), WordLists(spark, data_dir).lexicon)
+    return coverage.entity_profiles(
+        current_articles(with_entities(scored), "key", "published", "sentiment", "entities")
+    )
 
 
 def distinctive_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +50,8 @@ def approx_frequent_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each entity is among the names that current articles mention together."""
-    return centrality.entity_rank(current_history(spark, data_dir, "title", "description"))
+    named = with_entities(history_texts(spark, data_dir))
+    return centrality.entity_rank(current_articles(named, "entities"))
 
 
 def story_threads(spark: SparkSession, data_dir: str) -> DataFrame:

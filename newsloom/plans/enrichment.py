@@ -8,16 +8,12 @@ from newsloom.jobs.publishing import enrich_new_articles
 from newsloom.operators import enrichment
 from newsloom.operators.enrichment import WordLists
 from newsloom.operators.versions import stored_messages
-from newsloom.plans.common import scratch_warehouse
+from newsloom.plans.common import history_texts, scratch_warehouse
 from newsloom.schemas import ENRICHMENT
 from newsloom.settings import Enrichment
 from newsloom.sources.datasets import read_dataset
 
 
-def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stored_messages(read_dataset(spark, data_dir, "article_history"), "title", "description")
-
-
 def normalize_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category next to the declared category that it stands for."""
     stored = stored_messages(read_dataset(spark, data_dir, "article_history"), "category")
@@ -26,31 +22,34 @@ def normalize_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's five most frequent content words."""
-    found = enrichment.with_keywords(_texts(spark, data_dir), WordLists(spark, data_dir).stop_words)
-    return found.select("ingest_seq", "id", "keywords")
+    stop_words = WordLists(spark, data_dir).stop_words
+    found = enrichment.with_keywords(history_texts(spark, data_dir), stop_words)
+    return stored_messages(found, "keywords")
 
 
 def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's tone by the weighted word list."""
-    scored = enrichment.with_sentiment(_texts(spark, data_dir), WordLists(spark, data_dir).lexicon)
-    return scored.select("ingest_seq", "id", "hits", "score", "sentiment")
+    lexicon = WordLists(spark, data_dir).lexicon
+    scored = enrichment.with_sentiment(history_texts(spark, data_dir), lexicon)
+    return stored_messages(scored, "hits", "score", "sentiment")
 
 
 def assign_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topics whose dictionary words each text uses at least three times."""
-    found = enrichment.with_topics(_texts(spark, data_dir), WordLists(spark, data_dir).topic_terms)
-    return found.select("ingest_seq", "id", "topics")
+    topic_terms = WordLists(spark, data_dir).topic_terms
+    found = enrichment.with_topics(history_texts(spark, data_dir), topic_terms)
+    return stored_messages(found, "topics")
 
 
 def extract_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names in each text, taken as runs of capitalised words."""
-    return enrichment.with_entities(_texts(spark, data_dir)).select("ingest_seq", "id", "entities")
+    return stored_messages(enrichment.with_entities(history_texts(spark, data_dir)), "entities")
 
 
 def readability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's Automated Readability Index and the counts behind it."""
-    scored = enrichment.with_readability(_texts(spark, data_dir))
-    return scored.select("ingest_seq", "id", "letters", "words", "sentences", "readability_score")
+    scored = enrichment.with_readability(history_texts(spark, data_dir))
+    return stored_messages(scored, "letters", "words", "sentences", "readability_score")
 
 
 def enrich_articles(spark: SparkSession, data_dir: str) -> DataFrame:

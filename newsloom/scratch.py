@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsloom.sources.files import SharedFolder
+from newsloom.sources.files import NO_SIDE_FILES, SharedFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -54,5 +54,5 @@ def materialized(rows: DataFrame) -> DataFrame:
     which Spark decides whether to broadcast it.
     """
     path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**NO_SIDE_FILES).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,9 +1,16 @@
-"""The Spark session and the few settings that the library cares about."""
+"""The Spark session, the few settings that the library cares about, and keeping its cores busy."""
 
-from collections.abc import Iterator, Mapping
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+_defaults_lock = threading.Lock()
+_blocks_using: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def build_session(app_name: str, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -13,17 +20,50 @@ def build_session(app_name: str, conf: Mapping[str, str] | None = None) -> Spark
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
     }
-    return SparkSession.builder.appName(app_name).config(map=defaults | dict(conf or {})).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map=defaults | dict(conf or {}))
+    return builder.getOrCreate()
 
 
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, object]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, except those that the user has set."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, str(defaults[name]))
+    """Apply SQL settings for the length of a block, except those that the user has set.
+
+    Blocks may overlap in several threads; a setting is taken back when the last of them ends.
+    """
+    with _defaults_lock:
+        applied = [
+            name
+            for name in defaults
+            if _blocks_using[spark, name] or spark.conf.get(name, None) is None
+        ]
+        for name in applied:
+            _blocks_using[spark, name] += 1
+            spark.conf.set(name, str(defaults[name]))
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _defaults_lock:
+            for name in applied:
+                _blocks_using[spark, name] -= 1
+                if not _blocks_using[spark, name]:
+                    del _blocks_using[spark, name]
+                    spark.conf.unset(name)
+
+
+def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions side by side, so that each fills the others' idle cores.
+
+    All of them run to their end before the first error is passed on.
+    """
+    with ThreadPoolExecutor() as pool:
+        results = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [result.result() for result in results]
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out the rows of a scan that would leave most cores idle, ahead of costly per-row work.
+
+    A large input has enough partitions of its own and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan

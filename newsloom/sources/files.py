@@ -2,10 +2,17 @@
 
 import json
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+# Writer options that leave only data files: no success marker and, on a mounted file system, no
+# checksum file beside each file. Parquet pages and snappy Avro blocks carry their own checksums.
+NO_SIDE_FILES = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 _RECORD_FILE = "record.json"
 
 
@@ -47,20 +54,17 @@ class SharedFolder:
             self._fs.rename(self._at(draft), self._at(name))
         return self.read_record(name)
 
-    def subfolders(self, name: str, depth: int) -> Iterator[str]:
+    def subfolders(self, name: str, depth: int) -> list[str]:
         """The ``column=value`` folders that lie exactly ``depth`` levels below ``name``."""
-        if depth == 0:
-            yield name
-        elif self._fs.exists(self._at(name)):
-            for status in self._fs.listStatus(self._at(name)):
-                child = status.getPath().getName()
-                if "=" in child:
-                    yield from self.subfolders(f"{name}/{child}", depth - 1)
-
-    def usage(self, name: str) -> tuple[int, int]:
-        """The number of files and of bytes below ``name``."""
-        summary = self._fs.getContentSummary(self._at(name))
-        return summary.getFileCount(), summary.getLength()
+        found = [name] if self._fs.exists(self._at(name)) else []
+        for _ in range(depth):
+            found = [
+                f"{parent}/{child}"
+                for parent in found
+                for status in self._fs.listStatus(self._at(parent))
+                if "=" in (child := status.getPath().getName())
+            ]
+        return found
 
     def temporary_subfolder(self, prefix: str) -> str:
         """Make a new, uniquely named subfolder that is removed when the application ends."""

@@ -1,16 +1,16 @@
 """A table that holds the newest version, or the newest few, of every key."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from newsloom.operators.groups import last_per_key, top_per_key
+from newsloom.operators.groups import last_per_key
 from newsloom.schemas import conform
-from newsloom.sources.commits import BatchMark, CommitConflict, Folder
-from newsloom.sources.table import Table
+from newsloom.sources.commits import BatchMark, CommitConflict
+from newsloom.sources.table import FolderSize, Table
 
 MAX_LAYERS = 8
 
@@ -76,18 +76,29 @@ class KeyedTable:
         self.layers.append(rows, mark)
         layers = self.layers.folders()
         if len(layers) > MAX_LAYERS:
-            smallest = _layers_of_like_size(layers)
+            smallest = _layers_of_like_size(self.layers.sizes(layers))
             # If maintenance rewrote these layers meanwhile, they need no merging any more.
             with suppress(CommitConflict):
                 self.layers.replace(smallest, self._current(smallest))
 
     def delete(self, condition: Column) -> None:
-        """Delete the current rows for which ``condition`` is true, with their older versions."""
-        layers = self.layers.folders()
-        if not self.layers.read(layers).where(condition).isEmpty():
-            self.layers.replace(layers, self._current(layers).where(~condition.eqNullSafe(True)))
-
-    def _current(self, layers: Sequence[Folder], columns: Sequence[str] = ()) -> DataFrame:
+        """Delete the current rows for which ``condition`` is true, with their older versions.
+
+        Upserts may go on meanwhile. Layers that they merge can't be swapped any more, but holding
+        their rows twice does no harm, so the table is then simply checked once more.
+        """
+        while True:
+            layers = self.layers.folders()
+            rows = self._current(layers)
+            if rows.where(condition).isEmpty():
+                return
+            kept = self.layers.stage(rows.where(~condition.eqNullSafe(True)))
+            unmerged = set(layers).intersection(self.layers.folders())
+            self.layers.log.commit(add=kept, remove=unmerged)
+            if len(unmerged) == len(layers):
+                return
+
+    def _current(self, layers: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
         columns = columns or self.layers.schema.names
         rows = self.layers.read(layers)
         if len(layers) > 1:
@@ -97,20 +108,30 @@ class KeyedTable:
     def _newest(self, rows: DataFrame) -> DataFrame:
         if self._keep == 1:
             return last_per_key(rows, self.key, self._order)
-        versions = last_per_key(rows, [*self.key, *self._version], self._order)
-        return self._ranked(versions).drop("version_rank")
-
-    def _ranked(self, versions: DataFrame) -> DataFrame:
-        newest_first = [F.desc(name) for name in self._version]
-        return top_per_key(versions, self.key, newest_first, self._keep, "version_rank")
-
-
-def _layers_of_like_size(layers: Sequence[Folder]) -> list[Folder]:
+        # Where a version can be overwritten, any number of rows may share it; settle those first.
+        if self._order != self._version:
+            rows = last_per_key(rows, [*self.key, *self._version], self._order)
+        return self._ranked(rows).drop("version_rank")
+
+    def _ranked(self, rows: DataFrame) -> DataFrame:
+        """One copy of each of a key's newest versions. Tasks drop older ones before the shuffle."""
+        newest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc, self._version))
+        rank = F.col("version_rank")
+        return (
+            rows.withColumn("version_rank", F.dense_rank().over(newest_first))
+            .where(rank <= self._keep)
+            .withColumn("_copy", F.lag(rank, default=0).over(newest_first) == rank)
+            .where(~F.col("_copy"))
+            .drop("_copy")
+        )
+
+
+def _layers_of_like_size(sizes: Mapping[str, FolderSize]) -> list[str]:
     """The layers up to the largest one that the smaller ones outweigh, and at least two."""
-    by_size = sorted(layers, key=lambda layer: layer.size)
+    by_size = sorted(sizes, key=lambda layer: sizes[layer].bytes)
     count, smaller = 2, 0
     for place, layer in enumerate(by_size, start=1):
-        if layer.size <= smaller:
+        if sizes[layer].bytes <= smaller:
             count = place
-        smaller += layer.size
+        smaller += sizes[layer].bytes
     return by_size[:count]

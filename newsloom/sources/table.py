@@ -4,21 +4,24 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsloom.operators.groups import without_keys
 from newsloom.schemas import STRING, conform, record
 from newsloom.session import session_defaults
-from newsloom.sources.commits import BatchMark, CommitLog, Folder
-from newsloom.sources.files import SharedFolder
+from newsloom.sources.commits import BatchMark, CommitLog
+from newsloom.sources.files import NO_SIDE_FILES, SharedFolder
 
 # Text that can name a folder on any file system. Other values get a folder named for their
 # digest and are kept inside the files, so that no message can make a write fail.
 _PLAIN_LABEL = r"^[A-Za-z0-9 _/-]{1,64}\z"
 _DIGEST_PREFIX = "~"
+_NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
 
 _WRITE_DEFAULTS = {
     # Unlike the default INT96, microsecond timestamps have statistics that scans can skip by.
@@ -30,12 +33,24 @@ _PARTITIONED_WRITE_DEFAULTS = _WRITE_DEFAULTS | {
 }
 
 
+class FolderSize(NamedTuple):
+    files: int
+    bytes: int
+
+
+def partition_of(folder: str) -> tuple[str | None, ...]:
+    """The partition labels in a folder's name."""
+    labels = (level.partition("=")[2] for level in folder.split("/")[2:])
+    return tuple(None if label == _NULL_LABEL else unquote(label) for label in labels)
+
+
 class Table:
     """Rows of a declared schema, optionally partitioned, under ``path``.
 
+    A *folder* holds what one write left in one partition: ``section/write=id/column=value/...``.
     Files are never changed or removed, so a DataFrame from :meth:`read` keeps showing the table
     as it was then. Tables with one ``path`` and different ``section`` share their commits, which
-    lets one commit move rows between them.
+    lets one commit change several of them.
     """
 
     def __init__(
@@ -60,68 +75,71 @@ class Table:
         self._format = file_format
         self._section = section
         self._text_partitions = [name for name in partition_by if schema[name].dataType == STRING]
-        self._options = {
-            "compression": compression,
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
-            **(options or {}),
-        }
+        self._options = {"compression": compression, **NO_SIDE_FILES, **(options or {})}
 
     def create_if_absent(self) -> None:
-        self.log.create_if_absent()
+        """Record the table's definition, or check that the table there has the same layout."""
+        layout = {"format": self._format, "partition_by": list(self.partition_by)}
+        definition = {"layout": layout, "schema": self.schema.jsonValue()}
+        found = self.root.publish_record(f"_definitions/{self._section}", definition)["layout"]
+        if found != layout:
+            raise ValueError(f"{self.root.path} was created as {found}, not as {layout}")
 
     def includes(self, mark: BatchMark | None) -> bool:
         """Whether that micro-batch has been written to the table."""
         return self.log.snapshot().includes(mark)
 
-    def folders(self) -> list[Folder]:
+    def folders(self) -> list[str]:
         return self.log.snapshot().section(self._section)
 
-    def folders_of_days(self, first: date = date.min, last: date = date.max) -> list[Folder]:
+    def folders_of_days(self, first: date = date.min, last: date = date.max) -> list[str]:
         """The folders whose ``day`` partition lies in the range, both ends included."""
         level = self.partition_by.index("day")
-        labelled = ((folder, folder.partition[level]) for folder in self.folders())
+        labelled = ((folder, partition_of(folder)[level]) for folder in self.folders())
         return [folder for folder, day in labelled if day and first <= _parse_day(day) <= last]
 
-    def folders_matching(self, rows: DataFrame) -> list[Folder]:
+    def folders_matching(self, rows: DataFrame) -> list[str]:
         """The folders that agree with some row in those partition columns that the rows have."""
+        folders = self.folders()
         levels = {at: name for at, name in enumerate(self.partition_by) if name in rows.columns}
+        if not folders or not levels:
+            return folders
         labels = rows.select(*[self._label(name).cast("string") for name in levels.values()])
+        # One row per partition is fetched, no more than a listing of the table's folders.
         wanted = set(map(tuple, labels.distinct().collect()))
         return [
-            folder
-            for folder in self.folders()
-            if tuple(folder.partition[at] for at in levels) in wanted
+            folder for folder in folders if tuple(partition_of(folder)[at] for at in levels) in wanted
         ]
 
-    def read(self, folders: Iterable[Folder] | None = None) -> DataFrame:
+    def read(self, folders: Iterable[str] | None = None) -> DataFrame:
         """The current rows, or those of the given folders."""
         by_digested: dict[tuple[str, ...], list[str]] = {}
         for folder in self.folders() if folders is None else folders:
-            labels = zip(self.partition_by, folder.partition, strict=True)
+            labels = zip(self.partition_by, partition_of(folder), strict=True)
             digested = tuple(name for name, label in labels if label and label[0] == _DIGEST_PREFIX)
-            by_digested.setdefault(digested, []).append(f"{self.root.path}/{folder.path}")
+            by_digested.setdefault(digested, []).append(folder)
         if not by_digested:
             return conform(self.spark.range(0).drop("id").limit(0), self.schema)
-        scans = [self._scan(paths, digested) for digested, paths in by_digested.items()]
+        scans = [self._scan(group, digested) for digested, group in by_digested.items()]
         return reduce(DataFrame.unionByName, scans)
 
+    def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose ``keys`` the table doesn't hold yet; only their own days are searched."""
+        folders = self.folders_matching(rows.select(*{"day"}.intersection(rows.columns)))
+        return without_keys(rows, self.read(folders), keys) if folders else rows
+
     def append(self, rows: DataFrame, mark: BatchMark | None = None) -> None:
         """Add rows. With a ``mark``, adding the same micro-batch again changes nothing."""
         self.log.commit(add=self.stage(rows), mark=mark)
 
-    def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose ``keys`` the table doesn't hold yet."""
-        folders = self.folders()
-        return without_keys(rows, self.read(folders), keys) if folders else rows
-
-    def replace(self, folders: Iterable[Folder], rows: DataFrame) -> None:
+    def replace(self, folders: Iterable[str], rows: DataFrame) -> None:
         """Swap the folders for new rows. What others append meanwhile stays."""
         self.log.commit(add=self.stage(rows), remove=folders)
 
     def overwrite(self, rows: DataFrame) -> None:
         self.replace(self.folders(), rows)
 
-    def stage(self, rows: DataFrame) -> list[Folder]:
+    def stage(self, rows: DataFrame) -> list[str]:
         """Write rows to new folders, which no reader sees until they are committed.
 
         Rows are clustered by partition to get few files. The clustering is a rebalance, which
@@ -141,17 +159,23 @@ class Table:
         defaults = _PARTITIONED_WRITE_DEFAULTS if self.partition_by else _WRITE_DEFAULTS
         with session_defaults(rows.sparkSession, defaults):
             writer.partitionBy(*self.partition_by).save(f"{self.root.path}/{target}")
-        paths = self.root.subfolders(target, len(self.partition_by))
-        staged = [Folder(path, *self.root.usage(path)) for path in paths]
-        # Without rows, Spark writes no partitions, or else a single file that holds only the schema.
-        lone_file = not self.partition_by and staged[0].files == 1
-        return [] if lone_file and self.read(staged).isEmpty() else staged
+        return self.root.subfolders(target, len(self.partition_by))
+
+    def sizes(self, folders: Sequence[str]) -> dict[str, FolderSize]:
+        """The files and bytes in each folder, listed by the executors; no file is opened."""
+        if not folders:
+            return {}
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        levels = 2 + len(self.partition_by)
+        folder = F.array_join(F.slice(F.split("path", "/"), -levels - 1, levels), "/")
+        totals = self._load(reader, folders).groupBy(folder).agg(F.count("*"), F.sum("length"))
+        return {name: FolderSize(files, size) for name, files, size in totals.collect()}
 
     def unused_folders(self) -> list[str]:
-        """Folders that were replaced, or belong to a write that failed or is still running."""
-        on_disk = list(self.root.subfolders(self._section, 1 + len(self.partition_by)))
+        """Paths that were replaced, or belong to a write that failed or is still running."""
+        on_disk = self.root.subfolders(self._section, 1 + len(self.partition_by))
         current = self.log.snapshot().folders
-        return [f"{self.root.path}/{path}" for path in on_disk if path not in current]
+        return [f"{self.root.path}/{folder}" for folder in on_disk if folder not in current]
 
     def _label(self, name: str) -> Column:
         value = F.col(name)
@@ -161,21 +185,24 @@ class Table:
         digest = F.concat(F.lit(_DIGEST_PREFIX), F.substring(F.sha2(value, 256), 1, 16))
         return F.when(plain, value).otherwise(digest)
 
-    def _scan(self, paths: list[str], digested: Sequence[str]) -> DataFrame:
+    def _scan(self, folders: Sequence[str], digested: Sequence[str]) -> DataFrame:
         hidden = {f"_{name}": STRING for name in digested}
         reader = (
             self.spark.read.format(self._format)
             .schema(record(self.schema, write=STRING, **hidden))
             .option("basePath", f"{self.root.path}/{self._section}")
         )
+        rows = self._load(reader, folders)
+        for name in digested:
+            rows = rows.withColumn(name, F.col(f"_{name}"))
+        return conform(rows, self.schema)
+
+    def _load(self, reader: DataFrameReader, folders: Sequence[str]) -> DataFrame:
         # By default Spark would list the folders with one task for each.
         tasks = self.spark.sparkContext.defaultParallelism
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
         with session_defaults(self.spark, listing):
-            rows = reader.load(paths)
-        for name in digested:
-            rows = rows.withColumn(name, F.col(f"_{name}"))
-        return rows.select(*self.schema.names)
+            return reader.load([f"{self.root.path}/{folder}" for folder in folders])
 
 
 def _parse_day(label: str) -> date:

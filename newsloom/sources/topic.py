@@ -17,7 +17,10 @@ _FOLDER_OPTIONS = {"recursiveFileLookup": "true"}
 def open_topic(spark: SparkSession, source: Source, skip_files: Sequence[str] = ()) -> DataFrame:
     """The topic as a stream with the columns of ``MESSAGE``."""
     if source.format == "kafka":
-        return from_kafka(spark.readStream.format("kafka").options(**kafka_options(source)).load())
+        # A topic has far fewer partitions than a cluster has cores, so Spark is to split them.
+        cores = spark.sparkContext.defaultParallelism
+        reader = spark.readStream.format("kafka").option("minPartitions", cores)
+        return from_kafka(reader.options(**kafka_options(source)).load())
     reader = spark.readStream.schema(MESSAGE).options(**_FOLDER_OPTIONS | source.options)
     messages = reader.parquet(source.location)
     return messages.where(~F.col(_FILE_PATH).isin(*skip_files)) if skip_files else messages

@@ -20,7 +20,6 @@ from newsloom.schemas import (
     record,
 )
 from newsloom.settings import Storage
-from newsloom.sources.commits import Folder
 from newsloom.sources.keyed import KeyedTable
 from newsloom.sources.table import Table
 from newsloom.sources.tiers import TierStore
@@ -38,7 +37,7 @@ def with_partition_columns(articles: DataFrame) -> DataFrame:
 class AnalyticsTable(Table):
     """Every version of every article. The table derives its partition columns itself."""
 
-    def stage(self, rows: DataFrame) -> list[Folder]:
+    def stage(self, rows: DataFrame) -> list[str]:
         return super().stage(with_partition_columns(rows))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.identity import fingerprint
 from newsloom.functions.labels import clean_tags, parse_tags
+from newsloom.functions.times import period_start
 from newsloom.operators.groups import top_per_key
 from newsloom.operators.parsing import parse_messages
 from newsloom.schemas import LONG, MESSAGE, POSITION, STRING, TIMESTAMP, record
@@ -22,19 +23,22 @@ STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows costs a second read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _SALTS = 256
+_STEP_SECONDS = 6 * 3600
 
 
-def first_sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row of the stream for each value of ``keys``, across all batches and restarts.
+def thinned_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stream with at least one, and at most a few hundred, rows for each value of ``keys``.
 
-    Spark's stream de-duplication sends all copies of a value to one task. A first pass, salted by
-    position, thins a flood of copies out to a few hundred before they meet.
+    Spark's stream de-duplication sends all copies of a value to one task. This pass, salted by
+    position, goes before it so that a flood of copies is shared among all tasks.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*POSITION), F.lit(_SALTS)))
-    return salted.dropDuplicates([*keys, "_salt"]).dropDuplicates(list(keys)).drop("_salt")
+    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt")
 
 
 class ResendFilter(Consumer):
@@ -52,7 +56,7 @@ class ResendFilter(Consumer):
 
     def transform(self, messages: DataFrame) -> DataFrame:
         marked = messages.withColumn("digest", fingerprint(F.col("key"), F.col("value")))
-        return first_sightings(marked, ["digest"])
+        return thinned_out(marked, ["digest"]).dropDuplicates(["digest"])
 
     def store(self, batch: DataFrame, mark: BatchMark) -> None:
         self.table.append(batch, mark)
@@ -74,11 +78,17 @@ class TagWindows(RunningTotals):
             parse_messages(messages, ["id", "tags"])
             .where(F.col("id").isNotNull())
             .withColumn("tag", F.explode(clean_tags(parse_tags(F.col("tags")))))
-            .withColumn("window_start", F.window("arrived_at", "24 hours", "6 hours")["start"])
-            .select("window_start", "tag", "id", *POSITION)
+            .withColumn("step", period_start(F.col("arrived_at"), _STEP_SECONDS))
+            .select("step", "tag", "id", *POSITION)
+        )
+        window = F.window("step", "24 hours", f"{_STEP_SECONDS} seconds")
+        return (
+            thinned_out(uses, ["step", "tag", "id"])
+            .select(window["start"].alias("window_start"), "tag", "id")
+            .dropDuplicates()
+            .groupBy("window_start", "tag")
+            .agg(F.count("*").alias("articles"))
         )
-        distinct = first_sightings(uses, ["window_start", "tag", "id"])
-        return distinct.groupBy("window_start", "tag").agg(F.count("*").alias("articles"))
 
     def read(self, limit: int = 10) -> DataFrame:
         """Each window's ``limit`` most used tags with their ``position``."""
