@@ -1,13 +1,17 @@
 """Decoding message bytes and reading the JSON in them."""
 
+import json
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from newsloom.functions.arrays import computed_once
 from newsloom.schemas import STRING
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = secrets.token_hex(8)
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
@@ -16,17 +20,26 @@ def decode_utf8(data: Column) -> Column:
     return F.make_valid_utf8(data.cast("string"))
 
 
-def parse_json(text: Column, kind: DataType) -> Column:
-    """The value of ``text`` if it is exactly one standard JSON value of that type, else null.
+def parse_json(text: Column, kind: ArrayType | MapType | StructType) -> Column:
+    """The strings in ``text`` if it is exactly one standard JSON value of that type, else null.
 
-    ``from_json`` stops after the first value and ignores whatever follows. Parsing
-    ``[text,null]`` instead makes it read to the end, still in a single pass.
+    ``from_json`` stops after the first value and ignores whatever follows. So the text is parsed
+    as the first of two array elements, and counts only if the second, a random mark that no text
+    can imitate, is reached. That still takes a single pass.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    return computed_once(
-        F.from_json(wrapped, ArrayType(kind), _STANDARD_JSON),
-        lambda pair: F.when((F.size(pair) == 2) & F.get(pair, 1).isNull(), F.get(pair, 0)),
-    )
+    if isinstance(kind, ArrayType):
+        place, ending = 0, [_END_MARK]
+    else:
+        place = kind.names[0] if isinstance(kind, StructType) else "end"
+        ending = {place: _END_MARK}
+
+    def first_if_complete(pair: Column) -> Column:
+        second = F.get(pair, 1)
+        mark = F.get(second, place) if place == 0 else second[place]
+        return F.when(mark == _END_MARK, F.get(pair, 0))
+
+    wrapped = F.concat(F.lit("["), text, F.lit(f",{json.dumps(ending)}]"))
+    return computed_once(F.from_json(wrapped, ArrayType(kind), _STANDARD_JSON), first_if_complete)
 
 
 def field_types(text: Column) -> Column:

@@ -9,6 +9,8 @@ _ZONE = r"(?:Z|[+-]\d{2}:\d{2})"
 _READABLE_TIME = (
     r"^\d{4}-\d{1,2}-\d{1,2}(?:[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?" + _ZONE + r"?)?\z"
 )
+_MAIL_TIME = r"^(?:\w{3}, )?(\d{1,2} \w{3} \d{4} \d{2}:\d{2}:\d{2} (?:GMT|UTC?|[+-]\d{4}))\z"
+_EPOCH_TIME = r"^\d{10}(?:\d{3})?\z"
 _DATE_LENGTH = len("2024-01-31")
 _HOUR_SECONDS = 3600
 _DAY_SECONDS = 24 * _HOUR_SECONDS
@@ -38,6 +40,19 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(_READABLE_TIME), F.concat(text, missing_part).try_cast("timestamp"))
 
 
+def parse_foreign_time(text: Column) -> Column:
+    """The instant in a mail-style date or an epoch number, as feeds send them; else null.
+
+    Ten digits are seconds and thirteen are milliseconds. Forms that can be read in two ways, such
+    as 01/02/2024, are left unread.
+    """
+    mail = F.regexp_replace(F.regexp_extract(text, _MAIL_TIME, 1), "GMT|UTC?", "+0000")
+    millis = F.when(text.rlike(_EPOCH_TIME), F.rpad(text, 13, "0").try_cast("long"))
+    return F.coalesce(
+        F.try_to_timestamp(mail, F.lit("d MMM yyyy HH:mm:ss xx")), F.timestamp_millis(millis)
+    )
+
+
 def format_time(moment: Column) -> Column:
     """ISO text in UTC without an offset; microseconds appear only if they are not zero."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")

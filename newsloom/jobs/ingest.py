@@ -42,7 +42,7 @@ class ArticleWriter:
         self._spark = spark
         self._settings = settings
         self._words = WordLists(spark, settings.enrichment.dictionaries)
-        warehouse = Warehouse(spark, settings.storage, settings.enrichment.enabled)
+        warehouse = Warehouse(spark, settings.storage)
         self.analytics = warehouse.analytics()
         self.hot = warehouse.hot()
         self.quarantine = warehouse.quarantine()

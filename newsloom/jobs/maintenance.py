@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.times import as_utc, instant
 from newsloom.operators.parsing import published_since
-from newsloom.schemas import STORED_ARTICLE
 from newsloom.sources.keyed import KeyedTable
 from newsloom.sources.table import Table, partition_of
 from newsloom.sources.warehouse import Warehouse
@@ -90,18 +89,21 @@ def write_interval(
     The table is named for the interval, and running the interval again replaces it.
     """
     start, end = as_utc(start), as_utc(end)
-    if "day" in articles.columns:
-        articles = articles.where(F.col("day").between(start.date(), end.date()))
+    if start > end:
+        raise ValueError(f"the interval starts at {start}, after its end at {end}")
     name = "--".join(f"{moment:%Y%m%dT%H%M%S.%f}" for moment in (start, end))
-    output = warehouse.table(f"batches/{name}", STORED_ARTICLE)
+    output = warehouse.table(f"batches/{name}", articles.schema)
     output.overwrite(articles.where(F.col("published").between(instant(start), instant(end))))
     return output
 
 
-def daily_cycle(warehouse: Warehouse, clock: datetime) -> Table:
+def run_batch(table: Table, warehouse: Warehouse, start: datetime, end: datetime) -> Table:
+    """:func:`write_interval` for a stored table, of which only the interval's days are listed."""
+    days = table.folders_of_days(as_utc(start).date(), as_utc(end).date())
+    return write_interval(table.read(days), warehouse, start, end)
+
+
+def daily_cycle(table: Table, warehouse: Warehouse, clock: datetime) -> Table:
     """Compact the analytical table, then write yesterday's batch and return it."""
-    table = warehouse.analytics()
     compact(table)
-    start, end = previous_day(clock)
-    yesterday = table.read(table.folders_of_days(start.date(), end.date()))
-    return write_interval(yesterday, warehouse, start, end)
+    return run_batch(table, warehouse, *previous_day(clock))

@@ -6,14 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.times import utc_day
-from newsloom.operators.parsing import parse_messages, type_articles
+from newsloom.operators.parsing import parse_messages, published_since, type_articles
 from newsloom.operators.reconciliation import (
     classify_legacy,
     first_of_each_version,
     hot_repairs,
     unseen_versions,
 )
-from newsloom.schemas import ARRIVAL, ARTICLE, ORIGIN
+from newsloom.operators.validation import as_quarantined, mend_messages, model_errors
+from newsloom.operators.versions import as_history
+from newsloom.schemas import (
+    ARRIVAL,
+    ARRIVAL_ORDER,
+    ARTICLE,
+    ORIGIN,
+    POSITION,
+    STORED_ARTICLE,
+    conform,
+)
 from newsloom.scratch import materialized
 from newsloom.sources.keyed import KeyedTable
 from newsloom.sources.table import Table
@@ -48,15 +58,43 @@ def backfill(table: Table, messages: DataFrame, clock: datetime) -> DataFrame:
     return table.read(inserted)
 
 
-def repair_hot_table(table: KeyedTable, history: DataFrame, cutoff: datetime) -> None:
-    """Insert the recent articles that the hot table lacks and replace those that are stale.
+def repair_hot_table(table: KeyedTable, stored: DataFrame, cutoff: datetime) -> None:
+    """Insert the recent ``stored`` articles that the hot table lacks, and replace stale ones.
+
+    Only the repairs are written. Each ranks just above the row that it mends, or at its own
+    arrival if that is later, so a message that the ingest stores meanwhile still wins.
+    """
+    repairs = hot_repairs(table.read(), as_history(conform(stored, STORED_ARTICLE)), cutoff)
+    mended = F.struct(*[F.col("stored")[name].alias(name) for name in ARRIVAL_ORDER])
+    arrival = F.greatest(F.struct(*ARRIVAL_ORDER), mended)
+    rank = {name: arrival[name] for name in ARRIVAL_ORDER}
+    rank["revision"] = F.coalesce("stored.revision", F.lit(0)) + 1
+    table.upsert_distinct(repairs.withColumns(rank))
+
+
+def replay_quarantine(
+    quarantine: Table, analytics: Table, hot: KeyedTable, clock: datetime, cutoff: datetime
+) -> DataFrame:
+    """Store the quarantined messages that are valid once mended, and take them out of it.
 
-    Only the repairs are written. Each takes the place of the row that it mends in the order of
-    arrivals, so a message that the ingest stores meanwhile still wins.
+    Returns every message as an article with its first ``errors``, the ``remaining_errors`` and
+    the ``outcome``, ``replayed`` or ``kept``. The quarantine changes last and the stores ignore
+    what they have, so an interrupted run can be repeated.
     """
-    revision = F.coalesce("stored.revision", F.lit(0)) + 1
-    place = {name: F.col(f"stored.{name}") for name in ARRIVAL.names} | {"revision": revision}
-    table.upsert(hot_repairs(table.read(), history, cutoff).withColumns(place))
+    folders = quarantine.folders()
+    mended = mend_messages(parse_messages(quarantine.read(folders)))
+    is_valid = F.size("remaining_errors") == 0
+    judged = materialized(
+        type_articles(mended.withColumn("remaining_errors", model_errors()), clock)
+        .withColumn("day", utc_day(F.col("published")))
+        .withColumn("outcome", F.when(is_valid, "replayed").otherwise("kept"))
+    )
+    valid = judged.where(is_valid)
+    if not valid.isEmpty():
+        analytics.append(analytics.missing(valid, POSITION))
+        hot.upsert(valid.where(published_since(cutoff)))
+        quarantine.replace(folders, as_quarantined(judged.where(~is_valid), F.col("errors")))
+    return judged
 
 
 def migrate_legacy(

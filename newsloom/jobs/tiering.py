@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.labels import TIERS
 from newsloom.functions.times import utc_day
-from newsloom.operators.groups import without_keys
 from newsloom.operators.inventory import with_tier
 from newsloom.operators.parsing import published_since
 from newsloom.schemas import ORIGIN, STORED_ARTICLE, STRING, conform, record
@@ -35,7 +34,7 @@ def export_to_tiers(
     """Write the rows that belong in ``tiers`` to their folders, unless some tier holds them."""
     rows = conform(stored.withColumn("day", utc_day(F.col("published"))), STORED_ARTICLE)
     if store.log.snapshot().folders:
-        rows = materialized(without_keys(rows, store.read(), ORIGIN))
+        rows = materialized(store.missing(rows))
     belongs = _tier_ranges(clock, retention)
     writes = [partial(store.tables[tier].stage, rows.where(belongs[tier])) for tier in tiers]
     store.log.commit(add=chain(*concurrently(rows.sparkSession, writes)))
@@ -70,7 +69,7 @@ def roll_over(store: TierStore, clock: datetime, retention: Retention) -> DataFr
 
 def restore_archive(store: TierStore, target: Table, tiers: Sequence[str] = ARCHIVED_TIERS) -> None:
     """Insert into ``target`` one copy of each archived row that it lacks."""
-    target.append(target.missing(store.read(tiers).dropDuplicates(list(ORIGIN)), ORIGIN))
+    target.append(target.missing(store.read(tiers), ORIGIN).dropDuplicates(list(ORIGIN)))
 
 
 def _tier_ranges(clock: datetime, retention: Retention) -> dict[str, Column]:

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,8 +41,8 @@ def learn_and_predict(labelled: DataFrame, test_from: datetime, model_path: str)
     """Learn from the labelled articles published before ``test_from``, and label all articles.
 
     Returns ``id``, ``label``, ``split`` (``train``, ``test`` or ``unlabelled``) and ``predicted``.
-    The model is saved at the new ``model_path`` for :func:`predict`. Without training rows there
-    is no model, and predictions are null.
+    The model is saved at the new ``model_path`` for :func:`predict`. Without training rows it
+    predicts null.
     """
     split = (
         F.when(F.col("label").isNull(), "unlabelled")
@@ -51,8 +51,6 @@ def learn_and_predict(labelled: DataFrame, test_from: datetime, model_path: str)
     )
     rows = checkpointed(_with_words(labelled).select("id", "label", split.alias("split"), "words"))
     model = _fit(rows.where(F.col("split") == "train"))
-    if model is None:
-        return rows.select("id", "label", "split", F.lit(None).cast("string").alias("predicted"))
     model.save(model_path)
     return model.transform(rows).select("id", "label", "split", "predicted")
 
@@ -63,19 +61,39 @@ def predict(articles: DataFrame, model_path: str) -> DataFrame:
     return labelled.select(*articles.columns, "predicted")
 
 
+def quality_by_label(predictions: DataFrame) -> DataFrame:
+    """Per label, how the predictions fare on the ``test`` rows: ``precision`` and ``recall``."""
+    label = F.col("label")
+    tested = predictions.where(F.col("split") == "test").withColumnRenamed("label", "truth")
+    is_true, is_said = F.col("truth") == label, F.col("predicted") == label
+    involved = F.array_distinct(F.array_compact(F.array("truth", "predicted")))
+    return (
+        tested.withColumn("label", F.explode(involved))
+        .groupBy("label")
+        .agg(
+            F.count_if(is_true).alias("articles"),
+            F.count_if(is_said).alias("predictions"),
+            F.count_if(is_true & is_said).alias("correct"),
+        )
+        .withColumn("precision", F.try_divide("correct", "predictions"))
+        .withColumn("recall", F.try_divide("correct", "articles"))
+    )
+
+
 def _with_words(articles: DataFrame) -> DataFrame:
     words = F.array_distinct(text.tokenize(text.article_text()))
     return articles.withColumn("words", F.array_append(words, _ANY_TEXT))
 
 
-def _fit(training: DataFrame) -> PipelineModel | None:
+def _fit(training: DataFrame) -> PipelineModel:
     """Complement naive Bayes on which words occur (Rennie et al., 2003).
 
     It takes a single pass over the vectors and copes well with uneven classes and short texts.
     """
     indexer = StringIndexer(inputCol="label", outputCol="target").fit(training)
     if not indexer.labels:
-        return None
+        no_label = "SELECT *, CAST(NULL AS STRING) AS predicted FROM __THIS__"
+        return PipelineModel([SQLTransformer(statement=no_label)])
     stages = [
         CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
         NaiveBayes(labelCol="target", modelType="complement"),

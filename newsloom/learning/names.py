@@ -6,6 +6,8 @@ seeing only lower-cased words and their neighbours. It can therefore also tag wh
 nothing: in all-capitals headlines, at the start of a sentence and in caseless scripts.
 """
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
@@ -20,12 +22,14 @@ OUTSIDE, BEGINS, CONTINUES = 0, 1, 2
 
 # Bounds the model at this many weights per tag.
 FEATURES = 2**18
-SMOOTHING = 0.01
+SMOOTHING = 0.2
 
-# A word in a script with case, a run of one script without, or a single other character.
+# A word in a script with case, a run of one script without, or a single other character. A
+# capital after three or more small letters starts a new word, as where a space was lost.
 _PIECE = (
-    r"\p{LC}[\p{LC}\p{M}]*|\p{IsHan}+|\p{IsHiragana}+|[\p{IsKatakana}ー]+"
-    r"|[\p{Lo}\p{Lm}][\p{Lo}\p{Lm}\p{M}]*|[^\p{Zs}]"
+    r"\p{LC}[\p{Ll}\p{M}]{3,}|\p{LC}[\p{LC}\p{M}]*"
+    r"|\p{IsHan}+|\p{IsHiragana}+|[\p{IsKatakana}ー]+|[\p{Lo}\p{Lm}][\p{Lo}\p{Lm}\p{M}]*"
+    r"|[^\p{Zs}]"
 )
 
 # How a piece is written.
@@ -41,13 +45,7 @@ def learn_names(articles: DataFrame, model_path: str) -> DataFrame:
     words = _words(texts)
     bylines = texts.select("author").distinct().select(_pieces(F.col("author")).alias("parts"))
     bylines = materialized(bylines.where(F.size("parts") > 0))
-    examples = _examples(words, bylines)
-    tagger = Pipeline(
-        stages=[
-            HashingTF(inputCol="clues", outputCol="features", numFeatures=FEATURES),
-            NaiveBayes(labelCol="tag", smoothing=SMOOTHING, probabilityCol=""),
-        ]
-    ).fit(examples)
+    tagger = _fit(_examples(words, bylines))
     tagger.save(f"{model_path}/tagger")
     names = checkpointed(_names(words, tagger))
     _designators(names, bylines).write.parquet(f"{model_path}/designators")
@@ -80,42 +78,54 @@ def _shape(piece: Column) -> Column:
 
 
 def _segmented(articles: DataFrame, *columns: str) -> DataFrame:
-    """Each text's pieces and their shapes. A line break stands before and after both fields."""
+    """Each text's pieces and their shapes. Line breaks give its outer words neighbours too."""
     edge = F.lit("")
-    pieces = _pieces(F.concat_ws("\n", edge, "title", "description", edge)).alias("pieces")
-    return articles.select("id", *columns, pieces).withColumn("shapes", F.transform("pieces", _shape))
+    pieces = _pieces(F.concat_ws("\n", edge, edge, "title", "description", edge)).alias("pieces")
+    shapes = F.transform("pieces", _shape)
+    return articles.select("id", *columns, pieces).withColumn("shapes", shapes)
 
 
 def _words(texts: DataFrame) -> DataFrame:
     """One row per word, with the shapes around it and the case-free clues for the classifier."""
 
-    def near(column: str, distance: int) -> Column:
-        return F.get(column, F.col("at") + distance)
-
-    before, word, after = (F.lower(near("pieces", distance)) for distance in (-1, 0, 1))
-    clues = {
-        "word": [word],
-        "before": [before],
-        "after": [after],
-        "with-before": [before, word],
-        "with-after": [word, after],
-    }
+    def shifted(column: str, distance: int) -> Column:
+        return F.slice(column, 3 + distance, F.size(column))
+
+    # Neighbours are lined up first, or else every word's row would carry the whole text along.
+    contexts = F.arrays_zip(
+        shifted("pieces", -1).alias("before"),
+        shifted("pieces", 0).alias("word"),
+        shifted("pieces", 1).alias("after"),
+        shifted("shapes", -2).alias("shape_two_before"),
+        shifted("shapes", -1).alias("shape_before"),
+        shifted("shapes", 0).alias("shape"),
+        shifted("shapes", 1).alias("shape_after"),
+    )
     return (
-        texts.select("id", "pieces", "shapes", F.posexplode_outer("shapes").alias("at", "shape"))
+        texts.select("id", F.posexplode(contexts).alias("at", "context"))
+        .select("id", "at", "context.*")
         .where(~F.col("shape").isin(_STOP, _OTHER))
-        .select(
-            "id",
-            "at",
-            "shape",
-            near("pieces", 0).alias("word"),
-            near("shapes", -2).alias("shape_two_before"),
-            near("shapes", -1).alias("shape_before"),
-            near("shapes", 1).alias("shape_after"),
-            F.array(*[F.concat_ws(" ", F.lit(name), *parts) for name, parts in clues.items()]).alias("clues"),
-        )
+        .withColumn("clues", _clues())
     )
 
 
+def _clues() -> Column:
+    def neighbour(side: str) -> Column:
+        # Case never shows whether a sentence opens with a name, so its start must be no clue.
+        return F.when(~F.col(f"shape_{side}").isin(_STOP, _OTHER), F.lower(side))
+
+    before, word, after = neighbour("before"), F.lower("word"), neighbour("after")
+    clues = {
+        "word": word,
+        "before": before,
+        "after": after,
+        "with-before": F.concat(before, F.lit(" "), word),
+        "with-after": F.concat(word, F.lit(" "), after),
+    }
+    named = [F.concat(F.lit(f"{name} "), clue) for name, clue in clues.items()]
+    return F.array_compact(F.array(*named))
+
+
 def _examples(words: DataFrame, bylines: DataFrame) -> DataFrame:
     """The words whose tag the text itself gives away."""
     known = materialized(
@@ -124,10 +134,12 @@ def _examples(words: DataFrame, bylines: DataFrame) -> DataFrame:
         .groupBy("word")
         .agg(F.when(F.min("place") == 0, BEGINS).otherwise(CONTINUES).alias("byline_tag"))
     )
-    shape, before = F.col("shape"), F.col("shape_before")
-    capitalised_tag = (
-        F.when(before == _TITLE, F.when(F.col("shape_two_before") != _STOP, CONTINUES))
-        .when(before != _STOP, F.when(F.col("shape_after") == _TITLE, BEGINS).otherwise(OUTSIDE))
+    shape, before, two_before = map(F.col, ("shape", "shape_before", "shape_two_before"))
+    goes_on = F.col("shape_after") == _TITLE
+    # A sentence's first word is capitalised anyway, and a long run may be two names in a row.
+    unclear = (two_before == _STOP) | ((two_before == _TITLE) & goes_on)
+    capitalised_tag = F.when(before == _TITLE, F.when(~unclear, CONTINUES)).when(
+        before != _STOP, F.when(goes_on, BEGINS).otherwise(OUTSIDE)
     )
     tag = (
         F.when(shape == _LOWER, OUTSIDE)
@@ -140,27 +152,77 @@ def _examples(words: DataFrame, bylines: DataFrame) -> DataFrame:
     return tagged.union(blanks)
 
 
+def _fit(examples: DataFrame) -> PipelineModel:
+    """Naive Bayes in which a clue that was never seen speaks for no tag.
+
+    Plain smoothing would favour the rare tags, so examples are weighted to make all tags equally
+    common. The model's thresholds keep those weights, to be undone when it predicts.
+    """
+    counts = dict(examples.groupBy("tag").count().collect())
+    weights = [sum(counts.values()) / counts[tag] for tag in (OUTSIDE, BEGINS, CONTINUES)]
+    stages = [
+        HashingTF(inputCol="clues", outputCol="features", numFeatures=FEATURES),
+        NaiveBayes(labelCol="tag", weightCol="weight", smoothing=SMOOTHING, thresholds=weights),
+    ]
+    weighted = examples.withColumn("weight", F.get(F.lit(weights), F.col("tag").cast("int")))
+    return Pipeline(stages=stages).fit(weighted)
+
+
+def _scored(words: DataFrame, tagger: PipelineModel) -> DataFrame:
+    """The words that may be in a name, with the log odds that each ``begins`` or ``continues`` one.
+
+    ``completes`` is the latter given that the word before began a name, which must then go on.
+    """
+    weights = tagger.stages[-1].getThresholds()
+    prior = [math.log(weights[OUTSIDE] / weight) for weight in weights]
+    evidence = [F.col("raw")[tag] - F.col("raw")[OUTSIDE] for tag in range(len(weights))]
+    return (
+        tagger.transform(words.where(F.col("shape") != _LOWER))
+        .withColumn("raw", vector_to_array("rawPrediction"))
+        .withColumns(
+            {
+                "begins": evidence[BEGINS] + prior[BEGINS],
+                "continues": evidence[CONTINUES] + prior[CONTINUES],
+                "completes": evidence[CONTINUES],
+            }
+        )
+    )
+
+
 def _names(words: DataFrame, tagger: PipelineModel) -> DataFrame:
-    """One row per mention. Case overrules the model where it leaves no doubt."""
-    shape, odds = F.col("shape"), F.col("odds")
-    is_name = ((shape == _TITLE) & (F.col("shape_before") != _STOP)) | (
-        F.greatest(odds[BEGINS], odds[CONTINUES]) > odds[OUTSIDE]
+    """One row per mention. Case overrules the model where it leaves no doubt.
+
+    A name's first two words are judged together, so a well-known one vouches for the other.
+    """
+    shape, in_text = F.col("shape"), Window.partitionBy("id").orderBy("at")
+
+    def adjacent(column: str, distance: int) -> Column:
+        is_adjacent = F.lead("at", distance).over(in_text) == F.col("at") + distance
+        return F.when(is_adjacent, F.lead(column, distance).over(in_text))
+
+    is_name = (
+        ((shape == _TITLE) & (F.col("shape_before") != _STOP))
+        | (F.greatest("begins", "continues") > 0)
+        | F.col("opens")
+        | adjacent("opens", -1)
     )
-    in_text = Window.partitionBy("id").orderBy("at")
-    follows = (F.lag("at").over(in_text) == F.col("at") - 1) & (odds[CONTINUES] >= odds[BEGINS])
+    follows = adjacent("is_name", -1) & (F.col("continues") >= F.col("begins"))
     spelling = F.when(shape == _CAPITALS, F.initcap("word")).otherwise(F.col("word"))
+    placed = F.struct("at", spelling.alias("part"))
     return (
-        tagger.transform(words.where(shape != _LOWER))
-        .withColumn("odds", F.explode(F.array(vector_to_array("rawPrediction"))))
-        .where(is_name)
+        _scored(words, tagger)
+        .withColumn("opens", F.col("begins") + adjacent("completes", 1) > 0)
+        .withColumn("is_name", is_name)
         .withColumn("starts", ~follows.eqNullSafe(True))
+        .where("is_name")
         .withColumn("mention", F.count_if("starts").over(in_text))
         .groupBy("id", "mention")
         .agg(
-            F.sort_array(F.collect_list(F.struct("at", spelling.alias("part"))))["part"].alias("parts"),
-            F.bool_and(shape == _CASELESS).alias("unspaced"),
+            F.sort_array(F.collect_list(placed))["part"].alias("parts"),
             F.bool_and(shape != _TITLE).alias("caseless"),
+            F.bool_or((shape == _CASELESS) & (F.col("begins") > 0)).alias("unspaced"),
         )
+        # A name has several words, unless its script lets them be written as one.
         .where((F.size("parts") > 1) | F.col("unspaced"))
     )
 

@@ -24,12 +24,16 @@ TOPIC_MIN_HITS = 3
 class WordLists:
     """The three dictionaries of a data folder, each read when it is first needed."""
 
-    def __init__(self, spark: SparkSession, folder: str, max_inline: int = MAX_INLINE_ENTRIES):
+    def __init__(
+        self, spark: SparkSession, folder: str | None, max_inline: int = MAX_INLINE_ENTRIES
+    ):
         self._spark = spark
         self._folder = folder
         self._max_inline = max_inline
 
     def _read(self, name: str, label: str | None = None) -> Dictionary:
+        if self._folder is None:
+            raise ValueError(f"set enrichment.dictionaries to the folder that holds {name}")
         return Dictionary(read_dataset(self._spark, self._folder, name), label, self._max_inline)
 
     @cached_property

@@ -10,6 +10,7 @@ from newsloom.functions.labels import retention_tier
 from newsloom.functions.times import utc_day
 from newsloom.operators.ordered import scan_in_order
 from newsloom.operators.parsing import parse_dated
+from newsloom.scratch import materialized
 from newsloom.settings import Retention
 
 TRIGGER_INTERVAL_MS = 10_000
@@ -98,6 +99,27 @@ def arrival_lag_percentiles(messages: DataFrame) -> DataFrame:
     )
 
 
+def topic_partitions(messages: DataFrame) -> DataFrame:
+    """Per partition of the topic: its load, its unused offsets and how far it trails the newest."""
+    partitions = materialized(
+        messages.groupBy("msg_partition").agg(
+            F.count("*").alias("messages"),
+            F.sum(F.coalesce(F.length("value"), F.lit(0))).alias("payload_bytes"),
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
+            F.max("arrived_at").alias("last_arrival"),
+        )
+    )
+    count, arrival = F.col("messages"), F.unix_micros("last_arrival")
+    return partitions.withColumns(
+        {
+            "missing_offsets": F.col("last_offset") - F.col("first_offset") - (count - 1),
+            "share": count / partitions.agg(F.sum(count)).scalar(),
+            "seconds_behind": (partitions.agg(F.max(arrival)).scalar() - arrival) / 1e6,
+        }
+    )
+
+
 def audit_batches(batch_log: DataFrame, history: DataFrame) -> DataFrame:
     """Per batch, what was logged against what is stored, and a ``status`` that sums it up."""
     logged = (

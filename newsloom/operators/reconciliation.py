@@ -66,7 +66,6 @@ def hot_repairs(hot: DataFrame, history: DataFrame, cutoff: datetime) -> DataFra
     stale = ours.isNotNull() & (theirs.isNull() | (theirs < ours))
     return (
         expected_hot_rows(history, cutoff)
-        .select(*ARTICLE.names)
         .join(rows, "id", "left")
         .where(F.col("stored").isNull() | stale)
     )

@@ -1,15 +1,18 @@
 """What readers ask for: articles by id, and the newest articles."""
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.functions.times import instant
 from newsloom.operators.groups import salted_lookup, top_per_key
 from newsloom.operators.ordered import scan_in_order, with_position
 from newsloom.operators.versions import current_articles
 
 RECENT_LIMIT = 10
+CANDIDATE_HOT_DAYS = (1, 2, 3, 7, 14, 30, 90, 365)
 
 
 def get_article(articles: DataFrame, article_id: str, category: str | None = None) -> DataFrame:
@@ -64,29 +67,49 @@ def versions_as_of(requests: DataFrame, history: DataFrame) -> DataFrame:
     versions = history.dropna(subset=["id", "processing_timestamp"]).select(
         F.col("id").alias("article_id"),
         F.col("processing_timestamp").alias("moment"),
-        F.lit(False).alias("is_request"),
-        F.col("ingest_seq").alias("number"),
+        "ingest_seq",
         F.struct("ingest_seq", "processing_timestamp", "title").alias("version"),
     )
-    calls = requests.select(
-        "article_id",
-        F.col("requested_at").alias("moment"),
-        F.lit(True).alias("is_request"),
-        F.col("request_id").alias("number"),
-    )
+    calls = requests.select("article_id", F.col("requested_at").alias("moment"), "request_id")
     events = versions.distinct().unionByName(calls, allowMissingColumns=True)
+    # Versions have no request_id, so they sort before the requests of the same moment.
+    order = ["moment", "request_id", "ingest_seq"]
     return (
-        scan_in_order(events, "article_id", ["moment", "is_request", "number"], carry="version")
-        .where("is_request")
-        .select(
-            F.col("number").alias("request_id"),
-            "article_id",
-            F.col("moment").alias("requested_at"),
-            "previous.*",
-        )
+        scan_in_order(events, "article_id", order, carry="version")
+        .where(F.col("request_id").isNotNull())
+        .select("request_id", "article_id", F.col("moment").alias("requested_at"), "previous.*")
     )
 
 
+def hit_rate_by_window(
+    requests: DataFrame,
+    articles: DataFrame,
+    clock: datetime,
+    windows: Sequence[int] = CANDIDATE_HOT_DAYS,
+) -> DataFrame:
+    """What a hot table of so many ``hot_days`` would hold at the clock, and would have answered.
+
+    A lookup is a hit if its article was published at most that long before the call.
+    ``hit_rate`` is the share of hits among the lookups of articles that exist and have a date.
+    """
+    dated = _dated(articles).select(F.col("id").alias("article_id"), "published")
+    asked = salted_lookup(requests, dated, "article_id", spread_by=["request_id"])
+    events = asked.dropna(subset="published").unionByName(dated, allowMissingColumns=True)
+    is_lookup = F.col("request_id").isNotNull()
+    age = F.unix_micros(F.coalesce("requested_at", instant(clock))) - F.unix_micros("published")
+
+    def outcome(days: int) -> Column:
+        held = age <= timedelta(days=days) // timedelta(microseconds=1)
+        return F.struct(
+            F.lit(days).alias("hot_days"),
+            F.count_if(held & ~is_lookup).alias("articles"),
+            F.count_if(held & is_lookup).alias("hits"),
+            F.try_divide(F.count_if(held & is_lookup), F.count_if(is_lookup)).alias("hit_rate"),
+        )
+
+    return events.agg(F.array(*map(outcome, windows)).alias("all")).select(F.inline("all"))
+
+
 def _newest_first() -> list[Column]:
     return [F.desc("published"), F.asc("id")]
 

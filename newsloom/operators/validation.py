@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.identity import names_that_apply
 from newsloom.functions.payloads import decode_utf8, field_types
-from newsloom.functions.times import parse_time
-from newsloom.operators.parsing import parse_messages
+from newsloom.functions.times import format_time, parse_foreign_time, parse_time
+from newsloom.operators.parsing import assign_missing_ids, parse_messages
 from newsloom.schemas import ARRIVAL, PAYLOAD_FIELDS, REQUIRED_FIELDS
 
 
@@ -23,6 +23,14 @@ def model_errors() -> Column:
     return F.when(F.col("well_formed"), names_that_apply(rules)).otherwise(syntax_errors())
 
 
+def mend_messages(parsed: DataFrame) -> DataFrame:
+    """Fix what needs no guess: derive missing ids, and restate mail-style and epoch times."""
+    published = F.col("published")
+    restated = F.coalesce(format_time(parse_foreign_time(published)), published)
+    identified = assign_missing_ids(parsed).withColumn("published", restated)
+    return identified.withColumn("id", F.when(F.col("well_formed"), F.col("id")))
+
+
 def as_quarantined(parsed: DataFrame, errors: Column) -> DataFrame:
     """Parsed messages in their original bytes, ready for repair and replay, with ``errors``."""
     return parsed.select(

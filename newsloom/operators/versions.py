@@ -8,7 +8,16 @@ from newsloom.functions.labels import parse_tags
 from newsloom.functions.times import parse_time
 from newsloom.operators.groups import last_per_key, top_per_key
 from newsloom.operators.ordered import scan_in_order
-from newsloom.schemas import CONTENT_FIELDS
+from newsloom.schemas import ARRIVAL_ORDER, CONTENT_FIELDS
+
+
+def as_history(stored: DataFrame) -> DataFrame:
+    """The analytical table's rows with an ``ingest_seq`` that every one of them has.
+
+    Only imported rows come with a number. The struct that replaces it tells all messages apart
+    and sorts them by arrival, imported ones first, which is all that the operators ask of it.
+    """
+    return stored.withColumn("ingest_seq", F.struct(*ARRIVAL_ORDER, "ingest_seq"))
 
 
 def stored_messages(history: DataFrame, *columns: str) -> DataFrame:

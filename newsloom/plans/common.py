@@ -23,6 +23,9 @@ HOT_CUTOFF = RETENTION.hot_cutoff(CLOCK)
 
 SEVERAL_APPENDS = 4
 
+# The layout for jobs that take whole days and never one category: it makes far fewer files.
+BY_DAY = ("day",)
+
 _BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
@@ -51,8 +54,8 @@ def scratch_storage(spark: SparkSession, **layout) -> Storage:
     return Storage(scratch_folder(spark, "warehouse"), **layout)
 
 
-def scratch_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, scratch_storage(spark))
+def scratch_warehouse(spark: SparkSession, **layout) -> Warehouse:
+    return Warehouse(spark, scratch_storage(spark, **layout))
 
 
 def ingest_settings(spark: SparkSession, data_dir: str, storage: Storage, **choices) -> Settings:

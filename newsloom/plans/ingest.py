@@ -5,8 +5,12 @@ from pyspark.sql import functions as F
 
 from newsloom.jobs.ingest import ArticleWriter, load_dump
 from newsloom.jobs.maintenance import Compaction
+from newsloom.jobs.repair import replay_quarantine
 from newsloom.operators.parsing import parse_dated
 from newsloom.plans.common import (
+    BY_DAY,
+    CLOCK,
+    HOT_CUTOFF,
     SEVERAL_APPENDS,
     imported_analytics,
     imported_hot_table,
@@ -71,7 +75,7 @@ def stream_analytics_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_validated_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid articles and quarantine the others; return both with their errors."""
-    storage = scratch_storage(spark, partition_by=("day",))
+    storage = scratch_storage(spark, partition_by=BY_DAY)
     tables = _run_ingest(spark, data_dir, storage, admit="valid", stores=("analytics",))
     columns = (*POSITION, "id", "published")
     accepted = tables.analytics.read().select(
@@ -83,12 +87,19 @@ def stream_validated_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted.unionByName(rejected)
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a validating ingest, mend and store what can be saved of the quarantined messages."""
+    tables = _run_ingest(spark, data_dir, scratch_storage(spark, partition_by=BY_DAY), admit="valid")
+    judged = replay_quarantine(tables.quarantine, tables.analytics, tables.hot, CLOCK, HOT_CUTOFF)
+    return judged.select(*POSITION, "id", "published", "errors", "remaining_errors", "outcome")
+
+
 def stream_enriched_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich and store every well-formed message as it streams in; return the enrichment."""
     tables = _run_ingest(
         spark,
         data_dir,
-        scratch_storage(spark, partition_by=("day",)),
+        scratch_storage(spark, partition_by=BY_DAY),
         admit="well_formed",
         stores=("analytics",),
         enrichment=Enrichment(enabled=True, dictionaries=data_dir),
@@ -98,7 +109,7 @@ def stream_enriched_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_store_with_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a dump of the topic into both stores as one batch, and report what they hold."""
-    settings = ingest_settings(spark, data_dir, scratch_storage(spark))
+    settings = ingest_settings(spark, data_dir, scratch_storage(spark, partition_by=BY_DAY))
     tables = load_dump(read_dataset(spark, data_dir, "raw_news"), settings)
     return tables.batch_log.read().select(
         "total_articles",
@@ -111,7 +122,7 @@ def batch_store_with_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_during_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the analytical table while the topic is appended; count rows by origin and day."""
-    storage = scratch_storage(spark, partition_by=("day",))
+    storage = scratch_storage(spark, partition_by=BY_DAY)
     table = imported_analytics(Warehouse(spark, storage), data_dir, SEVERAL_APPENDS)
     compaction = Compaction(table)
     stream = Ingest(spark, ingest_settings(spark, data_dir, storage, stores=("analytics",))).start()

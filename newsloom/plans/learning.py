@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.learning import classifier, names, topics
 from newsloom.operators.enrichment import WordLists
-from newsloom.plans.common import HOT_CUTOFF, current_history, scratch_warehouse
+from newsloom.plans.common import HOT_CUTOFF, current_history, scratch_warehouse, topic
+from newsloom.scratch import scratch_folder
 from newsloom.sources.datasets import read_dataset
+from newsloom.streaming.suggestions import CategorySuggester
 
 _TEXT = ("title", "description")
 
@@ -14,11 +16,30 @@ def _model_path(spark: SparkSession, name: str) -> str:
     return scratch_warehouse(spark).path(f"models/{name}")
 
 
-def learn_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest a category for every article; the hot week is held out to test the model."""
+def _learn_category(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
     articles = current_history(spark, data_dir, *_TEXT, "published", "category")
     labelled = classifier.label_by_category(articles)
-    return classifier.learn_and_predict(labelled, HOT_CUTOFF, _model_path(spark, "category"))
+    return classifier.learn_and_predict(labelled, HOT_CUTOFF, model_path)
+
+
+def learn_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest a category for every article; the hot week is held out to test the model."""
+    return _learn_category(spark, data_dir, _model_path(spark, "category"))
+
+
+def category_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For which categories the model can be trusted, judged on the held-out hot week."""
+    return classifier.quality_by_label(learn_category(spark, data_dir))
+
+
+def stream_suggest_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the saved category model to the streamed articles that lack a usable category."""
+    model_path = _model_path(spark, "category")
+    _learn_category(spark, data_dir, model_path)
+    folder = scratch_folder(spark, CategorySuggester.name)
+    suggester = CategorySuggester(spark, topic(spark, data_dir), folder, model_path)
+    suggester.run()
+    return suggester.read()
 
 
 def learn_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from newsloom.jobs import maintenance, repair, tiering
 from newsloom.plans.common import (
+    BY_DAY,
     CLOCK,
     HOT_CUTOFF,
     RETENTION,
@@ -40,7 +41,7 @@ def daily_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     table = imported_analytics(warehouse, data_dir, SEVERAL_APPENDS)
     before = table.read().withColumn("counted_as", F.lit("rows_before"))
-    batch = maintenance.daily_cycle(warehouse, CLOCK)
+    batch = maintenance.daily_cycle(table, warehouse, CLOCK)
     rows = before.unionByName(table.read().withColumn("counted_as", F.lit("rows_after")))
     rows = rows.unionByName(batch.read().withColumn("counted_as", F.lit("batch_rows")))
     counts = ("rows_before", "rows_after", "batch_rows")
@@ -94,7 +95,7 @@ def archive_restore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_replayed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the copies that replays left; return the table with how many each row had."""
-    table = imported_analytics(scratch_warehouse(spark), data_dir)
+    table = imported_analytics(scratch_warehouse(spark, partition_by=BY_DAY), data_dir)
     removed = repair.drop_replayed_rows(table).select("ingest_seq", "copies_removed")
     rows = table.read().select(*HISTORY.names)
     return rows.join(removed, "ingest_seq", "left").fillna(0, "copies_removed")
@@ -102,7 +103,7 @@ def drop_replayed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic into the analytical table, and return the versions that it lacked."""
-    table = imported_analytics(scratch_warehouse(spark), data_dir)
+    table = imported_analytics(scratch_warehouse(spark, partition_by=BY_DAY), data_dir)
     inserted = repair.backfill(table, read_dataset(spark, data_dir, "raw_news"), CLOCK)
     return inserted.select(*POSITION, *ARTICLE.names)
 

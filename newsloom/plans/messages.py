@@ -82,6 +82,11 @@ def approx_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.arrival_lag_percentiles(read_dataset(spark, data_dir, "raw_news"))
 
 
+def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which partitions of the topic are overloaded, have gaps or have fallen silent."""
+    return inventory.topic_partitions(read_dataset(spark, data_dir, "raw_news"))
+
+
 def wire_serialize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the hot table as JSON messages, and show them as the ingest reads them back."""
     folder = scratch_warehouse(spark).path("messages")

@@ -70,3 +70,16 @@ SELECT key, field,
     field IN {PAYLOAD_FIELDS} AS declared, count(*) AS messages, min(arrived_at) AS first_seen
 FROM listed GROUP BY ALL
 """
+
+TOPIC_PARTITION_HEALTH = """
+SELECT *, last_offset - first_offset + 1 - messages AS missing_offsets,
+    messages / sum(messages) OVER () AS share,
+    (max(epoch_us(last_arrival)) OVER () - epoch_us(last_arrival)) / 1e6 AS seconds_behind
+FROM (
+    SELECT msg_partition, count(*) AS messages,
+        CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS payload_bytes,
+        min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
+        max(arrived_at) AS last_arrival
+    FROM raw_news GROUP BY ALL
+)
+"""

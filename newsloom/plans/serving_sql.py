@@ -1,6 +1,6 @@
 """The results of the serving queries as DuckDB SQL."""
 
-from newsloom.plans.common_sql import CURRENT, STORED, names_where, tags_of, time_of
+from newsloom.plans.common_sql import CLOCK, CURRENT, STORED, names_where, tags_of, time_of
 from newsloom.schemas import CONTENT_FIELDS
 
 GET_ARTICLES = """
@@ -98,3 +98,20 @@ WITH articles AS (
 )
 SELECT * REPLACE ({time_of("published")} AS published, {tags_of("tags")} AS tags) FROM articles
 """
+
+HOT_WINDOW_HIT_RATE = f"""
+WITH {CURRENT},
+asked AS (
+    SELECT requested_at, published FROM lookup_requests JOIN latest ON article_id = id
+    WHERE published IS NOT NULL
+),
+counted AS (
+    SELECT hot_days,
+        (SELECT count(*) FROM latest WHERE published >= {CLOCK} - to_hours(24 * hot_days))
+            AS articles,
+        (SELECT count(*) FROM asked WHERE published >= requested_at - to_hours(24 * hot_days))
+            AS hits
+    FROM unnest([1, 2, 3, 7, 14, 30, 90, 365]) AS windows(hot_days)
+)
+SELECT *, hits / nullif((SELECT count(*) FROM asked), 0) AS hit_rate FROM counted
+"""

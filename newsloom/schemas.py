@@ -82,6 +82,21 @@ ARTICLE = record(
 )
 HISTORY = record(record(ingest_seq=LONG, batch_id=LONG), ARTICLE)
 
+# The hot table's old layout.
+LEGACY_ARTICLE = record(
+    id=STRING,
+    title=STRING,
+    content=STRING,
+    summary=STRING,
+    source=STRING,
+    author=STRING,
+    url=STRING,
+    published_at=TIMESTAMP,
+    category=STRING,
+    language=STRING,
+    tags=STRINGS,
+)
+
 # An imported row carries its ingest_seq, a row from the topic its position and arrival, and a
 # migrated row only its id. Stored rows of equal origin are copies of one another.
 STORED_ARTICLE = record(HISTORY, ARRIVAL, day=DATE)

@@ -6,10 +6,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newsloom.session import session_defaults
 from newsloom.sources.files import NO_SIDE_FILES, SharedFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Results are kept because they are costly, so even a few megabytes are worth several tasks.
+_STEP_DEFAULTS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``.
@@ -44,7 +48,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, keeping their partitions and order."""
     shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    with session_defaults(rows.sparkSession, _STEP_DEFAULTS):
+        return rows.checkpoint()
 
 
 def materialized(rows: DataFrame) -> DataFrame:
@@ -54,5 +59,6 @@ def materialized(rows: DataFrame) -> DataFrame:
     which Spark decides whether to broadcast it.
     """
     path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
-    rows.write.options(**NO_SIDE_FILES).parquet(path)
+    with session_defaults(rows.sparkSession, _STEP_DEFAULTS):
+        rows.write.options(**NO_SIDE_FILES).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -84,6 +84,10 @@ class Storage:
     compression: str = "zstd"
     archive_format: str = "avro"
 
+    def __post_init__(self) -> None:
+        if "day" not in self.partition_by:
+            raise ValueError("storage.partition_by must include day, which retention works by")
+
 
 @dataclass(frozen=True)
 class Connectors:
@@ -131,8 +135,16 @@ class Settings:
 
 def load_settings(path: str | Path) -> Settings:
     """Read a TOML file whose keys and sections are the fields of :class:`Settings`."""
-    values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-    for section in fields(Settings):
-        if is_dataclass(section.type) and section.name in values:
-            values[section.name] = section.type(**values[section.name])
-    return Settings(**values)
+    return _section(Settings, tomllib.loads(Path(path).read_text(encoding="utf-8")))
+
+
+def _section[T](kind: type[T], values: dict) -> T:
+    types = {setting.name: setting.type for setting in fields(kind)}
+    settings = {}
+    for name, value in values.items():
+        if name not in types:
+            raise ValueError(f"unknown setting {name!r}; {kind.__name__} has {', '.join(types)}")
+        if is_dataclass(types[name]):
+            value = _section(types[name], value)
+        settings[name] = tuple(value) if isinstance(value, list) else value
+    return kind(**settings)

@@ -8,10 +8,10 @@ from newsloom.schemas import (
     DOUBLE,
     HISTORY,
     INT,
+    LEGACY_ARTICLE,
     LONG,
     MESSAGE,
     STRING,
-    STRINGS,
     TIMESTAMP,
     record,
 )
@@ -21,19 +21,7 @@ DATASETS = {
     "article_history": HISTORY,
     "hot_articles": ARTICLE,
     "article_cells": CELL,
-    "legacy_articles": record(
-        id=STRING,
-        title=STRING,
-        content=STRING,
-        summary=STRING,
-        source=STRING,
-        author=STRING,
-        url=STRING,
-        published_at=TIMESTAMP,
-        category=STRING,
-        language=STRING,
-        tags=STRINGS,
-    ),
+    "legacy_articles": LEGACY_ARTICLE,
     "lookup_requests": record(
         request_id=LONG, article_id=STRING, category=STRING, requested_at=TIMESTAMP
     ),

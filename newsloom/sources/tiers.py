@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.labels import TIERS
-from newsloom.schemas import STORED_ARTICLE
+from newsloom.operators.groups import without_keys
+from newsloom.schemas import ORIGIN, STORED_ARTICLE
+from newsloom.scratch import cached
 from newsloom.sources.table import Table
 
 # Spark 4 ships the Avro format itself; only its short name needs the separate Avro package.
@@ -44,3 +46,9 @@ class TierStore:
             for tier in tiers
         ]
         return reduce(DataFrame.unionByName, parts)
+
+    def missing(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that no tier holds; only their own days are searched."""
+        with cached(rows.select("day").distinct()) as days:
+            held = [table.read(table.folders_matching(days)) for table in self.tables.values()]
+        return without_keys(rows, reduce(DataFrame.unionByName, held), ORIGIN)

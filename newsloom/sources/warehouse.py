@@ -42,16 +42,11 @@ class AnalyticsTable(Table):
 
 
 class Warehouse:
-    """One folder per table below ``<warehouse>/<namespace>``.
+    """One folder per table below ``<warehouse>/<namespace>``."""
 
-    With ``enriched``, the analytical table has the enrichment columns too. Files written without
-    them read as null there, so enrichment can be switched on for an existing table.
-    """
-
-    def __init__(self, spark: SparkSession, storage: Storage, enriched: bool = False):
+    def __init__(self, spark: SparkSession, storage: Storage):
         self.spark = spark
         self._storage = storage
-        self._analytics_schema = ENRICHED_ARTICLE if enriched else STORED_ARTICLE
 
     def path(self, name: str) -> str:
         return f"{self._storage.warehouse.rstrip('/')}/{self._storage.namespace}/{name}"
@@ -64,10 +59,11 @@ class Warehouse:
         return Table(self.spark, self.path(name), schema, compression=compression, **layout)
 
     def analytics(self) -> Table:
+        """Every stored message. Its enrichment is null where the ingest added none."""
         return AnalyticsTable(
             self.spark,
             self.path(self._storage.analytics_table),
-            self._analytics_schema,
+            ENRICHED_ARTICLE,
             partition_by=self._storage.partition_by,
             sort_by=["published"],
             compression=self._storage.compression,

@@ -2,6 +2,7 @@
 
 import uuid
 from abc import ABC, abstractmethod
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +13,8 @@ from newsloom.sources.commits import BatchMark
 from newsloom.sources.files import SharedFolder
 from newsloom.sources.topic import files_to_skip, open_topic
 
+_POLL_SECONDS = 0.05
+
 
 class Consumer(ABC):
     """A named stream over the topic that keeps its progress in ``folder``.
@@ -66,6 +69,9 @@ class Consumer(ABC):
         """Start and wait. A failed batch or an interrupt stops the stream and is passed on."""
         query = self.start(trigger_interval)
         try:
+            # Waiting here and not in the JVM lets an interrupt arrive as a KeyboardInterrupt.
+            while query.isActive:
+                sleep(_POLL_SECONDS)
             query.awaitTermination()
         finally:
             query.stop()
