@@ -3,6 +3,11 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from newsloom.settings import Storage
+from newsloom.sources.warehouse import Warehouse
+from tests.odd_rows import odd_datasets
+from tests.support import Topic, write_datasets
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -10,6 +15,9 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # Thousands of tiny jobs spend their time in planning and start-up, which these two shorten.
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Far from UTC, so that any reliance on the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
@@ -26,6 +34,31 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def datasets(data_dir, tmp_path_factory):
+    """Three data folders: realistic rows, edge cases, and no rows at all."""
+    return {
+        "sample": data_dir,
+        "odd": write_datasets(tmp_path_factory.mktemp("odd"), **odd_datasets()),
+        "empty": write_datasets(tmp_path_factory.mktemp("empty")),
+    }
+
+
+@pytest.fixture
+def storage(tmp_path):
+    return Storage(str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def warehouse(spark, storage):
+    return Warehouse(spark, storage)
+
+
+@pytest.fixture
+def topic(tmp_path):
+    return Topic(tmp_path / "topic")
+
+
 @pytest.fixture
 def many_tasks(spark):
     """Keep small inputs spread over all partitions and out of broadcasts, as large ones are."""

@@ -4,17 +4,20 @@ import io
 import json
 import os
 from collections import Counter
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from newsloom.schemas import MESSAGE
+from newsloom.schemas import HISTORY, MESSAGE
 from newsloom.settings import Source
+from newsloom.sources.commits import CommitLog
 from newsloom.sources.datasets import DATASETS, dataset_path
 
 CLOCK = datetime(2024, 1, 31, tzinfo=UTC)
@@ -128,6 +131,23 @@ def stored(seq, article_id, published=CLOCK, **columns):
     return row | {"title": f"Version {seq}", "category": "science"} | columns
 
 
+def history(spark, *rows):
+    return frame(spark, rows, HISTORY)
+
+
+def messages(spark, *payloads):
+    """One message for each payload, at offsets that count from 0."""
+    return frame(spark, [message(at, value) for at, value in enumerate(payloads)], MESSAGE)
+
+
+@contextmanager
+def interrupted():
+    """The job in the block dies after writing its files, just before it would commit them."""
+    with patch.object(CommitLog, "commit", side_effect=OSError("interrupted")):
+        with pytest.raises(OSError, match="interrupted"):
+            yield
+
+
 class Topic:
     """A message folder that is read one file, and so one ``send``, per micro-batch."""
 

@@ -6,8 +6,7 @@ import importlib.util
 import pytest
 
 from newsloom.plans.catalog import QUERIES
-from tests.odd_rows import odd_datasets
-from tests.support import assert_matches_sql, write_datasets
+from tests.support import assert_matches_sql
 
 
 def sql_of(name):
@@ -21,15 +20,6 @@ WITH_SQL = [name for name in QUERIES if sql_of(name)]
 WITHOUT_SQL = [name for name in QUERIES if not sql_of(name)]
 
 
-@pytest.fixture(scope="module")
-def datasets(data_dir, tmp_path_factory):
-    return {
-        "sample": data_dir,
-        "odd": write_datasets(tmp_path_factory.mktemp("odd"), **odd_datasets()),
-        "empty": write_datasets(tmp_path_factory.mktemp("empty")),
-    }
-
-
 @pytest.mark.parametrize("name", WITH_SQL)
 @pytest.mark.parametrize("data", ["sample", "odd", "empty"])
 def test_query_matches_its_sql(spark, datasets, data, name):
