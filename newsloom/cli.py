@@ -86,6 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--verbatim", action="store_true", help="keep fields as the text sent")
     consume = command("consume", NewsStore.consume)
     consume.add_argument("name", choices=CONSUMERS)
+    consume.add_argument("--model-path", help="the saved model that suggest_category applies")
     for stream in (ingest, consume):
         stream.add_argument("--once", action="store_true", help="stop at the topic's present end")
     command("load", NewsStore.load).add_argument("dump")

@@ -86,7 +86,9 @@ class ArticleWriter:
         self._log(counts.asDict(), clock, mark, 1000 * (time.monotonic() - started))
 
     def _append_analytics(self, batch: DataFrame, mark: BatchMark | None) -> None:
-        admitted = enrich(batch.where("analytics"), self._words, self._settings.enrichment)
+        admitted = batch.where("analytics")
+        if self._settings.enrichment.enabled:
+            admitted = enrich(admitted, self._words, self._settings.enrichment)
         self.analytics.append(admitted, mark)
 
     def _upsert_hot(self, batch: DataFrame, mark: BatchMark | None) -> None:
@@ -168,4 +170,4 @@ def import_history(history: DataFrame, table: Table, appends: int = 1) -> None:
 
 def quarantine_malformed(messages: DataFrame, quarantine: Table) -> None:
     """Add the messages that can't be parsed to the quarantine, unless they are in it."""
-    quarantine.append(quarantine.missing(malformed_messages(messages), POSITION))
+    quarantine.append(quarantine.missing(malformed_messages(messages), POSITION).hint("rebalance"))

@@ -1,6 +1,5 @@
 """Tables and exports that are derived from the stores for readers."""
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -17,14 +16,11 @@ from newsloom.sources.topic import write_messages
 
 
 def enrich_new_articles(stored: DataFrame, target: Table, switches: Enrichment) -> None:
-    """Enrich the stored messages that ``target`` lacks and add them to it, one copy of each.
-
-    The single switches count here, but not ``enabled``, which is the ingest's.
-    """
+    """Enrich the stored messages that ``target`` lacks and add them to it, one copy of each."""
     dated = conform(stored, STORED_ARTICLE).withColumn("day", utc_day(F.col("published")))
     new = target.missing(dated, ORIGIN).dropDuplicates(list(ORIGIN))
     words = WordLists(stored.sparkSession, switches.dictionaries)
-    target.append(enrich(new, words, replace(switches, enabled=True)))
+    target.append(enrich(new, words, switches))
 
 
 def refresh_recent_view(hot: DataFrame, view: Table) -> None:

@@ -10,7 +10,7 @@ from newsloom.functions.labels import clean_tags
 from newsloom.functions.times import utc_day
 from newsloom.operators.dictionary import Dictionary
 from newsloom.operators.enrichment import KEYWORD_LIMIT, with_content_words
-from newsloom.operators.groups import top_per_key
+from newsloom.operators.groups import task_group, top_per_key
 from newsloom.operators.parsing import published_since
 from newsloom.scratch import materialized
 from newsloom.settings import Retention
@@ -120,15 +120,18 @@ def frequent_keywords(articles: DataFrame, stop_words: Dictionary) -> DataFrame:
 
     Tasks shuffle one frequent-items sketch per language instead of their vocabulary.
     """
-    most_frequent = F.call_function(
-        "approx_top_k", F.col("word"), F.lit(int(1 / FREQUENT_SHARE) * 2), F.lit(TRACKED_WORDS)
-    )
+    sketch = F.expr(f"approx_top_k_accumulate(word, {TRACKED_WORDS})")
+    merged = f"approx_top_k_combine(sketch, {TRACKED_WORDS})"
+    # No more words than this can reach the share, even if each count is overestimated.
+    candidates = F.expr(f"approx_top_k_estimate({merged}, {2 * int(1 / FREQUENT_SHARE)})")
     return (
         with_content_words(articles, stop_words)
         .select("language", F.explode_outer("content_words").alias("word"))
         .where(F.col("word").isNotNull())
+        .groupBy("language", task_group())
+        .agg(sketch.alias("sketch"), F.count("*").alias("total"))
         .groupBy("language")
-        .agg(most_frequent.alias("candidates"), F.count("*").alias("total"))
+        .agg(candidates.alias("candidates"), F.sum("total").alias("total"))
         .select("language", F.inline("candidates").alias("keyword", "occurrences"), "total")
         .where(F.col("occurrences") >= FREQUENT_SHARE * F.col("total"))
     )

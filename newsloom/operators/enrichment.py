@@ -120,15 +120,13 @@ def with_readability(articles: DataFrame) -> DataFrame:
 
 def enrich(articles: DataFrame, words: WordLists, switches: Enrichment) -> DataFrame:
     """Add the five enrichment columns; those that are switched off are null."""
-    enriched = articles
-    if switches.enabled:
-        enriched = with_readability(enriched)
-        if switches.entities:
-            enriched = with_entities(enriched)
-        if switches.keywords:
-            enriched = with_keywords(enriched, words.stop_words)
-        if switches.sentiment:
-            enriched = with_sentiment(enriched, words.lexicon)
-        if switches.topics:
-            enriched = with_topics(enriched, words.topic_terms)
+    enriched = with_readability(articles)
+    if switches.entities:
+        enriched = with_entities(enriched)
+    if switches.keywords:
+        enriched = with_keywords(enriched, words.stop_words)
+    if switches.sentiment:
+        enriched = with_sentiment(enriched, words.lexicon)
+    if switches.topics:
+        enriched = with_topics(enriched, words.topic_terms)
     return conform(enriched, record(articles.schema, ENRICHMENT))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _SALT = "_salt"
+_TASK_GROUPS = 512
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -82,7 +83,25 @@ def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     return rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(4 * tasks)))
 
 
+def with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``keys`` occur in some row of ``wanted``. Null equals null."""
+    return _filter_by_keys(rows, wanted, keys, "left_semi")
+
+
 def without_keys(rows: DataFrame, present: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose ``keys`` occur in no row of ``present``. Null equals null."""
-    taken = present.select(F.struct(*keys).alias("_taken"))
-    return rows.join(taken, F.struct(*keys) == F.col("_taken"), "left_anti")
+    return _filter_by_keys(rows, present, keys, "left_anti")
+
+
+def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    # Spark can split a hot key on the left side of these joins only, so the right is made distinct.
+    listed = others.select(*keys).distinct().select(F.struct(*keys).alias("_listed"))
+    return rows.join(listed, F.struct(*keys) == F.col("_listed"), how)
+
+
+def task_group() -> Column:
+    """A grouping column that has sketches merged in two steps.
+
+    Without it, one task would merge a key's sketches from every task of the scan.
+    """
+    return F.pmod(F.spark_partition_id(), F.lit(_TASK_GROUPS)).alias("_task_group")

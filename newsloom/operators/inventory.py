@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.labels import retention_tier
 from newsloom.functions.times import utc_day
+from newsloom.operators.groups import task_group
 from newsloom.operators.ordered import scan_in_order
 from newsloom.operators.parsing import parse_dated
 from newsloom.scratch import materialized
@@ -63,7 +64,7 @@ def estimated_distinct_counts(tiered: DataFrame) -> DataFrame:
         hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
         return F.hll_sketch_agg(hashed, SKETCH_BITS)
 
-    daily = tiered.groupBy("tier", utc_day(F.col("published")).alias("day")).agg(
+    daily = tiered.groupBy("tier", utc_day(F.col("published")).alias("day"), task_group()).agg(
         F.count("*").alias("stored_rows"),
         *[sketch(column).alias(name) for name, column in counted.items()],
     )

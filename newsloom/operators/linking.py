@@ -88,9 +88,10 @@ def _links_by_entity_pair(articles: DataFrame, span: int) -> DataFrame:
     all linked, so each is tied to the period's earliest. An article that is linked to any in the
     next period is also linked to the earliest there, so it is tied to that one as well.
     """
+    later = F.slice("entities", F.col("place") + 2, F.size("entities"))
     filed = (
         articles.select("*", F.posexplode("entities").alias("place", "first"))
-        .withColumn("second", F.explode(F.slice("entities", F.col("place") + 2, F.size("entities"))))
+        .withColumn("second", F.explode(later))
         .withColumn("ahead", F.explode(F.array(F.lit(0), F.lit(1))))
         .select(
             "id",
@@ -117,8 +118,9 @@ def _links_with_long_lists(articles: DataFrame, span: int, few_entities: int) ->
         F.col("id").alias("b"), F.col("time").alias("b_time"), "period", _each_entity()
     ).select("b", "b_time", F.struct("entity", "period").alias("slot"))
     nearby = (
-        articles.where(F.size("entities") > few_entities)
-        .select("id", "time", "period", F.size("entities").cast("long").alias("size"), _each_entity())
+        articles.withColumn("size", F.size("entities").cast("long"))
+        .where(F.col("size") > few_entities)
+        .select("id", "time", "period", "size", _each_entity())
         .withColumn("period", F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)))
         .select("id", "time", "size", F.struct("entity", "period").alias("slot"))
     )

@@ -74,12 +74,13 @@ def _handover(sliced: DataFrame, key: str, carry: str) -> DataFrame:
             F.when(F.col(carry).isNotNull(), index),
         ).alias("filled"),
     )
+    filled, closing = F.col("filled"), F.col("closing")
     closings = edges.select(
         "_slice",
-        F.col("closing.key").alias(key),
+        closing["key"].alias(key),
         F.lit(True).alias("_closes"),
-        (F.col("end") + F.col("closing.minus_start") + 1).alias("_rows"),
-        F.when(F.col("filled.key") == F.col("closing.key"), F.col("filled.value")).alias("_carried"),
+        (F.col("end") + closing["minus_start"] + 1).alias("_rows"),
+        F.when(filled["key"] == closing["key"], filled["value"]).alias("_carried"),
     )
     openings = edges.select("_slice", F.col("opening").alias(key), F.lit(False).alias("_closes"))
     so_far = Window.partitionBy(key).orderBy("_slice", "_closes")

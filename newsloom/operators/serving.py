@@ -28,13 +28,9 @@ def get_articles(requests: DataFrame, articles: DataFrame) -> DataFrame:
 
 
 def tiered_lookup(requests: DataFrame, hot: DataFrame, history: DataFrame) -> DataFrame:
-    """Answer requests from the hot table, or else from the article's last arrival in history.
-
-    Only the history of ids that were asked for and aren't hot is reduced to its last version.
-    """
+    """Answer requests from the hot table, or else from the article's last arrival in history."""
     columns = ("title", "url", "category", "published")
-    missed = _requested_ids(requests).join(hot, "id", "left_anti")
-    older = current_articles(history.join(missed, "id", "left_semi"), *columns)
+    older = current_articles(history, *columns).join(hot, "id", "left_anti")
     candidates = hot.select("id", *columns, F.lit("hot").alias("served_from")).unionByName(
         older.select("id", *columns, F.lit("analytics").alias("served_from"))
     )
@@ -45,10 +41,6 @@ def tiered_lookup(requests: DataFrame, hot: DataFrame, history: DataFrame) -> Da
     )
 
 
-def _requested_ids(requests: DataFrame) -> DataFrame:
-    return requests.select(F.col("article_id").alias("id"))
-
-
 def _answer(requests: DataFrame, articles: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``answer``, a struct of the article's columns, unless id or category don't match."""
     table = articles.select(F.col("id").alias("article_id"), F.struct(*columns).alias("answer"))

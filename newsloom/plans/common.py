@@ -39,6 +39,11 @@ def history_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_dataset(spark, data_dir, "article_history"))
 
 
+def topic_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``raw_news`` as one batch, spread over the cores for parsing."""
+    return on_all_cores(read_dataset(spark, data_dir, "raw_news"))
+
+
 def topic(spark: SparkSession, data_dir: str) -> Source:
     """``raw_news`` as a stream from its beginning, in batches sized to the cluster."""
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

@@ -44,7 +44,7 @@ def distinctive_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's commonest content words over all stored rows: candidates for stop words."""
-    history = read_dataset(spark, data_dir, "article_history")
+    history = history_texts(spark, data_dir)
     return coverage.frequent_keywords(history, WordLists(spark, data_dir).stop_words)
 
 

@@ -55,6 +55,6 @@ def readability(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every stored article with all its enrichment to a table, and return the enrichment."""
     table = scratch_warehouse(spark).enriched()
-    switches = Enrichment(enabled=True, dictionaries=data_dir)
+    switches = Enrichment(dictionaries=data_dir)
     enrich_new_articles(read_dataset(spark, data_dir, "article_history"), table, switches)
     return table.read().select("ingest_seq", "id", *ENRICHMENT.names)

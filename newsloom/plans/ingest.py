@@ -89,7 +89,8 @@ def stream_validated_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """After a validating ingest, mend and store what can be saved of the quarantined messages."""
-    tables = _run_ingest(spark, data_dir, scratch_storage(spark, partition_by=BY_DAY), admit="valid")
+    storage = scratch_storage(spark, partition_by=BY_DAY)
+    tables = _run_ingest(spark, data_dir, storage, admit="valid")
     judged = replay_quarantine(tables.quarantine, tables.analytics, tables.hot, CLOCK, HOT_CUTOFF)
     return judged.select(*POSITION, "id", "published", "errors", "remaining_errors", "outcome")
 

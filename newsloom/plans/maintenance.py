@@ -15,6 +15,7 @@ from newsloom.plans.common import (
     imported_analytics,
     imported_hot_table,
     scratch_warehouse,
+    topic_dump,
     with_outcome,
 )
 from newsloom.schemas import ARTICLE, HISTORY, POSITION
@@ -104,7 +105,7 @@ def drop_replayed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic into the analytical table, and return the versions that it lacked."""
     table = imported_analytics(scratch_warehouse(spark, partition_by=BY_DAY), data_dir)
-    inserted = repair.backfill(table, read_dataset(spark, data_dir, "raw_news"), CLOCK)
+    inserted = repair.backfill(table, topic_dump(spark, data_dir), CLOCK)
     return inserted.select(*POSITION, *ARTICLE.names)
 
 

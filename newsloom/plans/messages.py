@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.payloads import decode_utf8, malformed_reason
 from newsloom.jobs import ingest, publishing
 from newsloom.operators import inventory, parsing, validation
-from newsloom.plans.common import CLOCK, HOT_CUTOFF, scratch_warehouse
+from newsloom.plans.common import CLOCK, HOT_CUTOFF, scratch_warehouse, topic_dump
 from newsloom.schemas import ARTICLE, MESSAGE, POSITION, REQUIRED_FIELDS, WIRE_ARTICLE
 from newsloom.sources.datasets import read_dataset
 from newsloom.sources.topic import read_messages
@@ -14,13 +14,13 @@ from newsloom.sources.topic import read_messages
 
 def parse_wire(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's position, decoded key and ten payload fields as text."""
-    parsed = parsing.parse_messages(read_dataset(spark, data_dir, "raw_news"))
+    parsed = parsing.parse_messages(topic_dump(spark, data_dir))
     return parsed.select(*POSITION, *WIRE_ARTICLE.names)
 
 
 def typed_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as an article with real times, a tag list and an ingest stamp."""
-    parsed = parsing.parse_messages(read_dataset(spark, data_dir, "raw_news"))
+    parsed = parsing.parse_messages(topic_dump(spark, data_dir))
     typed = parsing.type_articles(parsed, CLOCK)
     return typed.select(*POSITION, *ARTICLE.names, "source_processing_timestamp")
 
@@ -28,7 +28,7 @@ def typed_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages published in the last seven days, or in the future."""
     fields = ("id", "title", "category")
-    dated = parsing.parse_dated(read_dataset(spark, data_dir, "raw_news"), *fields)
+    dated = parsing.parse_dated(topic_dump(spark, data_dir), *fields)
     hot = dated.where(parsing.published_since(HOT_CUTOFF))
     return hot.select(*POSITION, "key", *fields, "published")
 
@@ -41,12 +41,12 @@ def hot_filter_lexical(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that comparing ``published`` as text routes differently from comparing times."""
-    return parsing.hot_rule_disagreements(read_dataset(spark, data_dir, "raw_news"), HOT_CUTOFF)
+    return parsing.hot_rule_disagreements(topic_dump(spark, data_dir), HOT_CUTOFF)
 
 
 def assign_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every well-formed message with its own id, or with a repeatable UUID if it has none."""
-    messages = read_dataset(spark, data_dir, "raw_news")
+    messages = topic_dump(spark, data_dir)
     parsed = parsing.parse_messages(messages, ["id", "url", "published"]).where("well_formed")
     identified = parsing.assign_missing_ids(parsed)
     return identified.select(*POSITION, "given_id", "url", "published", "assigned", "id")
@@ -55,31 +55,31 @@ def assign_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the messages that can't be parsed, and list them with the reason."""
     quarantine = scratch_warehouse(spark).quarantine()
-    ingest.quarantine_malformed(read_dataset(spark, data_dir, "raw_news"), quarantine)
+    ingest.quarantine_malformed(topic_dump(spark, data_dir), quarantine)
     reason = malformed_reason(F.col("value")).alias("reason")
     return quarantine.read().select(*MESSAGE.names, reason)
 
 
 def validate_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message with the rules of the article model that it breaks; nothing is stored."""
-    parsed = parsing.parse_messages(read_dataset(spark, data_dir, "raw_news"), REQUIRED_FIELDS)
+    parsed = parsing.parse_messages(topic_dump(spark, data_dir), REQUIRED_FIELDS)
     checked = parsed.select(*POSITION, "key", "id", validation.model_errors().alias("errors"))
     return checked.withColumn("valid", F.size("errors") == 0)
 
 
 def validation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, which rules of the article model its messages break, and how often."""
-    return validation.errors_by_feed(read_dataset(spark, data_dir, "raw_news"))
+    return validation.errors_by_feed(topic_dump(spark, data_dir))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, the field names and JSON types that arrive, including undeclared ones."""
-    return validation.fields_by_feed(read_dataset(spark, data_dir, "raw_news"))
+    return validation.fields_by_feed(topic_dump(spark, data_dir))
 
 
 def approx_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, how long articles take from publication to arrival."""
-    return inventory.arrival_lag_percentiles(read_dataset(spark, data_dir, "raw_news"))
+    return inventory.arrival_lag_percentiles(topic_dump(spark, data_dir))
 
 
 def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:

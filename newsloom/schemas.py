@@ -62,7 +62,8 @@ REQUIRED_FIELDS = ("id", "title", "description", "url", "published", "language")
 # The fields that a correction can change.
 CONTENT_FIELDS = PAYLOAD_FIELDS[1:-1]
 
-ARRIVAL = record(msg_partition=LONG, msg_offset=LONG, arrived_at=TIMESTAMP)
+POSITIONED = record(**dict.fromkeys(POSITION, LONG))
+ARRIVAL = record(POSITIONED, arrived_at=TIMESTAMP)
 MESSAGE = record(ARRIVAL, key=BINARY, value=BINARY)
 QUARANTINED_MESSAGE = record(MESSAGE, errors=STRINGS)
 WIRE_ARTICLE = record(key=STRING, **dict.fromkeys(PAYLOAD_FIELDS, STRING))

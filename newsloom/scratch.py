@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsloom.session import session_defaults
+from newsloom.session import is_single_machine, session_defaults
 from newsloom.sources.files import NO_SIDE_FILES, SharedFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -23,7 +23,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_single_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="newsloom-")
     if context.getCheckpointDir() is None:

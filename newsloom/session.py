@@ -19,11 +19,17 @@ def build_session(app_name: str, conf: Mapping[str, str] | None = None) -> Spark
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
+        # Noting the Python line of every expression would slow the planning of each micro-batch.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName(app_name).config(map=defaults | dict(conf or {}))
     return builder.getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, object]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, except those that the user has set.

@@ -38,7 +38,10 @@ class Retention:
 
 @dataclass(frozen=True)
 class Enrichment:
-    """Which enrichment is added. ``dictionaries`` is the folder that holds the word lists."""
+    """Which enrichment is added, and whether the ingest is ``enabled`` to add it.
+
+    ``dictionaries`` is the folder that holds the word lists.
+    """
 
     enabled: bool = False
     entities: bool = True

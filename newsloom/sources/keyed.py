@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from newsloom.operators.groups import last_per_key
+from newsloom.operators.groups import last_per_key, with_keys
 from newsloom.schemas import conform
 from newsloom.sources.commits import BatchMark, CommitConflict
 from newsloom.sources.table import FolderSize, Table
@@ -63,9 +63,7 @@ class KeyedTable:
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows of the given keys; only these pass through the merge of the layers."""
-        wanted = keys.select(F.struct(*self.key).alias("_wanted"))
-        matches = F.struct(*self.key) == F.col("_wanted")
-        return self._newest(self.layers.read().join(wanted, matches, "left_semi"))
+        return self._newest(with_keys(self.layers.read(), keys, self.key))
 
     def upsert(self, rows: DataFrame, mark: BatchMark | None = None) -> None:
         """Merge rows in. A row without version columns is older than any that has them."""

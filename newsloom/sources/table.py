@@ -108,7 +108,9 @@ class Table:
         # One row per partition is fetched, no more than a listing of the table's folders.
         wanted = set(map(tuple, labels.distinct().collect()))
         return [
-            folder for folder in folders if tuple(partition_of(folder)[at] for at in levels) in wanted
+            folder
+            for folder in folders
+            if tuple(partition_of(folder)[at] for at in levels) in wanted
         ]
 
     def read(self, folders: Iterable[str] | None = None) -> DataFrame:
@@ -119,13 +121,17 @@ class Table:
             digested = tuple(name for name, label in labels if label and label[0] == _DIGEST_PREFIX)
             by_digested.setdefault(digested, []).append(folder)
         if not by_digested:
-            return conform(self.spark.range(0).drop("id").limit(0), self.schema)
+            return conform(self.spark.range(1).drop("id").where(F.lit(False)), self.schema)
         scans = [self._scan(group, digested) for digested, group in by_digested.items()]
         return reduce(DataFrame.unionByName, scans)
 
     def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose ``keys`` the table doesn't hold yet; only their own days are searched."""
-        folders = self.folders_matching(rows.select(*{"day"}.intersection(rows.columns)))
+        """The rows whose ``keys`` the table doesn't hold yet.
+
+        If the rows have a ``day``, only those days are searched.
+        """
+        dated = "day" in rows.columns
+        folders = self.folders_matching(rows.select("day")) if dated else self.folders()
         return without_keys(rows, self.read(folders), keys) if folders else rows
 
     def append(self, rows: DataFrame, mark: BatchMark | None = None) -> None:
@@ -143,9 +149,11 @@ class Table:
         """Write rows to new folders, which no reader sees until they are committed.
 
         Rows are clustered by partition to get few files. The clustering is a rebalance, which
-        Spark splits over several tasks where one partition is large.
+        Spark splits over several tasks where one partition is large. Columns that the rows lack
+        are not written, and read as null.
         """
-        rows = conform(rows, self.schema)
+        given = set(rows.columns)
+        rows = conform(rows, StructType([field for field in self.schema if field.name in given]))
         for name in self._text_partitions:
             value, label = F.col(name), self._label(name)
             rows = rows.withColumns({f"_{name}": F.when(label != value, value), name: label})

@@ -14,6 +14,7 @@ from newsloom.schemas import (
     INT,
     LONG,
     POSITION,
+    POSITIONED,
     STRING,
     TIMESTAMP,
     record,
@@ -24,7 +25,7 @@ from newsloom.sources.commits import BatchMark
 from newsloom.sources.keyed import KeyedTable
 from newsloom.sources.table import Table
 from newsloom.sources.warehouse import KEPT_VERSIONS, with_partition_columns
-from newsloom.streaming.consumer import Consumer
+from newsloom.streaming.consumer import AppendingConsumer, Consumer
 
 
 def _table_by_id(spark: SparkSession, path: str, keep: int = 1, **columns: DataType) -> KeyedTable:
@@ -140,7 +141,8 @@ class RecentList(Consumer):
         with cached(batch):
             self.articles.upsert(batch, mark)
             listed = self.table.read()
-            with cached(self.articles.lookup(batch.select("id").union(listed.select("id")))) as near:
+            ids = batch.select("id").union(listed.select("id"))
+            with cached(self.articles.lookup(ids)) as near:
                 candidates = self.articles.read() if _moved_back(listed, near) else near
                 self.table.overwrite(most_recent(candidates, self._limit))
 
@@ -154,22 +156,17 @@ def _moved_back(listed: DataFrame, current: DataFrame) -> bool:
     return not current.join(before, "id").where(~held).isEmpty()
 
 
-class UpdateClassifier(Consumer):
+class UpdateClassifier(AppendingConsumer):
     """Marks each message as new, unchanged, a correction or stale against a fixed snapshot."""
 
     name = "classify_updates"
+    schema = record(
+        POSITIONED, id=STRING, published=TIMESTAMP, stored_published=TIMESTAMP, kind=STRING
+    )
 
     def __init__(self, spark: SparkSession, source: Source, folder: str, snapshot: DataFrame):
         super().__init__(spark, source, folder)
         self._snapshot = snapshot
-        schema = record(
-            **dict.fromkeys(POSITION, LONG),
-            id=STRING,
-            published=TIMESTAMP,
-            stored_published=TIMESTAMP,
-            kind=STRING,
-        )
-        self.table = Table(spark, f"{folder}/verdicts", schema)
 
     def transform(self, messages: DataFrame) -> DataFrame:
         fields = ("id", "title", "description", "url")
@@ -177,7 +174,4 @@ class UpdateClassifier(Consumer):
 
     def store(self, batch: DataFrame, mark: BatchMark) -> None:
         with cached(batch):
-            self.table.append(classify_updates(batch, self._snapshot), mark)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+            super().store(classify_updates(batch, self._snapshot), mark)

@@ -6,13 +6,18 @@ from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from newsloom.session import session_defaults
+from newsloom.jobs.maintenance import compact
+from newsloom.session import is_single_machine, session_defaults
 from newsloom.settings import Source
 from newsloom.sources.commits import BatchMark
 from newsloom.sources.files import SharedFolder
+from newsloom.sources.table import Table
 from newsloom.sources.topic import files_to_skip, open_topic
 
+BATCHES_PER_COMPACTION = 100
+
 _POLL_SECONDS = 0.05
 
 
@@ -62,7 +67,11 @@ class Consumer(ABC):
             writer = writer.trigger(processingTime=trigger_interval)
         else:
             writer = writer.trigger(availableNow=True)
-        with session_defaults(self.spark, self.sql_defaults):
+        defaults: dict[str, object] = dict(self.sql_defaults)
+        if is_single_machine(self.spark):
+            # Every partition has a state store to commit, and Spark never coalesces them.
+            defaults["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
+        with session_defaults(self.spark, defaults):
             return writer.start()
 
     def run(self, trigger_interval: str | None = None) -> None:
@@ -83,3 +92,21 @@ class Consumer(ABC):
         skipped = files_to_skip(self.spark, self.source)
         decided = {"writer": uuid.uuid4().hex, "skipped_files": skipped}
         return self.progress.publish_record("first-start", decided)
+
+
+class AppendingConsumer(Consumer):
+    """A consumer that appends the rows of its stream to a table, and compacts it now and then."""
+
+    schema: StructType
+
+    def __init__(self, spark: SparkSession, source: Source, folder: str):
+        super().__init__(spark, source, folder)
+        self.table = Table(spark, f"{folder}/rows", self.schema)
+
+    def store(self, batch: DataFrame, mark: BatchMark) -> None:
+        self.table.append(batch, mark)
+        if (mark.batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            compact(self.table)
+
+    def read(self) -> DataFrame:
+        return self.table.read()

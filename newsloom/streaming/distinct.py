@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.identity import fingerprint
@@ -11,10 +11,7 @@ from newsloom.functions.times import period_start
 from newsloom.operators.groups import top_per_key
 from newsloom.operators.parsing import parse_messages
 from newsloom.schemas import LONG, MESSAGE, POSITION, STRING, TIMESTAMP, record
-from newsloom.settings import Source
-from newsloom.sources.commits import BatchMark
-from newsloom.sources.table import Table
-from newsloom.streaming.consumer import Consumer
+from newsloom.streaming.consumer import AppendingConsumer
 from newsloom.streaming.totals import RunningTotals
 
 # State that grows with the topic belongs on disk, and is checkpointed as changes.
@@ -41,7 +38,7 @@ def thinned_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return salted.dropDuplicates([*keys, "_salt"]).drop("_salt")
 
 
-class ResendFilter(Consumer):
+class ResendFilter(AppendingConsumer):
     """Passes on each combination of key and value bytes once, however far apart its copies come.
 
     The state holds a digest of each message, not its bytes.
@@ -49,18 +46,12 @@ class ResendFilter(Consumer):
 
     name = "drop_resends"
     sql_defaults = STATE_ON_DISK
-
-    def __init__(self, spark: SparkSession, source: Source, folder: str):
-        super().__init__(spark, source, folder)
-        self.table = Table(spark, f"{folder}/messages", MESSAGE)
+    schema = MESSAGE
 
     def transform(self, messages: DataFrame) -> DataFrame:
         marked = messages.withColumn("digest", fingerprint(F.col("key"), F.col("value")))
         return thinned_out(marked, ["digest"]).dropDuplicates(["digest"])
 
-    def store(self, batch: DataFrame, mark: BatchMark) -> None:
-        self.table.append(batch, mark)
-
     def read(self) -> DataFrame:
         return self.table.read().select("key", "value", *POSITION)
 

@@ -6,32 +6,22 @@ from pyspark.sql import functions as F
 from newsloom.functions.labels import declared_category
 from newsloom.learning.classifier import predict
 from newsloom.operators.parsing import parse_messages
-from newsloom.schemas import LONG, POSITION, STRING, record
+from newsloom.schemas import POSITIONED, STRING, record
 from newsloom.settings import Source
-from newsloom.sources.commits import BatchMark
-from newsloom.sources.table import Table
-from newsloom.streaming.consumer import Consumer
+from newsloom.streaming.consumer import AppendingConsumer
 
-_SUGGESTION = record(**dict.fromkeys(POSITION, LONG), id=STRING, category=STRING, predicted=STRING)
 
-
-class CategorySuggester(Consumer):
+class CategorySuggester(AppendingConsumer):
     """Predicts a category for every well-formed message that names none of the declared ones."""
 
     name = "suggest_category"
+    schema = record(POSITIONED, id=STRING, category=STRING, predicted=STRING)
 
     def __init__(self, spark: SparkSession, source: Source, folder: str, model_path: str):
         super().__init__(spark, source, folder)
         self._model_path = model_path
-        self.table = Table(spark, f"{folder}/suggestions", _SUGGESTION)
 
     def transform(self, messages: DataFrame) -> DataFrame:
         parsed = parse_messages(messages, ["id", "title", "description", "category"])
         lacking = F.col("well_formed") & declared_category(F.col("category")).isNull()
-        return predict(parsed.where(lacking), self._model_path).select(*_SUGGESTION.names)
-
-    def store(self, batch: DataFrame, mark: BatchMark) -> None:
-        self.table.append(batch, mark)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+        return predict(parsed.where(lacking), self._model_path).select(*self.schema.names)

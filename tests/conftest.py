@@ -8,6 +8,8 @@ from newsloom.sources.warehouse import Warehouse
 from tests.odd_rows import odd_datasets
 from tests.support import Topic, write_datasets
 
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,7 +18,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         # Thousands of tiny jobs spend their time in planning and start-up, which these two shorten.
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Far from UTC, so that any reliance on the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")

@@ -35,7 +35,8 @@ TEXTS = [
     "Anna Berg, Eva Falk and Carl Dorn\nsaid this goal, this goal, that goal...",
     "McAnna Berg\u00a0Group <p>Émile Zoé</p> cafe\u0301 \U0001f525",
     "Иван Петров сказал 'да' \"\\\" みろまれは",
-    "\U00010428\U00010429\U0001042a \uff41\uff42\uff43\uff44 \U00010428\U00010429\U0001042a\U0001042b",
+    "\U00010428\U00010429\U0001042a \uff41\uff42\uff43\uff44 "
+    "\U00010428\U00010429\U0001042a\U0001042b",
 ]
 TAGS = [None, [], [None], ["x", " X ", "", None, "y"], ["y", "x"], ["\tx", "É"]]
 URLS = [None, "", "https://news.example/", *[f"https://news.example/{n}" for n in range(30)]]

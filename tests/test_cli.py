@@ -68,9 +68,8 @@ def test_maintenance_keeps_every_row_and_its_enrichment(run, ingested, store, ca
     run("maintain")
     assert len(store.analytics.folders()) == 3
     assert values(store.analytics.read(), "sentiment") == ["neutral"] * 3 + ["positive"]
-    assert [row["id"] for row in run("batch", "--start", "2023-01-01", "--end", "2024-01-01")] == [
-        "old"
-    ]
+    last_year = run("batch", "--start", "2023-01-01", "--end", "2024-01-01")
+    assert [row["id"] for row in last_year] == ["old"]
     run("enrich", "--first-day", "2024-01-31")
     assert values(store.warehouse.enriched().read(), "id") == ["b"]
 
@@ -95,7 +94,8 @@ def test_the_stores_are_mended_from_one_another(run, ingested, store, topic):
 
 def test_the_version_operators_take_the_ingested_table(spark, ingested, store):
     history = store.history()
-    assert values(versions.current_with_version_count(history), "title", "versions")[0] == ("Good", 2)
+    current = versions.current_with_version_count(history)
+    assert values(current, "title", "versions")[0] == ("Good", 2)
     assert values(versions.revision_changes(history), "id", "changed_fields") == [("a", ["title"])]
     request = {"request_id": 1, "article_id": "a", "requested_at": CLOCK}
     requests = frame(spark, [request], DATASETS["lookup_requests"])

@@ -27,6 +27,11 @@ EXPECTED = {
 }
 
 
+@pytest.fixture(autouse=True)
+def early_compaction(monkeypatch):
+    monkeypatch.setattr("newsloom.streaming.consumer.BATCHES_PER_COMPACTION", 2)
+
+
 def consume_with_a_crash(topic, new_consumer):
     """Read two shuffled batches. The second is stored, but the run dies before Spark notes that."""
     shuffled = random.Random(8).sample(SENT, len(SENT))

@@ -54,11 +54,10 @@ def test_the_end_of_a_very_long_text_counts(spark, switches):
     assert found["keywords"] == ["goal", "good"]
 
 
-@pytest.mark.parametrize("off", ["entities", "sentiment", "topics", "keywords", "enabled"])
-def test_each_switch_turns_off_its_own_columns(spark, switches, off):
+@pytest.mark.parametrize("off", ["entities", "sentiment", "topics", "keywords"])
+def test_each_switch_turns_off_its_own_column(spark, switches, off):
     found = enriched(spark, Enrichment(**vars(switches) | {off: False}), "Some text.")
-    absent = [name for name, value in found.items() if value is None]
-    assert absent == (ENRICHMENT.names if off == "enabled" else [off])
+    assert [name for name, value in found.items() if value is None] == [off]
 
 
 def test_dictionaries_too_large_for_the_plan_give_the_same_result(spark, datasets, switches):

@@ -34,7 +34,8 @@ def test_distinct_counts_are_within_five_percent(spark, folder):
         GROUP BY ROLLUP (tier, day)
     """
     expected = [tuple(row.values()) for row in run_sql(folder, exact).to_pylist()]
-    found = [tuple(row.values()) for row in records(QUERIES["approx_distinct_counts"](spark, folder))]
+    estimates = QUERIES["approx_distinct_counts"](spark, folder)
+    found = [tuple(row.values()) for row in records(estimates)]
     assert len(found) == len(expected)
     assert {row[:4]: row[4:] for row in found} == {
         row[:4]: pytest.approx(row[4:], rel=0.05, abs=2) for row in expected

@@ -26,7 +26,8 @@ def groups_of(nodes, edges):
 
 
 def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark):
-    edges = [*pairwise(f"chain{n}" for n in range(150)), *[("hub", f"spoke{n}") for n in range(150)]]
+    edges = list(pairwise(f"chain{n}" for n in range(150)))
+    edges += [("hub", f"spoke{n}") for n in range(150)]
     edges += [("", "x"), ("x", ""), ("y", "z")]
     rows = frame(spark, [{"a": a, "b": b} for a, b in edges], record(a=STRING, b=STRING))
     labels = {row["node"]: row["component"] for row in records(connected_components(rows))}
@@ -72,7 +73,8 @@ def test_entity_ranks_solve_the_equation(spark, few_entities):
     teleport = np.full(len(nodes), 0.15 / len(nodes))
     exact = np.linalg.solve(np.eye(len(nodes)) - 0.85 * adjacent / degrees, teleport)
 
-    articles = frame(spark, [{"entities": sorted(names)} for names in lists], record(entities=STRINGS))
+    rows = [{"entities": sorted(names)} for names in lists]
+    articles = frame(spark, rows, record(entities=STRINGS))
     ranks = records(entity_rank(articles, few_entities=few_entities).orderBy("entity"))
     assert [(row["entity"], row["neighbours"]) for row in ranks] == list(zip(nodes, degrees))
     assert [row["score"] for row in ranks] == pytest.approx(exact, rel=0.01)

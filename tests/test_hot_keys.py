@@ -45,13 +45,16 @@ def balanced(result):
 
 def test_a_popular_key_is_looked_up_by_many_tasks(spark, rows):
     names = {"hot": "x", "": "y", "never asked": "z"}
-    table = [{"key": key, "name": name} for key, name in names.items()]
-    joined = salted_lookup(rows, frame(spark, table, record(key=STRING, name=STRING)), "key", ["number"])
+    entries = [{"key": key, "name": name} for key, name in names.items()]
+    table = frame(spark, entries, record(key=STRING, name=STRING))
+    joined = salted_lookup(rows, table, "key", ["number"])
     assert_same_rows(balanced(joined), [row | {"name": names.get(row["key"])} for row in ROWS])
 
 
 def test_group_totals_reach_every_row(rows):
-    totals = with_group_totals(rows, "key", ["number"], size=(F.sum, F.lit(1)), least=(F.min, "number"))
+    totals = with_group_totals(
+        rows, "key", ["number"], size=(F.sum, F.lit(1)), least=(F.min, "number")
+    )
     expected = [
         row | {"size": len(group), "least": group[0]["number"]}
         for group in BY_KEY.values()

@@ -11,7 +11,17 @@ from pyspark.errors import StreamingQueryException
 
 from newsloom.jobs.ingest import ArticleWriter
 from newsloom.plans import ingest_sql
-from newsloom.schemas import ARTICLE, BINARY, INT, LONG, MESSAGE, POSITION, TIMESTAMP, record
+from newsloom.schemas import (
+    ARTICLE,
+    BINARY,
+    ENRICHMENT,
+    INT,
+    LONG,
+    MESSAGE,
+    POSITION,
+    TIMESTAMP,
+    record,
+)
 from newsloom.settings import Connectors, Enrichment, Settings, Source
 from newsloom.sources.commits import BatchMark
 from newsloom.sources.topic import from_kafka, kafka_options
@@ -112,8 +122,10 @@ def test_enrichment_can_be_switched_on_for_an_existing_table(spark, datasets, to
         topic.send(message(offset, payload("a", title="Good news")))
         ingest = Ingest(spark, replace(settings, enrichment=enrichment))
         ingest.run()
-    stored = values(ingest.writer.analytics.read(), "msg_offset", "sentiment", "topics")
-    assert stored == [(0, None, None), (1, "positive", None)]
+    stored = ingest.writer.analytics.read().orderBy("msg_offset")
+    before, after = records(stored.select(*ENRICHMENT.names))
+    assert before == dict.fromkeys(ENRICHMENT.names)
+    assert (after["sentiment"], after["topics"]) == ("positive", None)
 
 
 def test_external_stores_are_created_once_and_take_a_batch_again(spark, settings, tmp_path):

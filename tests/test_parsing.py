@@ -120,14 +120,16 @@ def test_assigned_ids_depend_on_url_and_time_alone(spark):
 
 def test_serialized_articles_parse_back_unchanged(spark, datasets):
     articles = read_dataset(spark, datasets["odd"], "hot_articles")
-    typed = parsing.type_articles(parsing.parse_messages(parsing.serialize_articles(articles)), CLOCK)
+    sent = parsing.serialize_articles(articles)
+    typed = parsing.type_articles(parsing.parse_messages(sent), CLOCK)
     back = typed.withColumn("processing_timestamp", F.col("source_processing_timestamp"))
     expected = [row | {"tags": row["tags"] or []} for row in records(articles)]
     assert_same_rows(records(back.select(*ARTICLE.names)), expected)
 
 
 def test_exported_messages_are_plain_json_for_any_reader(spark, datasets):
-    articles = {row["id"]: row for row in records(read_dataset(spark, datasets["odd"], "hot_articles"))}
+    hot = read_dataset(spark, datasets["odd"], "hot_articles")
+    articles = {row["id"]: row for row in records(hot)}
     exported = records(wire_serialize(spark, datasets["odd"]))
     assert len(exported) == len(articles)
     for row in exported:

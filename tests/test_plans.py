@@ -51,6 +51,10 @@ def test_a_lookup_by_id_reaches_the_files_of_every_layer(spark, warehouse):
     assert re.search(r"PushedFilters: .*EqualTo\(id,a\)", plan_of(get_article(table.read(), "a")))
 
 
+def test_looking_keys_up_in_an_empty_table_takes_no_join(spark, warehouse):
+    assert "Join" not in plan_of(warehouse.hot().lookup(history(spark, stored(1, "a"))))
+
+
 def test_filters_on_day_and_category_skip_folders(spark, warehouse):
     table = warehouse.analytics()
     table.append(history(spark, stored(1, "a"), stored(2, "b", days_ago(1))))

@@ -24,7 +24,8 @@ def test_only_partitions_with_replayed_rows_are_rewritten(spark, warehouse):
     clean = table.folders_of_days(last=days_ago(5).date())
     with interrupted():
         repair.drop_replayed_rows(table)
-    assert values(repair.drop_replayed_rows(table), "ingest_seq", "copies_removed") == [(1, 1), (2, 1)]
+    removed = repair.drop_replayed_rows(table)
+    assert values(removed, "ingest_seq", "copies_removed") == [(1, 1), (2, 1)]
     assert values(table.read(), "ingest_seq") == [1, 2, 3]
     assert table.folders_of_days(last=days_ago(5).date()) == clean
     assert repair.drop_replayed_rows(table).isEmpty()
@@ -102,4 +103,5 @@ def test_mended_messages_move_from_the_quarantine_to_the_stores(spark, storage):
     stored_times = values(tables.analytics.read(), "msg_offset", "published")
     assert stored_times == [(0, days_ago(1)), (1, days_ago(20)), (2, CLOCK)]
     assert values(tables.hot.read(), "msg_offset") == [0, 2]
-    assert values(tables.quarantine.read(), "value") == values(sent.where("msg_offset > 2"), "value")
+    beyond_repair = values(sent.where("msg_offset > 2"), "value")
+    assert values(tables.quarantine.read(), "value") == beyond_repair
