@@ -1 +1 @@
-"""Enrichment learned from the stored articles with Spark ML."""
+"""Enrichment learned from the stored articles."""

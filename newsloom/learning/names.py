@@ -8,22 +8,22 @@ nothing: in all-capitals headlines, at the start of a sentence and in caseless s
 
 import math
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsloom.schemas import STRING, record
+from newsloom.schemas import DOUBLE, INT, STRING, record
 from newsloom.scratch import checkpointed, materialized
 
-OUTSIDE, BEGINS, CONTINUES = 0, 1, 2
+TAGS = OUTSIDE, BEGINS, CONTINUES = "outside", "begins", "continues"
 
-# Bounds the model at this many weights per tag.
-FEATURES = 2**18
+# What the classifier sees of a word. Each kind of clue is hashed into a range of its own, which
+# bounds the model at 1.3 million rows however much text it learns from.
+CLUES = (("word",), ("before",), ("after",), ("before", "word"), ("word", "after"))
+VALUES_PER_CLUE = 2**18
 SMOOTHING = 0.2
 
+_LOG_ODDS = record(begins=DOUBLE, continues=DOUBLE)
+
 # A word in a script with case, a run of one script without, or a single other character. A
 # capital after three or more small letters starts a new word, as where a space was lost.
 _PIECE = (
@@ -45,9 +45,8 @@ def learn_names(articles: DataFrame, model_path: str) -> DataFrame:
     words = _words(texts)
     bylines = texts.select("author").distinct().select(_pieces(F.col("author")).alias("parts"))
     bylines = materialized(bylines.where(F.size("parts") > 0))
-    tagger = _fit(_examples(words, bylines))
-    tagger.save(f"{model_path}/tagger")
-    names = checkpointed(_names(words, tagger))
+    _fit(_examples(words, bylines), model_path)
+    names = checkpointed(_names(words, model_path))
     _designators(names, bylines).write.parquet(f"{model_path}/designators")
     return _described(names, model_path)
 
@@ -58,8 +57,7 @@ def find_names(articles: DataFrame, model_path: str) -> DataFrame:
     ``kind`` is ``person`` or ``organisation``. Of the ``mentions``, ``caseless_mentions`` are
     written in capitals or in a script without case.
     """
-    tagger = PipelineModel.load(f"{model_path}/tagger")
-    return _described(_names(_words(_segmented(articles)), tagger), model_path)
+    return _described(_names(_words(_segmented(articles)), model_path), model_path)
 
 
 def _pieces(text: Column) -> Column:
@@ -86,7 +84,7 @@ def _segmented(articles: DataFrame, *columns: str) -> DataFrame:
 
 
 def _words(texts: DataFrame) -> DataFrame:
-    """One row per word, with the shapes around it and the case-free clues for the classifier."""
+    """One row per word, with its neighbours and the shapes around it."""
 
     def shifted(column: str, distance: int) -> Column:
         return F.slice(column, 3 + distance, F.size(column))
@@ -105,25 +103,22 @@ def _words(texts: DataFrame) -> DataFrame:
         texts.select("id", F.posexplode(contexts).alias("at", "context"))
         .select("id", "at", "context.*")
         .where(~F.col("shape").isin(_STOP, _OTHER))
-        .withColumn("clues", _clues())
     )
 
 
-def _clues() -> Column:
-    def neighbour(side: str) -> Column:
-        # Case never shows whether a sentence opens with a name, so its start must be no clue.
-        return F.when(~F.col(f"shape_{side}").isin(_STOP, _OTHER), F.lower(side))
+def _clues() -> list[Column]:
+    """A word's clues as numbers that ignore case; null where a neighbour is no word.
 
-    before, word, after = neighbour("before"), F.lower("word"), neighbour("after")
-    clues = {
-        "word": word,
-        "before": before,
-        "after": after,
-        "with-before": F.concat(before, F.lit(" "), word),
-        "with-after": F.concat(word, F.lit(" "), after),
-    }
-    named = [F.concat(F.lit(f"{name} "), clue) for name, clue in clues.items()]
-    return F.array_compact(F.array(*named))
+    Case never shows whether a sentence opens with a name, so its start must be no clue.
+    """
+    is_word = {side: ~F.col(f"shape_{side}").isin(_STOP, _OTHER) for side in ("before", "after")}
+    clues = []
+    for kind, parts in enumerate(CLUES):
+        clue = kind * VALUES_PER_CLUE + F.pmod(F.hash(*map(F.lower, parts)), VALUES_PER_CLUE)
+        for side in is_word.keys() & parts:
+            clue = F.when(is_word[side], clue)
+        clues.append(clue)
+    return clues
 
 
 def _examples(words: DataFrame, bylines: DataFrame) -> DataFrame:
@@ -146,50 +141,58 @@ def _examples(words: DataFrame, bylines: DataFrame) -> DataFrame:
         .when(shape == _TITLE, capitalised_tag)
         .when(shape == _CASELESS, F.coalesce("byline_tag", F.lit(OUTSIDE)))
     )
-    tagged = words.join(known, "word", "left").select(tag.alias("tag"), "clues").dropna()
-    # One blank example of each tag gives the model all three, however little text there is.
-    blanks = words.sparkSession.range(0, 3, 1, 1).select("id", F.array())
-    return tagged.union(blanks)
+    return words.join(known, "word", "left").withColumn("tag", tag).dropna(subset="tag")
 
 
-def _fit(examples: DataFrame) -> PipelineModel:
-    """Naive Bayes in which a clue that was never seen speaks for no tag.
+def _fit(examples: DataFrame, model_path: str) -> None:
+    """Save naive Bayes log odds against ``outside``: each tag's prior, and each clue's evidence.
 
-    Plain smoothing would favour the rare tags, so examples are weighted to make all tags equally
-    common. The model's thresholds keep those weights, to be undone when it predicts.
+    Counts are scaled by their tag's share before they are smoothed. Plain smoothing would make
+    every clue that was seldom seen speak for the rare tags.
     """
-    counts = dict(examples.groupBy("tag").count().collect())
-    weights = [sum(counts.values()) / counts[tag] for tag in (OUTSIDE, BEGINS, CONTINUES)]
-    stages = [
-        HashingTF(inputCol="clues", outputCol="features", numFeatures=FEATURES),
-        NaiveBayes(labelCol="tag", weightCol="weight", smoothing=SMOOTHING, thresholds=weights),
-    ]
-    weighted = examples.withColumn("weight", F.get(F.lit(weights), F.col("tag").cast("int")))
-    return Pipeline(stages=stages).fit(weighted)
+    counts = materialized(
+        examples.select("tag", F.explode(F.array(*_clues())).alias("clue"))
+        .dropna(subset="clue")
+        .groupBy("clue")
+        .agg(*[F.count_if(F.col("tag") == tag).alias(tag) for tag in TAGS])
+    )
+    # Every example has exactly one clue of the first kind.
+    sums = counts.where(F.col("clue") < VALUES_PER_CLUE).agg(*map(F.sum, TAGS)).first()
+    seen = [(number or 0) + 1 for number in sums]
+    share = {tag: number / sum(seen) for tag, number in zip(TAGS, seen)}
+    scaled = {tag: F.col(tag) / share[tag] + SMOOTHING for tag in TAGS}
 
+    evidence = [F.ln(scaled[tag] / scaled[OUTSIDE]).alias(tag) for tag in _LOG_ODDS.names]
+    counts.select("clue", *evidence).write.parquet(f"{model_path}/evidence")
+    priors = [F.lit(math.log(share[tag] / share[OUTSIDE])).alias(tag) for tag in _LOG_ODDS.names]
+    examples.sparkSession.range(0, 1, 1, 1).select(*priors).write.parquet(f"{model_path}/priors")
 
-def _scored(words: DataFrame, tagger: PipelineModel) -> DataFrame:
+
+def _scored(words: DataFrame, model_path: str) -> DataFrame:
     """The words that may be in a name, with the log odds that each ``begins`` or ``continues`` one.
 
     ``completes`` is the latter given that the word before began a name, which must then go on.
     """
-    weights = tagger.stages[-1].getThresholds()
-    prior = [math.log(weights[OUTSIDE] / weight) for weight in weights]
-    evidence = [F.col("raw")[tag] - F.col("raw")[OUTSIDE] for tag in range(len(weights))]
-    return (
-        tagger.transform(words.where(F.col("shape") != _LOWER))
-        .withColumn("raw", vector_to_array("rawPrediction"))
-        .withColumns(
-            {
-                "begins": evidence[BEGINS] + prior[BEGINS],
-                "continues": evidence[CONTINUES] + prior[CONTINUES],
-                "completes": evidence[CONTINUES],
-            }
-        )
-    )
-
-
-def _names(words: DataFrame, tagger: PipelineModel) -> DataFrame:
+    spark = words.sparkSession
+    priors = spark.read.schema(_LOG_ODDS).parquet(f"{model_path}/priors").first()
+    saved = spark.read.schema(record(_LOG_ODDS, clue=INT)).parquet(f"{model_path}/evidence")
+    # Bounded by the number of clue values.
+    evidence = F.broadcast(saved.select("clue", F.struct(*_LOG_ODDS.names).alias("adds")))
+
+    def plus(total: str, tag: str) -> Column:
+        return F.col(total) + F.coalesce(F.col("adds")[tag], F.lit(0.0))
+
+    start = {name: F.lit(odds) for name, odds in (priors.asDict() | {"completes": 0.0}).items()}
+    step = {tag: plus(tag, tag) for tag in _LOG_ODDS.names}
+    step["completes"] = plus("completes", CONTINUES)
+    scored = words.where(F.col("shape") != _LOWER).withColumns(start)
+    for clue in _clues():
+        joined = scored.withColumn("clue", clue).join(evidence, "clue", "left")
+        scored = joined.withColumns(step).drop("clue", "adds")
+    return scored
+
+
+def _names(words: DataFrame, model_path: str) -> DataFrame:
     """One row per mention. Case overrules the model where it leaves no doubt.
 
     A name's first two words are judged together, so a well-known one vouches for the other.
@@ -210,7 +213,7 @@ def _names(words: DataFrame, tagger: PipelineModel) -> DataFrame:
     spelling = F.when(shape == _CAPITALS, F.initcap("word")).otherwise(F.col("word"))
     placed = F.struct("at", spelling.alias("part"))
     return (
-        _scored(words, tagger)
+        _scored(words, model_path)
         .withColumn("opens", F.col("begins") + adjacent("completes", 1) > 0)
         .withColumn("is_name", is_name)
         .withColumn("starts", ~follows.eqNullSafe(True))

@@ -1,13 +1,13 @@
 """PageRank of entities in the network of names that articles mention together."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.identity import fingerprint
-from newsloom.scratch import materialized
+from newsloom.scratch import cached, materialized
 
 DAMPING = 0.85
 TOLERANCE = 0.008
@@ -68,6 +68,27 @@ def entity_rank(
 
     Scores sum to 1, and each is within the relative ``tolerance`` of the exact solution.
     """
+    edges, cliques = _network(articles, few_entities)
+    one = F.lit(1).alias("amount")
+    contacts = edges.select("entity", one)
+    if cliques:
+        contacts = contacts.union(cliques.spread(cliques.members.select("entity", one)))
+    # The iteration works on numbers, which are far cheaper to shuffle than names.
+    nodes = materialized(
+        contacts.groupBy(F.col("entity").alias("name"))
+        .agg(F.sum("amount").alias("neighbours"))
+        .withColumn("number", F.monotonically_increasing_id())
+    )
+    degrees = nodes.select(F.col("number").alias("entity"), "neighbours")
+    if cliques:
+        cliques = replace(cliques, members=materialized(_numbered(cliques.members, nodes)))
+    with cached(_routes(edges, nodes)) as routes:
+        scores = _solve(degrees, routes, cliques, tolerance).toDF("number", "score")
+    return nodes.join(scores, "number").select(F.col("name").alias("entity"), "neighbours", "score")
+
+
+def _network(articles: DataFrame, few_entities: int) -> tuple[DataFrame, _Cliques | None]:
+    """The distinct edges (``source``, ``entity``) in both directions, and the cliques besides."""
     lists = materialized(articles.select("entities").where(F.size("entities") > 1).distinct())
     is_long = F.size("entities") > few_entities
     edges = (
@@ -77,28 +98,34 @@ def entity_rank(
         .distinct()
     )
     cliques = None if lists.where(is_long).isEmpty() else _Cliques.of(lists.where(is_long))
-    edges = materialized(cliques.uncovered(edges) if cliques else edges)
+    return materialized(cliques.uncovered(edges) if cliques else edges), cliques
 
-    one = F.lit(1).alias("amount")
-    contacts = edges.select("entity", one)
-    if cliques:
-        contacts = contacts.union(cliques.spread(cliques.members.select("entity", one)))
-    degrees = materialized(contacts.groupBy("entity").agg(F.sum("amount").alias("neighbours")))
-    return _solve(degrees, materialized(_routes(edges, degrees)), cliques, tolerance)
+
+def _numbered(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows with the name in ``entity`` replaced by its number."""
+    numbers = nodes.select(F.col("name").alias("entity"), "number")
+    return rows.join(numbers, "entity").withColumn("entity", F.col("number")).drop("number")
 
 
 def _share_count() -> Column:
     return F.ceil(F.col("neighbours") / _EDGES_PER_SHARE)
 
 
-def _routes(edges: DataFrame, degrees: DataFrame) -> DataFrame:
-    """The edges, a hub's divided into shares, and a loop by which each entity keeps its state."""
-    loops = degrees.select(F.col("entity").alias("source"), "entity")
-    return (
-        edges.union(loops)
-        .join(degrees.withColumnRenamed("entity", "source"), "source")
-        .select("source", F.pmod(F.xxhash64("entity"), _share_count()).alias("share"), "entity")
+def _routes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges, a hub's divided into shares, and a loop by which each entity keeps its state.
+
+    They are partitioned and sorted as every step joins them, so no step shuffles them again.
+    """
+    loops = nodes.select("name", F.col("number").alias("entity"))
+    share = F.pmod(F.xxhash64("entity"), _share_count()).alias("share")
+    routes = materialized(
+        _numbered(edges, nodes)
+        .withColumnRenamed("source", "name")
+        .unionByName(loops)
+        .join(nodes, "name")
+        .select(F.col("number").alias("source"), share, "entity")
     )
+    return routes.repartition("source", "share").sortWithinPartitions("source", "share")
 
 
 def _solve(
@@ -121,7 +148,7 @@ def _solve(
             entities, residual = state.agg(F.count("*"), worst).first()
             if entities == 0 or residual <= tolerance * (1 - DAMPING):
                 break
-    return state.select("entity", "neighbours", (F.col("score") / entities).alias("score"))
+    return state.select("entity", F.col("score") / entities)
 
 
 def _step(
@@ -133,7 +160,7 @@ def _step(
     gathered = (
         state.withColumnRenamed("entity", "source")
         .withColumn("share", F.explode(F.sequence(F.lit(0), _share_count() - 1)))
-        .join(routes, ["source", "share"])
+        .join(routes.hint("merge"), ["source", "share"])
         .groupBy("entity")
         .agg(
             F.sum(F.when(is_loop, 0.0).otherwise(amount)).alias("received"),
