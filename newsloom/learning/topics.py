@@ -62,7 +62,7 @@ def _documents(articles: DataFrame, stop_words: Dictionary) -> DataFrame:
 
 
 def _cluster(documents: DataFrame, topics: int) -> list[tuple[int, int, str, float]]:
-    """The rows of the model: the heaviest words of each cluster's centre."""
+    """The rows of the model: the words that weigh much in a centre and little in the others."""
     counter = CountVectorizer(
         inputCol="words", outputCol="counts", minDF=2, vocabSize=VOCABULARY_SIZE
     ).fit(documents)
@@ -79,10 +79,11 @@ def _cluster(documents: DataFrame, topics: int) -> list[tuple[int, int, str, flo
         clusters = max(2, min(topics, rarity.numDocs // _ARTICLES_PER_TOPIC))
         centres = KMeans(k=clusters, distanceMeasure="cosine", seed=1).fit(vectors).clusterCenters()
     idf = rarity.idf.toArray()
+    telling = np.square(centres) / np.maximum(np.sum(centres, axis=0), np.finfo(float).tiny)
     return [
         (topic, place, vocabulary[word], float(centre[word] * idf[word]))
         for topic, centre in enumerate(centres)
-        for place, word in enumerate(np.argsort(-centre, kind="stable")[:WORDS_PER_TOPIC])
+        for place, word in enumerate(np.argsort(-telling[topic], kind="stable")[:WORDS_PER_TOPIC])
         if centre[word] > 0
     ]
 

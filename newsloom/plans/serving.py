@@ -4,11 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.jobs.publishing import refresh_recent_view
 from newsloom.operators import serving, versions
-from newsloom.plans.common import CLOCK, current_history, scratch_warehouse
+from newsloom.plans.common import CLOCK, current_history, imported_hot_table, scratch_warehouse
+from newsloom.schemas import ARTICLE
 from newsloom.sources.datasets import read_dataset
 from newsloom.sources.warehouse import KEPT_VERSIONS
 
 
+def hot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the hot articles in the keyed table, and read all of it back."""
+    return imported_hot_table(scratch_warehouse(spark), data_dir).read(*ARTICLE.names)
+
+
 def get_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every lookup by id and optional category from the hot table."""
     requests = read_dataset(spark, data_dir, "lookup_requests")

@@ -3,6 +3,8 @@
 from newsloom.plans.common_sql import CLOCK, CURRENT, STORED, names_where, tags_of, time_of
 from newsloom.schemas import CONTENT_FIELDS
 
+HOT_SCAN = "SELECT * FROM hot_articles"
+
 GET_ARTICLES = """
 SELECT r.request_id, h.id IS NOT NULL AS found, h.*
 FROM lookup_requests r
