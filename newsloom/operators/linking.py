@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions import text
+from newsloom.functions.identity import fingerprint
 from newsloom.functions.labels import empty_as_null
 from newsloom.operators.components import connected_components
 from newsloom.operators.groups import salted_lookup, with_group_totals
@@ -62,12 +63,13 @@ def story_threads(
     linkable = named.where(F.col("time").isNotNull() & (F.size("entities") >= 2)).withColumn(
         "period", F.expr(f"(time - pmod(time, {span})) div {span}")
     )
-    if linkable.where(F.size("entities") > few_entities).isEmpty():
-        links = _links_by_entity_pair(linkable, span)
+    twin_links, deputies = _merge_twins(linkable)
+    if deputies.where(F.size("entities") > few_entities).isEmpty():
+        links = _links_by_entity_pair(deputies, span)
     else:
-        links = _links_with_long_lists(linkable, span, few_entities)
+        links = _links_with_long_lists(deputies, span, few_entities)
     return with_group_totals(
-        _with_component(named.select("id", "published"), links),
+        _with_component(named.select("id", "published"), links.unionByName(twin_links)),
         "component",
         ["id"],
         thread_id=(F.min, "id"),
@@ -81,6 +83,22 @@ def _with_component(rows: DataFrame, edges: DataFrame) -> DataFrame:
     return rows.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
+def _merge_twins(articles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links among articles with the very same entities in one period, and deputies for them.
+
+    Whatever is linked to one of such twins is also linked to their first or their last, so a
+    flood of copies is searched for partners only twice.
+    """
+    place = F.struct("time", "id")
+    twins = F.struct(fingerprint(F.array_join("entities", ",")), "period")
+    ends = {"first": (F.min, place), "last": (F.max, place)}
+    spanned = with_group_totals(articles.withColumn("twins", twins), "twins", ["id"], **ends)
+    spanned = materialized(spanned.drop("twins"))
+    links = spanned.select(F.col("id").alias("a"), F.col("first.id").alias("b"))
+    is_deputy = F.col("id").isin(F.col("first.id"), F.col("last.id"))
+    return links, spanned.where(is_deputy).select(*articles.columns)
+
+
 def _links_by_entity_pair(articles: DataFrame, span: int) -> DataFrame:
     """Enough links to connect all articles that are linked, without pairing articles up.
 

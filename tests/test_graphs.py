@@ -39,6 +39,7 @@ def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark):
 def test_story_threads_equal_those_from_comparing_all_articles(spark, few_entities):
     draw = random.Random(5)
     named = {f"n{n}": set(draw.sample(NAMES, draw.choice([0, 2, 3, 5, 8, 20]))) for n in range(90)}
+    named |= {f"copy{n}": set(NAMES[:6]) for n in range(60)}
     times = {
         name: CLOCK - timedelta(days=draw.randrange(90)) + draw.choice([0, 0, 1]) * MICROSECOND
         for name in list(named)[3:]
