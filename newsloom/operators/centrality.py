@@ -66,7 +66,8 @@ def entity_rank(
 ) -> DataFrame:
     """Each co-mentioned ``entity``, its number of ``neighbours`` and its PageRank ``score``.
 
-    Scores sum to 1, and each is within the relative ``tolerance`` of the exact solution.
+    Two names are neighbours if some article's ``entities`` hold both. Scores sum to 1, and each is
+    within the relative ``tolerance`` of the exact solution.
     """
     edges, cliques = _network(articles, few_entities)
     one = F.lit(1).alias("amount")
@@ -133,10 +134,12 @@ def _solve(
 ) -> DataFrame:
     """Iterate with Chebyshev acceleration, which an undirected network allows.
 
-    Scores are scaled to a mean of 1 meanwhile. If no entity's equation is off by more than
-    ``tolerance`` times the teleport term, no score is off by more than ``tolerance``.
+    Scores are scaled to a mean of 1 meanwhile. In such a network they roughly follow the number
+    of neighbours, so that is the first guess.
     """
-    state = degrees.withColumns({"guess": F.lit(1.0), "before": F.lit(1.0)})
+    relative_degree = F.col("neighbours") / degrees.agg(F.avg("neighbours")).scalar()
+    guess = (1 - DAMPING) + DAMPING * relative_degree
+    state = degrees.withColumn("guess", guess).withColumn("before", F.col("guess"))
     momentum = 1.0
     for step in count(1):
         state = _step(state, routes, cliques, momentum)
@@ -144,11 +147,22 @@ def _solve(
         # With cliques a step reads the state more than once, so steps can't be chained.
         if cliques or step % _STEPS_PER_CHECK == 0:
             state = materialized(state)
-            worst = F.max(F.abs(F.col("score") - F.col("before")))
-            entities, residual = state.agg(F.count("*"), worst).first()
-            if entities == 0 or residual <= tolerance * (1 - DAMPING):
-                break
-    return state.select("entity", F.col("score") / entities)
+            if _error_bound(state) <= tolerance:
+                return state.select("entity", F.col("score") / state.agg(F.count("*")).scalar())
+
+
+def _error_bound(state: DataFrame) -> float:
+    """The most by which any score can be off, relative to the exact one.
+
+    Residuals of at most r leave errors of at most r * score / (1 - DAMPING), and residuals of at
+    most r * neighbours leave at most r * neighbours / (1 - DAMPING). Allowing for both kinds keeps
+    hubs from being held to the same absolute precision as leaves.
+    """
+    score, neighbours = F.col("score"), F.col("neighbours")
+    least_per_neighbour = state.agg(F.min(F.greatest(score, F.lit(1 - DAMPING)) / neighbours))
+    residual = F.abs(score - F.col("before")) / (1 + neighbours * least_per_neighbour.scalar())
+    (worst,) = state.select(residual.alias("residual")).agg(F.max("residual")).first()
+    return 2 * (worst or 0.0) / (1 - DAMPING)
 
 
 def _step(
