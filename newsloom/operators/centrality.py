@@ -17,6 +17,7 @@ FEW_ENTITIES = 64
 
 _STEPS_PER_CHECK = 4
 _EDGES_PER_SHARE = 50_000
+_EDGES_PER_TASK = 5_000_000
 _STATE = ("neighbours", "guess", "before")
 
 
@@ -126,7 +127,9 @@ def _routes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         .join(nodes, "name")
         .select(F.col("number").alias("source"), share, "entity")
     )
-    return routes.repartition("source", "share").sortWithinPartitions("source", "share")
+    cores = routes.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, routes.count() // _EDGES_PER_TASK)
+    return routes.repartition(tasks, "source", "share").sortWithinPartitions("source", "share")
 
 
 def _solve(

@@ -1,11 +1,14 @@
 """A news store run from the command line, from the first ingest to the last repair."""
 
+from dataclasses import replace
+
 import pyarrow.parquet as pq
 import pytest
 
 from newsloom import cli
 from newsloom.operators import serving, versions
-from newsloom.settings import load_settings
+from newsloom.schemas import ARTICLE
+from newsloom.settings import Connectors, load_settings
 from newsloom.sources.datasets import DATASETS, dataset_path
 from newsloom.store import NewsStore
 from tests.support import CLOCK, days_ago, frame, message, payload, values
@@ -121,6 +124,22 @@ def test_a_query_runs_on_a_folder_of_datasets(run, data_dir):
     assert len(run("query", "recent_articles", data_dir)) == 10
 
 
+def test_rows_are_shown_unless_an_output_is_named(spark, data_dir, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
+    assert cli.main(["query", "tier_counts", data_dir]) == 0
+    assert "stored_rows" in capsys.readouterr().out
+
+
+def test_an_external_table_is_never_taken_for_an_empty_one(spark, store, caplog):
+    external = NewsStore(spark, replace(store.settings, connectors=Connectors("lake.articles")))
+    external.hot.upsert(frame(spark, [{"id": "old", "published": days_ago(31)}], ARTICLE))
+    with pytest.raises(ValueError, match="in a catalog"):
+        external.compact()
+    external.purge()
+    assert external.hot_articles().isEmpty()
+    assert "not purged" in caplog.text
+
+
 def test_an_interrupt_stops_the_stream(spark, config, monkeypatch):
     def interrupt(_):
         raise KeyboardInterrupt

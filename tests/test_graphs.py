@@ -63,7 +63,8 @@ def test_story_threads_equal_those_from_comparing_all_articles(spark, few_entiti
 
 
 @pytest.mark.parametrize("few_entities", [64, 3])
-def test_entity_ranks_solve_the_equation(spark, few_entities):
+def test_entity_ranks_solve_the_equation(spark, monkeypatch, few_entities):
+    monkeypatch.setattr("newsloom.operators.centrality._EDGES_PER_SHARE", 7)
     draw = random.Random(6)
     lists = [draw.sample(NAMES, size) for size in [0, 1, 2, 2, 2, 2, 3, 3, 3, 6, 6, 12]]
     lists += [lists[-1], *[["Hub Name", f"Leaf {n}"] for n in range(30)], ["Lone Name"]]
