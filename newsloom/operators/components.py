@@ -1,8 +1,11 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.operators.groups import popular_keys, spread_join
 from newsloom.scratch import materialized
 
 
@@ -12,19 +15,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The label is one of the component's own nodes. In each step every node takes the name of the
     first node in its neighbourhood under a pseudo-random order. That shrinks any graph, a long
     chain too, by a constant share, so the steps are logarithmic in number and linear in total
-    work. Hubs are reduced by partial aggregation; both sides of every join are written tables,
-    which Spark broadcasts if they are small and splits where they are skewed.
+    work. Hubs are reduced by partial aggregation and salted in the joins.
     """
     remaining = materialized(_simplified(edges))
-    renamings = []
+    steps = []
     while not remaining.isEmpty():
-        renamings.append(materialized(_representatives(remaining, seed=len(renamings))))
-        remaining = materialized(_simplified(_renamed(remaining, renamings[-1])))
+        named = materialized(_representatives(remaining, step=len(steps)))
+        renaming, hubs = named.select("node", "name"), popular_keys(named.select("node", "degree"))
+        steps.append((renaming, hubs))
+        remaining = materialized(_simplified(_renamed(remaining, renaming, hubs)))
 
     labels = remaining.toDF("node", "component")
-    for renaming in reversed(renamings):
+    # A name is taken only by neighbours of its node, so the popular names are those of the hubs.
+    for renaming, hubs in reversed(steps):
         later = labels.toDF("name", "component")
-        labels = renaming.join(later, "name", "left").select(
+        labels = spread_join(renaming, later, "name", ["node"], hubs).select(
             "node", F.coalesce("component", "name").alias("component")
         )
     return labels
@@ -35,17 +40,28 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _representatives(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in "ab"]
+def _representatives(edges: DataFrame, step: int) -> DataFrame:
+    """Each ``node`` with its new ``name`` and its ``degree``.
+
+    In every other step a leaf takes its neighbour's name, which folds a star of any size at once.
+    """
+    ends = [F.struct(F.col(x).alias("node"), F.col(y).alias("other")) for x, y in ("ab", "ba")]
+    ranked = [
+        F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("name"))
+        for end in ("node", "other")
+    ]
+    name = F.min(F.least(*ranked))["name"]
+    if step % 2 == 0:
+        name = F.when(F.count("*") == 1, F.min("other")).otherwise(name)
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("first"))
+        edges.select(F.inline(F.array(*ends)))
         .groupBy("node")
-        .agg(F.min("first")["name"].alias("name"))
+        .agg(name.alias("name"), F.count("*").alias("degree"))
     )
 
 
-def _renamed(edges: DataFrame, renaming: DataFrame) -> DataFrame:
+def _renamed(edges: DataFrame, renaming: DataFrame, hubs: Mapping[int, int]) -> DataFrame:
     for end in "ab":
-        joined = edges.join(renaming.toDF(end, "name"), end)
-        edges = joined.withColumn(end, F.col("name")).drop("name")
-    return edges
+        names = renaming.toDF(end, f"new_{end}")
+        edges = spread_join(edges, names, end, ["a", "b"], hubs, "inner")
+    return edges.select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))

@@ -1,11 +1,15 @@
 """Per-key building blocks that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsloom.schemas import unused_name
+
 _SALT = "_salt"
+_SMALLEST_PART = 64
 _TASK_GROUPS = 512
 
 
@@ -42,17 +46,48 @@ def top_per_key(
     return rows.withColumn(rank, number).where(F.col(rank) <= limit)
 
 
-def salted_lookup(
-    probes: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]
+def popular_keys(sizes: DataFrame) -> dict[int, int]:
+    """Into how many parts to cut each key that would overload a task, by the hash of the key.
+
+    ``sizes`` has two columns: a key and its number of rows. A part is half of a task's share of
+    all rows, so at most two keys per shuffle partition are returned.
+    """
+    sizes = sizes.toDF("key", "rows")
+    half_share = sizes.agg(F.sum("rows") / (2 * _tasks(sizes))).scalar()
+    parts = F.ceil(F.col("rows") / F.greatest(half_share, F.lit(_SMALLEST_PART)))
+    return dict(sizes.where(parts > 1).select(F.xxhash64("key"), parts).collect())
+
+
+def spread_join(
+    probes: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    popular: Mapping[int, int],
+    how: Literal["inner", "left"] = "left",
 ) -> DataFrame:
-    """Left-join ``table`` to ``probes`` on ``key``, sharing a popular key among all tasks.
+    """Join ``table`` to ``probes`` on ``key``, sharing each ``popular`` key among several tasks.
 
-    Probes are salted by ``spread_by``, which should tell them apart. A table row is copied once
-    for each salt that asks for it, so only popular rows are multiplied.
+    The probes of such a key are salted by ``spread_by``, which should tell them apart, and its
+    table rows are copied once for each salt. All other keys are joined as usual.
     """
-    salted = _salted(probes, spread_by)
-    answers = salted.select(key, _SALT).distinct().join(table, key)
-    return salted.join(answers, [key, _SALT], "left").drop(_SALT)
+    if not popular:
+        return probes.join(table, key, how)
+    # Equal keys must hash alike on both sides, which numbers of different widths would not.
+    hashed = F.xxhash64(F.col(key).try_cast(probes.schema[key].dataType.simpleString()))
+    listed = F.map_from_arrays(F.lit(list(popular)), F.lit(list(popular.values())))
+    parts = F.when(hashed.isin(list(popular)), listed[hashed]).otherwise(1)
+    salt = unused_name(_SALT, probes, table)
+    salted = probes.withColumn(salt, F.pmod(F.hash(*spread_by), parts))
+    copied = table.withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return salted.join(copied, [key, salt], how).drop(salt)
+
+
+def salted_lookup(
+    probes: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """A left ``spread_join`` that first counts the keys of the probes to find the popular ones."""
+    return spread_join(probes, table, key, spread_by, popular_keys(probes.groupBy(key).count()))
 
 
 def with_group_totals(
@@ -79,8 +114,11 @@ def with_group_totals(
 
 
 def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(4 * tasks)))
+    return rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(4 * _tasks(rows))))
+
+
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -40,6 +40,14 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """``name``, lengthened until none of the ``tables`` has such a column."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 # A message is identified by its position and ordered by its arrival.
 POSITION = ("msg_partition", "msg_offset")
 ARRIVAL_ORDER = ("arrived_at", *POSITION)

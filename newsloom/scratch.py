@@ -14,6 +14,11 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Results are kept because they are costly, so even a few megabytes are worth several tasks.
 _STEP_DEFAULTS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k"}
 
+# Once a result is written, nothing reads the shuffle files behind it, so Spark may free their disk.
+_WRITTEN_STEP_DEFAULTS = _STEP_DEFAULTS | {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"
+}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``.
@@ -59,6 +64,6 @@ def materialized(rows: DataFrame) -> DataFrame:
     which Spark decides whether to broadcast it.
     """
     path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
-    with session_defaults(rows.sparkSession, _STEP_DEFAULTS):
+    with session_defaults(rows.sparkSession, _WRITTEN_STEP_DEFAULTS):
         rows.write.options(**NO_SIDE_FILES).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
