@@ -77,8 +77,9 @@ class SortedRuns:
     def _compacted(self, runs: list[dict]) -> list[dict]:
         while len(runs) >= self._fanout and runs[-self._fanout]["level"] == runs[-1]["level"]:
             runs, full = runs[: -self._fanout], runs[-self._fanout :]
-            merged = reduce(DataFrame.union, map(self.read, full))
-            runs.append(self._write(merged, full[0]["level"] + 1, full[0]["buckets"]))
+            level, buckets = full[0]["level"] + 1, full[0]["buckets"]
+            merged = reduce(DataFrame.union, map(self.read, full)).repartition(buckets, "hash")
+            runs.append(self._write(merged, level, buckets))
         return runs
 
     def _write(self, rows: DataFrame, level: int, buckets: int) -> dict:
