@@ -11,6 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsloom.operators.groups import salted_lookup
 from newsloom.schemas import DOUBLE, INT, STRING, record
 from newsloom.scratch import checkpointed, materialized
 
@@ -141,7 +142,9 @@ def _examples(words: DataFrame, bylines: DataFrame) -> DataFrame:
         .when(shape == _TITLE, capitalised_tag)
         .when(shape == _CASELESS, F.coalesce("byline_tag", F.lit(OUTSIDE)))
     )
-    return words.join(known, "word", "left").withColumn("tag", tag).dropna(subset="tag")
+    caseless = salted_lookup(words.where(shape == _CASELESS), known, "word", ["id", "at"])
+    all_words = caseless.unionByName(words.where(shape != _CASELESS), allowMissingColumns=True)
+    return all_words.withColumn("tag", tag).dropna(subset="tag")
 
 
 def _fit(examples: DataFrame, model_path: str) -> None:

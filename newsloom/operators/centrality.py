@@ -1,140 +1,68 @@
 """PageRank of entities in the network of names that articles mention together."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.identity import fingerprint
+from newsloom.operators.groups import popular_keys, spread_join
+from newsloom.operators.pairs import TILE, pairs_within
 from newsloom.scratch import cached, materialized
 
 DAMPING = 0.85
 TOLERANCE = 0.008
 
-# The names of an article are linked one by one only up to this many; a longer list is a clique.
-FEW_ENTITIES = 64
-
 _STEPS_PER_CHECK = 4
 _EDGES_PER_SHARE = 50_000
 _EDGES_PER_TASK = 5_000_000
 _STATE = ("neighbours", "guess", "before")
 
 
-@dataclass(frozen=True)
-class _Cliques:
-    """Who is a neighbour through the long lists, kept without an edge for every two names.
-
-    Entities that stand in exactly the same long lists form a ``block``. Two blocks touch if a
-    list holds both; every block touches itself.
-    """
-
-    members: DataFrame
-    touching: DataFrame
-
-    @classmethod
-    def of(cls, lists: DataFrame) -> "_Cliques":
-        clique = fingerprint(F.array_join("entities", ",")).alias("clique")
-        listed = materialized(lists.select(clique, F.explode("entities").alias("entity")))
-        # A set of lists is known by a 128-bit checksum, which partial aggregation can build.
-        halves = [F.bit_xor(F.xxhash64(F.lit(half), "clique")).alias(half) for half in "xy"]
-        members = materialized(listed.groupBy("entity").agg(F.struct(*halves).alias("block")))
-        blocks = materialized(listed.join(members, "entity").select("clique", "block").distinct())
-        touching = blocks.join(blocks.toDF("clique", "other"), "clique").select("block", "other")
-        return cls(members, materialized(touching.distinct()))
-
-    def uncovered(self, edges: DataFrame) -> DataFrame:
-        """The edges that no long list implies already."""
-        return (
-            edges.join(self.members.toDF("source", "block"), "source", "left")
-            .join(self.members.toDF("entity", "other"), "entity", "left")
-            .join(self.touching, ["block", "other"], "left_anti")
-            .select("source", "entity")
-        )
-
-    def spread(self, amounts: DataFrame) -> DataFrame:
-        """For (entity, amount), the sum that each member receives from the others."""
-        placed = amounts.join(self.members, "entity")
-        sent = placed.groupBy(F.col("block").alias("other")).agg(F.sum("amount").alias("total"))
-        heard = sent.join(self.touching, "other").groupBy("block").agg(F.sum("total").alias("all"))
-        return placed.join(heard, "block").select(
-            "entity", (F.col("all") - F.col("amount")).alias("amount")
-        )
-
-
-def entity_rank(
-    articles: DataFrame, tolerance: float = TOLERANCE, few_entities: int = FEW_ENTITIES
-) -> DataFrame:
+def entity_rank(articles: DataFrame, tolerance: float = TOLERANCE, tile: int = TILE) -> DataFrame:
     """Each co-mentioned ``entity``, its number of ``neighbours`` and its PageRank ``score``.
 
-    Two names are neighbours if some article's ``entities`` hold both. Scores sum to 1, and each is
-    within the relative ``tolerance`` of the exact solution.
+    Two names are neighbours if some article's distinct ``entities`` hold both. Scores sum to 1,
+    and each is within the relative ``tolerance`` of the exact solution.
     """
-    edges, cliques = _network(articles, few_entities)
-    one = F.lit(1).alias("amount")
-    contacts = edges.select("entity", one)
-    if cliques:
-        contacts = contacts.union(cliques.spread(cliques.members.select("entity", one)))
+    lists = articles.select(F.sort_array("entities").alias("entities")).distinct()
+    links = materialized(pairs_within(materialized(lists), "entities", tile).distinct())
+    edges = links.toDF("source", "entity").union(links.select("second", "first"))
     # The iteration works on numbers, which are far cheaper to shuffle than names.
     nodes = materialized(
-        contacts.groupBy(F.col("entity").alias("name"))
-        .agg(F.sum("amount").alias("neighbours"))
+        edges.groupBy(F.col("entity").alias("name"))
+        .agg(F.count("*").alias("neighbours"))
         .withColumn("number", F.monotonically_increasing_id())
     )
+    hubs = popular_keys(nodes.select("name", "neighbours"))
     degrees = nodes.select(F.col("number").alias("entity"), "neighbours")
-    if cliques:
-        cliques = replace(cliques, members=materialized(_numbered(cliques.members, nodes)))
-    with cached(_routes(edges, nodes)) as routes:
-        scores = _solve(degrees, routes, cliques, tolerance).toDF("number", "score")
+    with cached(_routes(edges, nodes, hubs)) as routes:
+        scores = _solve(degrees, routes, tolerance).toDF("number", "score")
     return nodes.join(scores, "number").select(F.col("name").alias("entity"), "neighbours", "score")
 
 
-def _network(articles: DataFrame, few_entities: int) -> tuple[DataFrame, _Cliques | None]:
-    """The distinct edges (``source``, ``entity``) in both directions, and the cliques besides."""
-    lists = materialized(articles.select("entities").where(F.size("entities") > 1).distinct())
-    is_long = F.size("entities") > few_entities
-    edges = (
-        lists.where(~is_long)
-        .withColumn("source", F.explode("entities"))
-        .select("source", F.explode(F.array_remove("entities", F.col("source"))).alias("entity"))
-        .distinct()
-    )
-    cliques = None if lists.where(is_long).isEmpty() else _Cliques.of(lists.where(is_long))
-    return materialized(cliques.uncovered(edges) if cliques else edges), cliques
-
-
-def _numbered(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The rows with the name in ``entity`` replaced by its number."""
-    numbers = nodes.select(F.col("name").alias("entity"), "number")
-    return rows.join(numbers, "entity").withColumn("entity", F.col("number")).drop("number")
-
-
 def _share_count() -> Column:
     return F.ceil(F.col("neighbours") / _EDGES_PER_SHARE)
 
 
-def _routes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def _routes(edges: DataFrame, nodes: DataFrame, hubs: Mapping[int, int]) -> DataFrame:
     """The edges, a hub's divided into shares, and a loop by which each entity keeps its state.
 
     They are partitioned and sorted as every step joins them, so no step shuffles them again.
     """
     loops = nodes.select("name", F.col("number").alias("entity"))
     share = F.pmod(F.xxhash64("entity"), _share_count()).alias("share")
-    routes = materialized(
-        _numbered(edges, nodes)
-        .withColumnRenamed("source", "name")
-        .unionByName(loops)
-        .join(nodes, "name")
-        .select(F.col("number").alias("source"), share, "entity")
-    )
+    named = edges.withColumnRenamed("entity", "name")
+    numbered = spread_join(named, loops, "name", ["source"], hubs, "inner")
+    targets = numbered.select(F.col("source").alias("name"), "entity").union(loops)
+    sourced = spread_join(targets, nodes, "name", ["entity"], hubs, "inner")
+    routes = materialized(sourced.select(F.col("number").alias("source"), share, "entity"))
     cores = routes.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, routes.count() // _EDGES_PER_TASK)
     return routes.repartition(tasks, "source", "share").sortWithinPartitions("source", "share")
 
 
-def _solve(
-    degrees: DataFrame, routes: DataFrame, cliques: _Cliques | None, tolerance: float
-) -> DataFrame:
+def _solve(degrees: DataFrame, routes: DataFrame, tolerance: float) -> DataFrame:
     """Iterate with Chebyshev acceleration, which an undirected network allows.
 
     Scores are scaled to a mean of 1 meanwhile. In such a network they roughly follow the number
@@ -145,10 +73,9 @@ def _solve(
     state = degrees.withColumn("guess", guess).withColumn("before", F.col("guess"))
     momentum = 1.0
     for step in count(1):
-        state = _step(state, routes, cliques, momentum)
+        state = _step(state, routes, momentum)
         momentum = 1 / (1 - DAMPING**2 * (2 if step == 1 else momentum) / 4)
-        # With cliques a step reads the state more than once, so steps can't be chained.
-        if cliques or step % _STEPS_PER_CHECK == 0:
+        if step % _STEPS_PER_CHECK == 0:
             state = materialized(state)
             if _error_bound(state) <= tolerance:
                 return state.select("entity", F.col("score") / state.agg(F.count("*")).scalar())
@@ -168,9 +95,7 @@ def _error_bound(state: DataFrame) -> float:
     return 2 * (worst or 0.0) / (1 - DAMPING)
 
 
-def _step(
-    state: DataFrame, routes: DataFrame, cliques: _Cliques | None, momentum: float
-) -> DataFrame:
+def _step(state: DataFrame, routes: DataFrame, momentum: float) -> DataFrame:
     """Put the ``guess`` through the PageRank equation, giving ``score``, and guess anew."""
     amount = F.col("guess") / F.col("neighbours")
     is_loop = F.col("source") == F.col("entity")
@@ -184,12 +109,7 @@ def _step(
             *[F.max(F.when(is_loop, F.col(name))).alias(name) for name in _STATE],
         )
     )
-    received = F.col("received")
-    if cliques:
-        spread = cliques.spread(state.select("entity", amount.alias("amount")))
-        gathered = gathered.join(spread, "entity", "left")
-        received += F.coalesce("amount", F.lit(0.0))
-    score = (1 - DAMPING) + DAMPING * received
+    score = (1 - DAMPING) + DAMPING * F.col("received")
     return gathered.select(
         "entity",
         "neighbours",

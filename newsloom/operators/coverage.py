@@ -10,7 +10,7 @@ from newsloom.functions.labels import clean_tags
 from newsloom.functions.times import utc_day
 from newsloom.operators.dictionary import Dictionary
 from newsloom.operators.enrichment import KEYWORD_LIMIT, with_content_words
-from newsloom.operators.groups import task_group, top_per_key
+from newsloom.operators.groups import popular_keys, spread_join, task_group, top_per_key
 from newsloom.operators.parsing import published_since
 from newsloom.scratch import materialized
 from newsloom.settings import Retention
@@ -101,15 +101,16 @@ def rare_keywords(
         )
     )
     terms = counted.select("id", "corpus", F.inline("terms").alias("keyword", "occurrences"))
-    # Both joins have popular keys. Written out, a side is broadcast if its true size allows, and
-    # otherwise gets the plain shuffle join in which Spark splits skewed partitions.
+    terms = terms.withColumn("term", F.struct("corpus", "keyword"))
     sizes = materialized(counted.groupBy("corpus").agg(F.count("*").alias("articles")))
+    holders = terms.groupBy("term").count().withColumn("corpus", F.col("term.corpus"))
+    sized = spread_join(holders, sizes, "corpus", ["term"], popular_keys(sizes), "inner")
     rarity = F.ln((F.col("articles") + 1) / F.col("count")).alias("rarity")
-    spread = terms.groupBy("corpus", "keyword").count().join(sizes, "corpus")
-    rarities = materialized(spread.select("corpus", "keyword", rarity))
+    rarities = materialized(sized.select("term", "count", rarity))
+    common = popular_keys(rarities.select("term", "count"))
 
     occurrences = F.col("occurrences").cast("long")
-    weighted = terms.join(rarities, ["corpus", "keyword"]).select(
+    weighted = spread_join(terms, rarities, "term", ["id"], common, "inner").select(
         "id", "keyword", occurrences, (occurrences * F.col("rarity")).alias("weight")
     )
     return top_per_key(weighted, ["id"], [F.desc("weight"), "keyword"], limit, "rank").drop("rank")

@@ -2,21 +2,19 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions import text
 from newsloom.functions.identity import fingerprint
 from newsloom.functions.labels import empty_as_null
 from newsloom.operators.components import connected_components
-from newsloom.operators.groups import salted_lookup, with_group_totals
+from newsloom.operators.groups import popular_keys, spread_join, with_group_totals
+from newsloom.operators.pairs import TILE, pairs_within
 from newsloom.scratch import materialized
 
 STORY_WINDOW = timedelta(hours=48)
 
-# Up to this many entities, an article is simply filed under each pair of them.
-FEW_ENTITIES = 64
-
 
 def identity_groups(addresses: DataFrame) -> DataFrame:
     """Group ids that share a ``url``, directly or through any chain of other ids.
@@ -45,7 +43,7 @@ def identity_groups(addresses: DataFrame) -> DataFrame:
 
 
 def story_threads(
-    articles: DataFrame, window: timedelta = STORY_WINDOW, few_entities: int = FEW_ENTITIES
+    articles: DataFrame, window: timedelta = STORY_WINDOW, tile: int = TILE
 ) -> DataFrame:
     """Chain articles that share two entities and were published within ``window`` of each other.
 
@@ -64,10 +62,7 @@ def story_threads(
         "period", F.expr(f"(time - pmod(time, {span})) div {span}")
     )
     twin_links, deputies = _merge_twins(linkable)
-    if deputies.where(F.size("entities") > few_entities).isEmpty():
-        links = _links_by_entity_pair(deputies, span)
-    else:
-        links = _links_with_long_lists(deputies, span, few_entities)
+    links = _links_by_entity_pair(_with_shared_entities(deputies), span, tile)
     return with_group_totals(
         _with_component(named.select("id", "published"), links.unionByName(twin_links)),
         "component",
@@ -99,17 +94,33 @@ def _merge_twins(articles: DataFrame) -> tuple[DataFrame, DataFrame]:
     return links, spanned.where(is_deputy).select(*articles.columns)
 
 
-def _links_by_entity_pair(articles: DataFrame, span: int) -> DataFrame:
+def _with_shared_entities(articles: DataFrame) -> DataFrame:
+    """Keep only the entities that another article names in the same or a neighbouring period."""
+    period = F.col("period")
+    mentions = articles.select("id", "time", "period", F.explode("entities").alias("entity"))
+    shared = materialized(
+        mentions.withColumn("period", F.explode(F.sequence(period - 1, period + 1)))
+        .groupBy(F.struct("entity", "period").alias("slot"))
+        .count()
+        .where(F.col("count") > 1)
+    )
+    slotted = mentions.withColumn("slot", F.struct("entity", "period"))
+    return (
+        spread_join(slotted, shared, "slot", ["id"], popular_keys(shared), "inner")
+        .groupBy("id", "time", "period")
+        .agg(F.sort_array(F.collect_list("entity")).alias("entities"))
+    )
+
+
+def _links_by_entity_pair(articles: DataFrame, span: int, tile: int) -> DataFrame:
     """Enough links to connect all articles that are linked, without pairing articles up.
 
     Time is cut into periods of one window. Articles with the same two entities in one period are
     all linked, so each is tied to the period's earliest. An article that is linked to any in the
     next period is also linked to the earliest there, so it is tied to that one as well.
     """
-    later = F.slice("entities", F.col("place") + 2, F.size("entities"))
     filed = (
-        articles.select("*", F.posexplode("entities").alias("place", "first"))
-        .withColumn("second", F.explode(later))
+        materialized(pairs_within(articles, "entities", tile))
         .withColumn("ahead", F.explode(F.array(F.lit(0), F.lit(1))))
         .select(
             "id",
@@ -124,42 +135,3 @@ def _links_by_entity_pair(articles: DataFrame, span: int) -> DataFrame:
         .where(F.col("earliest.time") - F.col("time") <= span)
         .select(F.col("id").alias("a"), F.col("earliest.id").alias("b"))
     )
-
-
-def _links_with_long_lists(articles: DataFrame, span: int, few_entities: int) -> DataFrame:
-    """As above, but an article with many entities may search for its partners instead.
-
-    It does so if its entities have fewer mentions nearby than it has pairs of entities. A search
-    finds all of the article's partners, so the links are complete whichever way each one takes.
-    """
-    mentions = articles.select(
-        F.col("id").alias("b"), F.col("time").alias("b_time"), "period", _each_entity()
-    ).select("b", "b_time", F.struct("entity", "period").alias("slot"))
-    nearby = (
-        articles.withColumn("size", F.size("entities").cast("long"))
-        .where(F.col("size") > few_entities)
-        .select("id", "time", "period", "size", _each_entity())
-        .withColumn("period", F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)))
-        .select("id", "time", "size", F.struct("entity", "period").alias("slot"))
-    )
-    searchers = materialized(
-        salted_lookup(nearby, mentions.groupBy("slot").count(), "slot", ["id"])
-        .groupBy("id", "size")
-        .agg(F.sum("count").alias("candidates"))
-        .where(F.col("candidates") < F.col("size") * (F.col("size") - 1))
-        .select("id")
-    )
-    found = (
-        salted_lookup(nearby.join(searchers, "id", "left_semi"), mentions, "slot", ["id"])
-        .where(F.abs(F.col("time") - F.col("b_time")) <= span)
-        .groupBy(F.col("id").alias("a"), "b")
-        .count()
-        .where(F.col("count") >= 2)
-        .select("a", "b")
-    )
-    others = articles.join(searchers, "id", "left_anti")
-    return _links_by_entity_pair(others, span).unionByName(found)
-
-
-def _each_entity() -> Column:
-    return F.explode("entities").alias("entity")

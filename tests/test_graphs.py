@@ -6,12 +6,14 @@ from itertools import combinations, pairwise, permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from newsloom.operators.centrality import entity_rank
 from newsloom.operators.components import connected_components
 from newsloom.operators.linking import story_threads
+from newsloom.operators.pairs import pairs_within
 from newsloom.schemas import ARTICLE, STRING, STRINGS, record
-from tests.support import CLOCK, MICROSECOND, assert_same_rows, frame, records
+from tests.support import CLOCK, MICROSECOND, assert_same_rows, frame, records, values
 
 NAMES = [f"{first}n {last}o" for first in "ABCDEF" for last in "UVWXYZ"]
 
@@ -35,8 +37,8 @@ def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark):
         assert {other for other in labels if labels[other] == labels[node]} == group
 
 
-@pytest.mark.parametrize("few_entities", [64, 3])
-def test_story_threads_equal_those_from_comparing_all_articles(spark, few_entities):
+@pytest.mark.parametrize("tile", [64, 3])
+def test_story_threads_equal_those_from_comparing_all_articles(spark, tile):
     draw = random.Random(5)
     named = {f"n{n}": set(draw.sample(NAMES, draw.choice([0, 2, 3, 5, 8, 20]))) for n in range(90)}
     named |= {f"copy{n}": set(NAMES[:6]) for n in range(60)}
@@ -57,17 +59,31 @@ def test_story_threads_equal_those_from_comparing_all_articles(spark, few_entiti
         {"id": name, "description": ", ".join(sorted(entities)), "published": times.get(name)}
         for name, entities in named.items()
     ]
-    threads = story_threads(frame(spark, articles, ARTICLE), few_entities=few_entities)
+    threads = story_threads(frame(spark, articles, ARTICLE), tile=tile)
     assert len(links) > 20
     assert_same_rows(records(threads), expected)
 
 
-@pytest.mark.parametrize("few_entities", [64, 3])
-def test_entity_ranks_solve_the_equation(spark, monkeypatch, few_entities):
+@pytest.mark.parametrize("tile", [64, 3])
+def test_entity_ranks_solve_the_equation(spark, monkeypatch, tile):
     monkeypatch.setattr("newsloom.operators.centrality._EDGES_PER_SHARE", 7)
     draw = random.Random(6)
     lists = [draw.sample(NAMES, size) for size in [0, 1, 2, 2, 2, 2, 3, 3, 3, 6, 6, 12]]
     lists += [lists[-1], *[["Hub Name", f"Leaf {n}"] for n in range(30)], ["Lone Name"]]
+    assert_ranks_are_exact(spark, lists, tile)
+
+
+def test_overlapping_long_lists_are_paired_by_many_tasks(spark):
+    draw = random.Random(7)
+    lists = [[f"Name {n}" for n in draw.sample(range(1000), 500)] for _ in range(4)]
+    one_list = frame(spark, [{"entities": lists[0]}], record(entities=STRINGS))
+    tasks = pairs_within(one_list, "entities").groupBy(F.spark_partition_id())
+    per_task = values(tasks.count(), "count")
+    assert sum(per_task) == 500 * 499 / 2 > 3 * max(per_task)
+    assert_ranks_are_exact(spark, lists, 64)
+
+
+def assert_ranks_are_exact(spark, lists, tile):
     links = {pair for names in lists for pair in permutations(names, 2)}
     nodes = sorted({source for source, _ in links})
     adjacent = np.array([[(a, b) in links for b in nodes] for a in nodes])
@@ -77,7 +93,7 @@ def test_entity_ranks_solve_the_equation(spark, monkeypatch, few_entities):
 
     rows = [{"entities": sorted(names)} for names in lists]
     articles = frame(spark, rows, record(entities=STRINGS))
-    ranks = records(entity_rank(articles, few_entities=few_entities).orderBy("entity"))
+    ranks = records(entity_rank(articles, tile=tile).orderBy("entity"))
     assert [(row["entity"], row["neighbours"]) for row in ranks] == list(zip(nodes, degrees))
     assert [row["score"] for row in ranks] == pytest.approx(exact, rel=0.01)
     assert sum(row["score"] for row in ranks) == pytest.approx(1)
