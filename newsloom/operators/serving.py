@@ -50,7 +50,9 @@ def _answer(requests: DataFrame, articles: DataFrame, columns: Sequence[str]) ->
     return joined.withColumn("answer", F.when(fits, F.col("answer")))
 
 
-def versions_as_of(requests: DataFrame, history: DataFrame) -> DataFrame:
+def versions_as_of(
+    requests: DataFrame, history: DataFrame, columns: Sequence[str] = ("title",)
+) -> DataFrame:
     """For each request, the version of its article that had been processed last at that time.
 
     Versions and requests are put on one time line per article and each request looks back, so
@@ -60,7 +62,7 @@ def versions_as_of(requests: DataFrame, history: DataFrame) -> DataFrame:
         F.col("id").alias("article_id"),
         F.col("processing_timestamp").alias("moment"),
         "ingest_seq",
-        F.struct("ingest_seq", "processing_timestamp", "title").alias("version"),
+        F.struct("ingest_seq", "processing_timestamp", *columns).alias("version"),
     )
     calls = requests.select("article_id", F.col("requested_at").alias("moment"), "request_id")
     events = versions.distinct().unionByName(calls, allowMissingColumns=True)
@@ -75,17 +77,18 @@ def versions_as_of(requests: DataFrame, history: DataFrame) -> DataFrame:
 
 def hit_rate_by_window(
     requests: DataFrame,
-    articles: DataFrame,
+    history: DataFrame,
     clock: datetime,
     windows: Sequence[int] = CANDIDATE_HOT_DAYS,
 ) -> DataFrame:
     """What a hot table of so many ``hot_days`` would hold at the clock, and would have answered.
 
-    A lookup is a hit if its article was published at most that long before the call.
-    ``hit_rate`` is the share of hits among the lookups of articles that exist and have a date.
+    A lookup is judged by the version that was current at the call, and is a hit if that was
+    published at most so long before. ``hit_rate`` is the share of hits among the lookups of
+    articles that had arrived by then and had a date.
     """
-    dated = _dated(articles).select(F.col("id").alias("article_id"), "published")
-    asked = salted_lookup(requests, dated, "article_id", spread_by=["request_id"])
+    dated = _dated(current_articles(history, "published")).select("published")
+    asked = versions_as_of(requests, history, ["published"])
     events = asked.dropna(subset="published").unionByName(dated, allowMissingColumns=True)
     is_lookup = F.col("request_id").isNotNull()
     age = F.unix_micros(F.coalesce("requested_at", instant(clock))) - F.unix_micros("published")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.jobs.publishing import refresh_recent_view
 from newsloom.operators import serving, versions
-from newsloom.plans.common import CLOCK, current_history, imported_hot_table, scratch_warehouse
+from newsloom.plans.common import CLOCK, imported_hot_table, scratch_warehouse
 from newsloom.schemas import ARTICLE
 from newsloom.sources.datasets import read_dataset
 from newsloom.sources.warehouse import KEPT_VERSIONS
@@ -39,8 +39,8 @@ def lookup_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_window_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How large hot tables of several lengths would be, and how many lookups each would answer."""
     requests = read_dataset(spark, data_dir, "lookup_requests")
-    articles = current_history(spark, data_dir, "published")
-    return serving.hit_rate_by_window(requests, articles, CLOCK)
+    history = read_dataset(spark, data_dir, "article_history")
+    return serving.hit_rate_by_window(requests, history, CLOCK)
 
 
 def recent_articles(spark: SparkSession, data_dir: str) -> DataFrame:

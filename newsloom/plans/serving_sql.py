@@ -104,7 +104,8 @@ SELECT * REPLACE ({time_of("published")} AS published, {tags_of("tags")} AS tags
 HOT_WINDOW_HIT_RATE = f"""
 WITH {CURRENT},
 asked AS (
-    SELECT requested_at, published FROM lookup_requests JOIN latest ON article_id = id
+    SELECT requested_at, published FROM ({LOOKUP_AS_OF})
+    JOIN (SELECT DISTINCT ingest_seq, published FROM article_history) USING (ingest_seq)
     WHERE published IS NOT NULL
 ),
 counted AS (
