@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from newsloom.plans.catalog import QUERIES
 from newsloom.session import build_session
 from newsloom.settings import load_settings
-from newsloom.store import CONSUMERS, MODELS, NewsStore
+from newsloom.store import CONSUMERS, MODELS, SIDE_TABLES, NewsStore
 
 logger = logging.getLogger(__name__)
 
@@ -87,11 +87,13 @@ def _parser() -> argparse.ArgumentParser:
     consume = command("consume", NewsStore.consume)
     consume.add_argument("name", choices=CONSUMERS)
     consume.add_argument("--model-path", help="the saved model that suggest_category applies")
-    for stream in (ingest, consume):
+    services = command("serve", NewsStore.serve), command("ingest-cells", NewsStore.ingest_cells)
+    for stream in (ingest, consume, *services):
         stream.add_argument("--once", action="store_true", help="stop at the topic's present end")
     command("load", NewsStore.load).add_argument("dump")
     command("import-history", NewsStore.import_history).add_argument("path")
     command("import-hot", NewsStore.import_hot).add_argument("path")
+    command("import-cells", NewsStore.import_cells).add_argument("path")
     command("migrate", NewsStore.migrate).add_argument("path")
 
     lookup = command("get", NewsStore.get)
@@ -99,6 +101,10 @@ def _parser() -> argparse.ArgumentParser:
     lookup.add_argument("--category")
     command("recent", NewsStore.recent).add_argument("--limit", type=int)
     command("scan", NewsStore.hot_articles)
+    cells = command("cells", NewsStore.cells)
+    cells.add_argument("article_id")
+    cells.add_argument("--latest", action="store_true", help="one row of the newest values")
+    command("show", NewsStore.show).add_argument("table", choices=SIDE_TABLES)
     command("metrics", NewsStore.metrics)
 
     command("maintain", NewsStore.maintain)
@@ -122,8 +128,9 @@ def _parser() -> argparse.ArgumentParser:
     command("replay-quarantine", NewsStore.replay_quarantine)
 
     learn = command("learn", NewsStore.learn)
-    learn.add_argument("kind", choices=MODELS)
-    learn.add_argument("model_path")
+    for with_model in (learn, command("apply", NewsStore.apply)):
+        with_model.add_argument("kind", choices=MODELS)
+        with_model.add_argument("model_path")
     learn.add_argument("--judgements", help="Parquet of id and sentiment, to learn sentiment from")
 
     query = command("query", run_query)

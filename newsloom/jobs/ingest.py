@@ -2,6 +2,7 @@
 
 import logging
 import time
+from contextlib import suppress
 from datetime import UTC, datetime
 from functools import partial
 from itertools import pairwise
@@ -10,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.times import instant
-from newsloom.operators.enrichment import WordLists, enrich
+from newsloom.jobs.maintenance import compact
+from newsloom.learning.enricher import Enricher
 from newsloom.operators.parsing import parse_messages, published_since, type_articles
 from newsloom.operators.validation import (
     as_quarantined,
@@ -18,12 +20,12 @@ from newsloom.operators.validation import (
     model_errors,
     syntax_errors,
 )
-from newsloom.schemas import POSITION, STRINGS
-from newsloom.scratch import cached
+from newsloom.schemas import POSITION, STORED_ARTICLE, STRINGS, conform
+from newsloom.scratch import cached, materialized
 from newsloom.session import concurrently, on_all_cores
 from newsloom.settings import Settings
-from newsloom.sources.commits import BatchMark
-from newsloom.sources.connectors import CatalogTable, KeyedConnector
+from newsloom.sources.commits import BatchMark, CommitConflict
+from newsloom.sources.stores import open_analytics, open_hot
 from newsloom.sources.table import Table
 from newsloom.sources.warehouse import Warehouse
 
@@ -41,54 +43,67 @@ class ArticleWriter:
     def __init__(self, spark: SparkSession, settings: Settings):
         self._spark = spark
         self._settings = settings
-        self._words = WordLists(spark, settings.enrichment.dictionaries)
+        self._enrich = Enricher(spark, settings.enrichment)
         warehouse = Warehouse(spark, settings.storage)
-        self.analytics = warehouse.analytics()
-        self.hot = warehouse.hot()
+        self.analytics = open_analytics(spark, settings)
+        self.hot = open_hot(spark, settings)
         self.quarantine = warehouse.quarantine()
         self.batch_log = warehouse.batch_log()
-
-        external = settings.connectors
-        if external.catalog_table:
-            self.analytics = CatalogTable(
-                spark,
-                external.catalog_table,
-                external.catalog_provider,
-                self.analytics.schema,
-                settings.storage,
-            )
-        if external.keyed_options:
-            self.hot = KeyedConnector(external.keyed_format, external.keyed_options)
         self.analytics.create_if_absent()
         self.hot.create_if_absent()
 
-    def write(
-        self, messages: DataFrame, clock: datetime, cutoff: datetime, mark: BatchMark | None = None
-    ) -> None:
-        """Store one batch. Tables that already hold ``mark`` are left alone."""
+    def write(self, messages: DataFrame, clock: datetime, cutoff: datetime, mark: BatchMark) -> None:
+        """Store one micro-batch. Tables that already hold ``mark`` are left alone."""
         started = time.monotonic()
         with cached(self._route(on_all_cores(messages), clock, cutoff, mark)) as batch:
-            counts = batch.agg(
-                F.count("*").alias("total_articles"),
-                F.count_if("hot").alias("hot_count"),
-                F.count_if("analytics").alias("analytics_count"),
-                F.count("errors").alias("quarantined"),
-            ).first()
-            if counts.total_articles == 0 and mark is not None:
+            counts = _counts(batch)
+            if counts["total_articles"] == 0:
                 return
-            steps = (
-                (counts.analytics_count, self.analytics, self._append_analytics),
-                (counts.hot_count, self.hot, self._upsert_hot),
-                (counts.quarantined, self.quarantine, self._set_aside),
-            )
-            due = [step for rows, table, step in steps if rows and not table.includes(mark)]
-            concurrently(batch.sparkSession, [partial(step, batch, mark) for step in due])
-        self._log(counts.asDict(), clock, mark, 1000 * (time.monotonic() - started))
+            self._store(counts, batch, batch, mark)
+        self._log(counts, clock, mark, 1000 * (time.monotonic() - started))
+
+    def load(self, messages: DataFrame, clock: datetime, cutoff: datetime) -> None:
+        """Store a dump of any size.
+
+        Nothing is cached. One pass writes out the messages that are hot or to be quarantined, and
+        another streams the dump into the analytical table.
+        """
+        started = time.monotonic()
+        routed = self._route(on_all_cores(messages), clock, cutoff, None)
+        singled_out = materialized(routed.where(F.col("hot") | F.col("errors").isNotNull()))
+        counts = _counts(singled_out)
+        others = messages.count() - counts["total_articles"]
+        counts["total_articles"] += others
+        counts["analytics_count"] += others if "analytics" in self._settings.stores else 0
+        self._store(counts, routed, singled_out, None)
+        self._log(counts, clock, None, 1000 * (time.monotonic() - started))
+
+    def compact(self) -> None:
+        """Merge the small files of the warehouse's tables, unless another job is quicker."""
+        for table in (self.analytics, self.quarantine, self.batch_log):
+            if isinstance(table, Table):
+                with suppress(CommitConflict):
+                    compact(table, self._settings.storage.file_bytes)
+
+    def _store(
+        self,
+        counts: dict[str, int],
+        routed: DataFrame,
+        singled_out: DataFrame,
+        mark: BatchMark | None,
+    ) -> None:
+        steps = (
+            ("analytics_count", self.analytics, partial(self._append_analytics, routed, mark)),
+            ("hot_count", self.hot, partial(self._upsert_hot, singled_out, mark)),
+            ("quarantined", self.quarantine, partial(self._set_aside, singled_out, mark)),
+        )
+        due = [step for rows, table, step in steps if counts[rows] and not table.includes(mark)]
+        concurrently(routed.sparkSession, due)
 
     def _append_analytics(self, batch: DataFrame, mark: BatchMark | None) -> None:
         admitted = batch.where("analytics")
         if self._settings.enrichment.enabled:
-            admitted = enrich(admitted, self._words, self._settings.enrichment)
+            admitted = self._enrich(conform(admitted, STORED_ARTICLE))
         self.analytics.append(admitted, mark)
 
     def _upsert_hot(self, batch: DataFrame, mark: BatchMark | None) -> None:
@@ -138,6 +153,16 @@ class ArticleWriter:
         self.batch_log.append(row, mark)
 
 
+def _counts(routed: DataFrame) -> dict[str, int]:
+    totals = routed.agg(
+        F.count("*").alias("total_articles"),
+        F.count_if("hot").alias("hot_count"),
+        F.count_if("analytics").alias("analytics_count"),
+        F.count("errors").alias("quarantined"),
+    )
+    return totals.first().asDict()
+
+
 def _errors(admit: str) -> Column:
     if admit == "all":
         return F.array().cast(STRINGS)
@@ -148,7 +173,7 @@ def load_dump(messages: DataFrame, settings: Settings) -> ArticleWriter:
     """Store a dump of the topic as one batch, and return the writer with its tables."""
     clock = settings.now()
     writer = ArticleWriter(messages.sparkSession, settings)
-    writer.write(messages, clock, settings.retention.hot_cutoff(clock))
+    writer.load(messages, clock, settings.retention.hot_cutoff(clock))
     return writer
 
 

@@ -1,65 +1,106 @@
 """Keeping the tables in shape: compaction, retention and the daily batch."""
 
-from collections import Counter
-from collections.abc import Collection
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime, time, timedelta
+from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from newsloom.functions.times import as_utc, instant
 from newsloom.operators.parsing import published_since
 from newsloom.sources.keyed import KeyedTable
+from newsloom.sources.stores import AnalyticsStore, HotStore
 from newsloom.sources.table import Table, partition_of
 from newsloom.sources.warehouse import Warehouse
 
-SMALL_FILE_BYTES = 16 * 2**20
+FILE_BYTES = 128 * 2**20
+
+# A compaction plans, rewrites and commits a range of partitions with about this many folders.
+FOLDERS_PER_COMPACTION = 5000
 
 
 class Compaction:
-    """Merges the small files that the appends committed so far left in each partition.
+    """Merges the small files in ``folders``, by default all, into files of about ``file_bytes``.
 
-    Folders of large files, and partitions with a single folder of small ones, are left alone, so
-    the cost follows what was appended since the last compaction. Appends may go on meanwhile.
+    Folders whose files have half that size, and partitions with a single folder of smaller ones,
+    are left alone, so the cost follows what was appended lately. Appends may go on meanwhile.
     """
 
-    def __init__(self, table: Table, small_file_bytes: int = SMALL_FILE_BYTES):
+    def __init__(
+        self, table: Table, file_bytes: int = FILE_BYTES, folders: Iterable[str] | None = None
+    ):
         self._table = table
-        sizes = table.sizes(_sharing_a_partition(table.folders()))
-        self.fragments = _sharing_a_partition(
-            [folder for folder, size in sizes.items() if size.bytes < size.files * small_file_bytes]
-        )
+        crowded = _sharing_a_partition(table.folders() if folders is None else folders)
+        sizes = table.sizes(list(chain(*crowded)))
+        small = [name for name, size in sizes.items() if 2 * size.bytes < size.files * file_bytes]
+        self._by_files_wanted = defaultdict(list)
+        for partition in _sharing_a_partition(small):
+            wanted = max(round(sum(sizes[name].bytes for name in partition) / file_bytes), 1)
+            self._by_files_wanted[wanted] += partition
+        self.fragments = list(chain(*self._by_files_wanted.values()))
+        self._full_files = math.ceil(sum(sizes[name].bytes for name in self.fragments) / file_bytes)
 
     def rewrite(self) -> list[str]:
         """Write the merged files; readers don't see them yet."""
         if not self.fragments:
             return []
-        rows = self._table.read(self.fragments)
-        # A partitioned table gathers its rows into large files by itself.
-        return self._table.stage(rows if self._table.partition_by else rows.hint("rebalance"))
+        table = self._table
+        parts = [
+            table.read(folders).withColumn(
+                "_file", F.pmod(F.xxhash64(*table.schema.names), files) if files > 1 else F.lit(0)
+            )
+            for files, folders in self._by_files_wanted.items()
+        ]
+        # With spare tasks, two files of one partition seldom meet in a task and become one.
+        tasks = max(table.spark.sparkContext.defaultParallelism, 4 * self._full_files)
+        rows = reduce(DataFrame.union, parts).repartition(tasks, *table.partition_by, "_file")
+        return table.stage(rows, as_is=True)
 
     def commit(self, merged: list[str]) -> None:
         """Swap the fragments for the merged files in one step."""
         self._table.log.commit(add=merged, remove=self.fragments)
 
 
-def _sharing_a_partition(folders: Collection[str]) -> list[str]:
-    per_partition = Counter(map(partition_of, folders))
-    return [folder for folder in folders if per_partition[partition_of(folder)] > 1]
+def _sharing_a_partition(folders: Iterable[str]) -> list[list[str]]:
+    """The folders of each partition that has several, in the order of the partitions."""
+    partitions = defaultdict(list)
+    for folder in folders:
+        partitions[tuple(label or "" for label in partition_of(folder))].append(folder)
+    return [group for _, group in sorted(partitions.items()) if len(group) > 1]
+
 
+def _ranges_of_partitions(table: Table) -> Iterator[list[str]]:
+    gathered = []
+    for folders in _sharing_a_partition(table.folders()):
+        gathered += folders
+        if len(gathered) >= FOLDERS_PER_COMPACTION:
+            yield gathered
+            gathered = []
+    yield gathered
 
-def compact(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
-    """Run a :class:`Compaction` from start to end."""
-    compaction = Compaction(table, small_file_bytes)
-    compaction.commit(compaction.rewrite())
 
+def compact(table: AnalyticsStore, file_bytes: int = FILE_BYTES) -> None:
+    """Compact a table one range of days at a time; an interrupted run keeps the finished ones."""
+    if not isinstance(table, Table):
+        return table.compact(file_bytes)
+    for folders in _ranges_of_partitions(table):
+        compaction = Compaction(table, file_bytes, folders)
+        compaction.commit(compaction.rewrite())
 
-def purge_analytics(table: Table, clock: datetime, days: int) -> None:
+
+def purge_analytics(table: AnalyticsStore, clock: datetime, days: int) -> None:
     """Delete the rows published more than ``days`` before the clock; undated rows stay.
 
     Whole days are dropped without being read. Only the day that holds the limit is rewritten.
     """
     limit = as_utc(clock) - timedelta(days=days)
+    if not isinstance(table, Table):
+        return table.delete_published_before(limit)
     expired = ~published_since(limit)
     dropped = table.folders_of_days(last=limit.date() - timedelta(days=1))
     boundary = table.folders_of_days(limit.date(), limit.date())
@@ -70,9 +111,13 @@ def purge_analytics(table: Table, clock: datetime, days: int) -> None:
         table.replace(dropped + boundary, rows.where(~expired))
 
 
-def clean_hot_table(table: KeyedTable, clock: datetime, days: int) -> None:
+def clean_hot_table(table: HotStore, clock: datetime, days: int) -> None:
     """Delete the articles published more than ``days`` before the clock; undated ones stay."""
-    table.delete(~published_since(as_utc(clock) - timedelta(days=days)))
+    limit = as_utc(clock) - timedelta(days=days)
+    if isinstance(table, KeyedTable):
+        table.delete(~published_since(limit))
+    else:
+        table.delete_published_before(limit)
 
 
 def previous_day(clock: datetime) -> tuple[datetime, datetime]:
@@ -81,6 +126,12 @@ def previous_day(clock: datetime) -> tuple[datetime, datetime]:
     return midnight - timedelta(days=1), midnight - timedelta(microseconds=1)
 
 
+def batch_table(warehouse: Warehouse, start: datetime, end: datetime, schema: StructType) -> Table:
+    """The table that is named for an interval."""
+    name = "--".join(f"{as_utc(moment):%Y%m%dT%H%M%S.%f}" for moment in (start, end))
+    return warehouse.table(f"batches/{name}", schema)
+
+
 def write_interval(
     articles: DataFrame, warehouse: Warehouse, start: datetime, end: datetime
 ) -> Table:
@@ -91,19 +142,20 @@ def write_interval(
     start, end = as_utc(start), as_utc(end)
     if start > end:
         raise ValueError(f"the interval starts at {start}, after its end at {end}")
-    name = "--".join(f"{moment:%Y%m%dT%H%M%S.%f}" for moment in (start, end))
-    output = warehouse.table(f"batches/{name}", articles.schema)
+    output = batch_table(warehouse, start, end, articles.schema)
     output.overwrite(articles.where(F.col("published").between(instant(start), instant(end))))
     return output
 
 
-def run_batch(table: Table, warehouse: Warehouse, start: datetime, end: datetime) -> Table:
+def run_batch(table: AnalyticsStore, warehouse: Warehouse, start: datetime, end: datetime) -> Table:
     """:func:`write_interval` for a stored table, of which only the interval's days are listed."""
-    days = table.folders_of_days(as_utc(start).date(), as_utc(end).date())
-    return write_interval(table.read(days), warehouse, start, end)
+    days = table.read_days(as_utc(start).date(), as_utc(end).date())
+    return write_interval(days, warehouse, start, end)
 
 
-def daily_cycle(table: Table, warehouse: Warehouse, clock: datetime) -> Table:
+def daily_cycle(
+    table: AnalyticsStore, warehouse: Warehouse, clock: datetime, file_bytes: int = FILE_BYTES
+) -> Table:
     """Compact the analytical table, then write yesterday's batch and return it."""
-    compact(table)
+    compact(table, file_bytes)
     return run_batch(table, warehouse, *previous_day(clock))

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.times import utc_day
-from newsloom.operators.enrichment import WordLists, enrich
+from newsloom.learning.enricher import Enricher
+from newsloom.operators.groups import with_keys, without_keys
 from newsloom.operators.parsing import serialize_articles
 from newsloom.operators.serving import newest_first
 from newsloom.schemas import ORIGIN, STORED_ARTICLE, conform
+from newsloom.scratch import materialized
+from newsloom.session import on_all_cores
 from newsloom.settings import Enrichment
 from newsloom.sources.table import Table
 from newsloom.sources.topic import write_messages
@@ -18,9 +21,15 @@ from newsloom.sources.topic import write_messages
 def enrich_new_articles(stored: DataFrame, target: Table, switches: Enrichment) -> None:
     """Enrich the stored messages that ``target`` lacks and add them to it, one copy of each."""
     dated = conform(stored, STORED_ARTICLE).withColumn("day", utc_day(F.col("published")))
-    new = target.missing(dated, ORIGIN).dropDuplicates(list(ORIGIN))
-    words = WordLists(stored.sparkSession, switches.dictionaries)
-    target.append(enrich(new, words, switches))
+    new = target.missing(_one_copy_each(dated), ORIGIN)
+    target.append(Enricher(stored.sparkSession, switches)(new))
+
+
+def _one_copy_each(rows: DataFrame) -> DataFrame:
+    """Repeats are found by their keys alone. If they are few, no other text is shuffled."""
+    repeated = materialized(rows.groupBy(*ORIGIN).count().where(F.col("count") > 1))
+    first_copies = with_keys(rows, repeated, ORIGIN).dropDuplicates(list(ORIGIN))
+    return without_keys(on_all_cores(rows), repeated, ORIGIN).union(first_copies)
 
 
 def refresh_recent_view(hot: DataFrame, view: Table) -> None:

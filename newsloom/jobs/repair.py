@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.times import utc_day
+from newsloom.operators.groups import with_keys
 from newsloom.operators.parsing import parse_messages, published_since, type_articles
 from newsloom.operators.reconciliation import (
     classify_legacy,
@@ -91,12 +92,23 @@ def replay_quarantine(
     )
     valid = judged.where(is_valid)
     if not valid.isEmpty():
+        _fill_in_ids(analytics, valid)
         analytics.append(analytics.missing(valid, POSITION))
         hot.upsert(valid.where(published_since(cutoff)))
         quarantine.replace(folders, as_quarantined(judged.where(~is_valid), F.col("errors")))
     return judged
 
 
+def _fill_in_ids(table: Table, mended: DataFrame) -> None:
+    """Give the mended ids to the messages that were stored without one, as well as quarantined."""
+    ids = mended.select(*POSITION, F.col("id").alias("mended_id")).distinct()
+    of_their_days = table.read(table.folders_matching(mended.select("day")))
+    unnamed = with_keys(of_their_days.where(F.col("id").isNull()), ids, POSITION)
+    if affected := table.folders_matching(unnamed):
+        rows = table.read(affected).join(ids, list(POSITION), "left")
+        table.replace(affected, rows.withColumn("id", F.coalesce("id", "mended_id")))
+
+
 def migrate_legacy(
     legacy: DataFrame, history: DataFrame, target: Table, rejected: Table, clock: datetime
 ) -> DataFrame:

@@ -1,26 +1,54 @@
-"""Text classifiers for category and sentiment, learned from labelled articles."""
+"""Text classifiers for category and sentiment, learned from labelled articles.
+
+The model is complement naive Bayes on which words occur (Rennie et al., 2003). It takes a single
+pass and copes well with uneven classes and short texts. Its weights are a table with a row for
+every word of the training articles, so no word is dropped however many there are.
+"""
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions import text
 from newsloom.functions.labels import declared_category
+from newsloom.operators.groups import popular_keys, spread_join
 from newsloom.operators.parsing import published_since
-from newsloom.scratch import checkpointed
+from newsloom.scratch import checkpointed, materialized
+from newsloom.sources.files import SharedFolder
 
 SENTIMENTS = ("positive", "negative", "neutral")
 
-# Bounds the model at this many weights per label, however many articles it learns from.
-VOCABULARY_SIZE = 2**18
-
 # Every text has this word, so that texts without words can be learned from and labelled too.
 _ANY_TEXT = "*"
 
+# Weights are whole numbers of millionths, so that their sum doesn't depend on the order of rows.
+_WEIGHT_UNITS = 1_000_000
+
+
+class Classifier:
+    """A model that :func:`learn_and_predict` has saved."""
+
+    def __init__(self, spark: SparkSession, model_path: str):
+        self._labels = SharedFolder(spark, model_path).read_record("labels")["labels"]
+        self._weights = spark.read.parquet(f"{model_path}/weights")
+        self._common_words = popular_keys(self._weights.select("word", "articles"))
+
+    def predict(self, articles: DataFrame, *key: str) -> DataFrame:
+        """The ``key`` columns of each article, and ``predicted`` from title and description."""
+        return self.predict_from_words(articles.withColumn("words", _words()), *key)
+
+    def predict_from_words(self, rows: DataFrame, *key: str) -> DataFrame:
+        if not self._labels:
+            return rows.select(*key, F.lit(None).cast("string").alias("predicted"))
+        words = rows.select(*key, F.explode("words").alias("word"))
+        weighted = spread_join(words, self._weights, "word", key, self._common_words, "inner")
+        scores = [
+            F.struct(F.sum(F.col("weights")[at]).alias("score"), F.lit(label).alias("label"))
+            for at, label in enumerate(self._labels)
+        ]
+        return weighted.groupBy(*key).agg(F.array_max(F.array(*scores))["label"].alias("predicted"))
+
 
 def label_by_category(articles: DataFrame) -> DataFrame:
     """Add ``label``: the article's category if it is a declared one."""
@@ -29,19 +57,22 @@ def label_by_category(articles: DataFrame) -> DataFrame:
 
 def label_by_judgement(articles: DataFrame, judgements: DataFrame) -> DataFrame:
     """Add ``label``: the sentiment on which all usable judgements of the article agree."""
-    agreed = (
+    return articles.join(agreed_judgements(judgements), "id", "left")
+
+
+def agreed_judgements(judgements: DataFrame) -> DataFrame:
+    return (
         judgements.where(F.col("sentiment").isin(*SENTIMENTS))
         .groupBy("id")
         .agg(F.when(F.min("sentiment") == F.max("sentiment"), F.min("sentiment")).alias("label"))
     )
-    return articles.join(agreed, "id", "left")
 
 
 def learn_and_predict(labelled: DataFrame, test_from: datetime, model_path: str) -> DataFrame:
     """Learn from the labelled articles published before ``test_from``, and label all articles.
 
     Returns ``id``, ``label``, ``split`` (``train``, ``test`` or ``unlabelled``) and ``predicted``.
-    The model is saved at the new ``model_path`` for :func:`predict`. Without training rows it
+    The model is saved at the new ``model_path`` for :class:`Classifier`. Without training rows it
     predicts null.
     """
     split = (
@@ -49,16 +80,12 @@ def learn_and_predict(labelled: DataFrame, test_from: datetime, model_path: str)
         .when(~published_since(test_from), "train")
         .otherwise("test")
     )
-    rows = checkpointed(_with_words(labelled).select("id", "label", split.alias("split"), "words"))
-    model = _fit(rows.where(F.col("split") == "train"))
-    model.save(model_path)
-    return model.transform(rows).select("id", "label", "split", "predicted")
-
-
-def predict(articles: DataFrame, model_path: str) -> DataFrame:
-    """Add ``predicted`` by a saved model, from title and description. Works on streams too."""
-    labelled = PipelineModel.load(model_path).transform(_with_words(articles))
-    return labelled.select(*articles.columns, "predicted")
+    rows = checkpointed(
+        labelled.select("id", "label", split.alias("split"), _words().alias("words"))
+    )
+    _fit(rows.where(F.col("split") == "train"), model_path)
+    model = Classifier(labelled.sparkSession, model_path)
+    return model.predict_from_words(rows, "id", "label", "split")
 
 
 def quality_by_label(predictions: DataFrame) -> DataFrame:
@@ -80,23 +107,24 @@ def quality_by_label(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _with_words(articles: DataFrame) -> DataFrame:
-    words = F.array_distinct(text.tokenize(text.article_text()))
-    return articles.withColumn("words", F.array_append(words, _ANY_TEXT))
-
+def _words() -> Column:
+    return F.array_append(F.array_distinct(text.tokenize(text.article_text())), _ANY_TEXT)
 
-def _fit(training: DataFrame) -> PipelineModel:
-    """Complement naive Bayes on which words occur (Rennie et al., 2003).
 
-    It takes a single pass over the vectors and copes well with uneven classes and short texts.
-    """
-    indexer = StringIndexer(inputCol="label", outputCol="target").fit(training)
-    if not indexer.labels:
-        no_label = "SELECT *, CAST(NULL AS STRING) AS predicted FROM __THIS__"
-        return PipelineModel([SQLTransformer(statement=no_label)])
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
-        NaiveBayes(labelCol="target", modelType="complement"),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels),
-    ]
-    return Pipeline(stages=stages).fit(indexer.transform(training))
+def _fit(training: DataFrame, model_path: str) -> None:
+    """A word speaks for a label by how rare it is in the articles of all other labels."""
+    labels = sorted(training.agg(F.collect_set("label")).first()[0])
+    elsewhere = [f"outside_{at}" for at in range(len(labels))]
+    counts = materialized(
+        training.select("label", F.explode("words").alias("word"))
+        .groupBy("word")
+        .agg(
+            F.count("*").alias("articles"),
+            *[(F.count_if(F.col("label") != x) + 1).alias(n) for x, n in zip(labels, elsewhere)],
+        )
+    )
+    _, *totals = counts.agg(F.count("*"), *map(F.sum, elsewhere)).first()
+    rarities = [F.ln(total / F.col(name)) * _WEIGHT_UNITS for name, total in zip(elsewhere, totals)]
+    weights = F.array(*rarities).cast("array<bigint>").alias("weights")
+    counts.select("word", "articles", weights).write.parquet(f"{model_path}/weights")
+    SharedFolder(training.sparkSession, model_path).publish_record("labels", {"labels": labels})

@@ -1,117 +1,138 @@
 """Topics discovered from the articles themselves, without a dictionary.
 
-Articles are clustered by spherical k-means on TF-IDF (Dhillon and Modha, 2001), which suits short
-texts. The model is a small table of each topic's weighted words.
+Articles are clustered by spherical k-means on hashed TF-IDF (Dhillon and Modha, 2001), which suits
+short texts. The model is then built from the words themselves: a table with the weight of every
+word in every topic whose articles use it.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.feature import IDF, HashingTF
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import NAME, article_text, tokenize
 from newsloom.operators.dictionary import Dictionary
-from newsloom.operators.enrichment import with_content_words
-from newsloom.operators.groups import top_per_key
-from newsloom.schemas import DOUBLE, INT, STRING, record
-from newsloom.scratch import cached, checkpointed
+from newsloom.operators.enrichment import KEYWORD_MIN_LENGTH
+from newsloom.operators.groups import popular_keys, spread_join, top_per_key
+from newsloom.scratch import cached, checkpointed, materialized
 
 TOPICS = 48
 LEADING_WORDS = 10
-TOPICS_PER_ARTICLE = 3
 
-# These two bound the cluster centres and the saved model, whatever the number of articles.
-VOCABULARY_SIZE = 2**16
-WORDS_PER_TOPIC = 200
+# While they are clustered, all words share this many dimensions.
+DIMENSIONS = 2**15
+
+# Weights are whole numbers of billionths, so that their sum doesn't depend on the order of rows.
+_WEIGHT_UNITS = 1_000_000_000
 
-_ARTICLES_PER_TOPIC = 25
-_MODEL = record(topic=INT, place=INT, word=STRING, weight=DOUBLE)
 _MARKUP = r"<[^<>]*>|&\w+;"
 
 
-def discover_topics(
-    articles: DataFrame, stop_words: Dictionary, model_path: str, topics: int = TOPICS
-) -> DataFrame:
-    """Learn up to ``topics`` topics, save them at the new ``model_path`` and assign them.
-
-    The result is that of :func:`assign_learned_topics`.
-    """
-    documents = checkpointed(_documents(articles, stop_words))
-    _model_table(articles.sparkSession, _cluster(documents, topics)).write.parquet(model_path)
-    return _assign(documents, model_path)
+class TopicModel:
+    """A model that :func:`discover_topics` has saved."""
+
+    def __init__(self, spark: SparkSession, model_path: str):
+        self._words = spark.read.parquet(f"{model_path}/words")
+        self._topics = spark.read.parquet(f"{model_path}/topics")
+        self._common_words = popular_keys(self._words.select("word", "articles"))
+
+    def assign(self, articles: DataFrame) -> DataFrame:
+        """Each ``id``'s topics by ``position``, with their ``share`` and ``leading_words``.
+
+        Every topic is listed that fits at least half as well as the best. An article without any
+        known word has one row with a null topic.
+        """
+        return self.assign_from_words(articles.select("id", _words()))
+
+    def assign_from_words(self, documents: DataFrame) -> DataFrame:
+        # An article without words looks up its own hash, which spreads such articles evenly.
+        words = documents.select("id", F.explode_outer("words").alias("word")).withColumn(
+            "word", F.coalesce("word", F.hash("id").cast("string"))
+        )
+        fits = (
+            spread_join(words, self._words, "word", ["id"], self._common_words)
+            .select("id", F.inline_outer("weights"))
+            .groupBy("id", "topic")
+            .agg(F.sum("weight").alias("fit"))
+        )
+        article, fit = Window.partitionBy("id"), F.col("fit")
+        return (
+            fits.withColumn("position", F.row_number().over(article.orderBy(fit.desc(), "topic")))
+            .withColumn("best", F.max(fit).over(article))
+            .where((F.col("position") == 1) | (2 * fit >= F.col("best")))
+            .withColumn("share", fit / F.sum(fit).over(article))
+            # One row for each topic that was asked for.
+            .join(F.broadcast(self._topics), "topic", "left")
+            .select("id", "position", "topic", "share", "leading_words")
+        )
 
 
-def assign_learned_topics(
-    articles: DataFrame, stop_words: Dictionary, model_path: str
+def discover_topics(
+    articles: DataFrame,
+    stop_words: Dictionary,
+    model_path: str,
+    topics: int = TOPICS,
+    dimensions: int = DIMENSIONS,
 ) -> DataFrame:
-    """Each ``id``'s best topics by a saved model, with their ``share`` and ``leading_words``.
+    """Learn two or more ``topics``, save them at the new ``model_path`` and assign them.
 
-    A further topic is listed if it fits at least half as well as the best. An article without
-    any known word has one row with a null topic.
+    There are fewer only if the articles don't differ in that many ways. The result is that of
+    :meth:`TopicModel.assign`.
     """
-    return _assign(_documents(articles, stop_words), model_path)
+    documents = checkpointed(stop_words.remove_from(articles.select("id", _words()), "words"))
+    _save(_word_use(documents.where(F.size("words") > 0), topics, dimensions), model_path)
+    return TopicModel(articles.sparkSession, model_path).assign_from_words(documents)
 
 
-def _documents(articles: DataFrame, stop_words: Dictionary) -> DataFrame:
-    """Each article's distinct content words. Names are left out: they mark stories, not topics."""
+def _words() -> Column:
+    """An article's distinct longer words. Names are left out: they mark stories, not topics."""
     prose = F.regexp_replace(article_text(), f"{NAME}|{_MARKUP}", " ")
-    words = with_content_words(articles.withColumn("tokens", tokenize(prose)), stop_words)
-    return words.select("id", F.array_distinct("content_words").alias("words"))
-
-
-def _cluster(documents: DataFrame, topics: int) -> list[tuple[int, int, str, float]]:
-    """The rows of the model: the words that weigh much in a centre and little in the others."""
-    counter = CountVectorizer(
-        inputCol="words", outputCol="counts", minDF=2, vocabSize=VOCABULARY_SIZE
-    ).fit(documents)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
-        return []
-    counted = counter.transform(documents)
-    rarity = IDF(inputCol="counts", outputCol="features").fit(counted)
-    has_direction = F.array_max(F.unwrap_udt("features")["values"]) > 0
-    with cached(rarity.transform(counted).select("features")) as weighted:
-        vectors = weighted.where(has_direction)
-        if vectors.isEmpty():
-            return []
-        clusters = max(2, min(topics, rarity.numDocs // _ARTICLES_PER_TOPIC))
-        centres = KMeans(k=clusters, distanceMeasure="cosine", seed=1).fit(vectors).clusterCenters()
-    idf = rarity.idf.toArray()
-    telling = np.square(centres) / np.maximum(np.sum(centres, axis=0), np.finfo(float).tiny)
-    return [
-        (topic, place, vocabulary[word], float(centre[word] * idf[word]))
-        for topic, centre in enumerate(centres)
-        for place, word in enumerate(np.argsort(-telling[topic], kind="stable")[:WORDS_PER_TOPIC])
-        if centre[word] > 0
-    ]
-
-
-def _model_table(spark: SparkSession, rows: list[tuple[int, int, str, float]]) -> DataFrame:
-    columns = {name: [row[at] for row in rows] for at, name in enumerate(_MODEL.names)}
-    return spark.createDataFrame(pa.table(columns), _MODEL).coalesce(1)
-
-
-def _assign(documents: DataFrame, model_path: str) -> DataFrame:
-    model = documents.sparkSession.read.schema(_MODEL).parquet(model_path)
-    leading = (
-        model.where(F.col("place") < LEADING_WORDS)
-        .groupBy("topic")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("leading_words"))
-    )
-    fits = (
-        documents.select("id", F.explode_outer("words").alias("word"))
-        .join(model, "word", "left")
-        .groupBy("id", "topic")
-        .agg(F.sum("weight").alias("fit"))
+    return F.array_distinct(tokenize(prose, KEYWORD_MIN_LENGTH)).alias("words")
+
+
+def _word_use(documents: DataFrame, topics: int, dimensions: int) -> DataFrame:
+    """Cluster the articles; per ``topic`` and ``word``, its ``articles`` and its ``mass`` there."""
+
+    def summed(clustered: DataFrame) -> DataFrame:
+        sized = clustered.withColumn("mass", 1 / F.sqrt(F.size("words")))
+        return materialized(
+            sized.select("topic", "mass", F.explode("words").alias("word"))
+            .groupBy("topic", "word")
+            .agg(F.count("*").alias("articles"), F.sum("mass").alias("mass"))
+        ).withColumn("all_articles", F.lit(count))
+
+    count = documents.count()
+    if not count:
+        return summed(documents.withColumn("topic", F.lit(0)))
+    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=dimensions)
+    # With one wordless text added, no word is in all of them, and every article has a direction.
+    wordless = documents.sparkSession.range(0, 1, 1, 1).select(F.array().alias("words"))
+    with_wordless = hashing.transform(documents.select("words").union(wordless))
+    rarity = IDF(inputCol="counts", outputCol="features").fit(with_wordless)
+    clustering = KMeans(k=topics, distanceMeasure="cosine", predictionCol="topic", seed=1)
+    with cached(rarity.transform(hashing.transform(documents)).select("words", "features")) as rows:
+        return summed(clustering.fit(rows).transform(rows))
+
+
+def _save(use: DataFrame, model_path: str) -> None:
+    """Write each word's weights, and the words that weigh much in one topic and little in others."""
+    # A word has at most one row per topic, and a topic's length is one row.
+    word, centre = Window.partitionBy("word"), F.col("centre")
+    rated = materialized(
+        use.withColumn("articles", F.sum("articles").over(word))
+        .withColumn("rarity", F.ln((F.col("all_articles") + 1) / F.col("articles")))
+        .withColumn("centre", F.col("mass") * F.col("rarity"))
     )
-    article, fit = Window.partitionBy("id"), F.col("fit")
-    return (
-        top_per_key(fits, ["id"], [fit.desc(), "topic"], TOPICS_PER_ARTICLE, "position")
-        .withColumn("best", F.max(fit).over(article))
-        .where((F.col("position") == 1) | (2 * fit >= F.col("best")))
-        .withColumn("share", fit / F.sum(fit).over(article))
-        .join(leading, "topic", "left")
-        .select("id", "position", "topic", "share", "leading_words")
+    lengths = rated.groupBy("topic").agg(F.sqrt(F.sum(centre * centre)).alias("length"))
+    centres = rated.join(F.broadcast(lengths), "topic").withColumn(
+        "centre", centre / F.col("length")
     )
+
+    weight = F.ceil(centre * F.col("rarity") * _WEIGHT_UNITS).alias("weight")
+    weights = F.collect_list(F.struct("topic", weight)).alias("weights")
+    centres.groupBy("word", "articles").agg(weights).write.parquet(f"{model_path}/words")
+
+    telling = centres.withColumn("telling", centre * centre / F.sum(centre).over(word))
+    leading = top_per_key(telling, ["topic"], [F.desc("telling"), "word"], LEADING_WORDS, "place")
+    listed = F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("leading_words")
+    leading.groupBy("topic").agg(listed).write.parquet(f"{model_path}/topics")

@@ -71,15 +71,20 @@ def hot_repairs(hot: DataFrame, history: DataFrame, cutoff: datetime) -> DataFra
     )
 
 
+def with_content_digest(articles: DataFrame) -> DataFrame:
+    """Add ``content``, which stands in for title, description and url."""
+    content = fingerprint(F.col("title"), F.col("description"), F.col("url"))
+    return articles.withColumn("content", content)
+
+
 def classify_updates(messages: DataFrame, stored: DataFrame) -> DataFrame:
-    """Judge each dated message by the stored article of its id.
+    """Judge each dated message by the stored article of its id; both have a content digest.
 
     ``kind`` is the first that applies of ``no_id``, ``new``, ``stale`` (published earlier than
     what is stored), ``unchanged`` (same title, description, url and time) and ``correction``.
     """
-    content = fingerprint(F.col("title"), F.col("description"), F.col("url"))
-    sent = messages.select(*POSITION, "id", "published", content.alias("content"))
-    kept = stored.select("id", F.col("published").alias("stored_published"), content.alias("kept"))
+    sent = messages.select(*POSITION, "id", "published", "content")
+    kept = stored.select("id", "published", "content").toDF("id", "stored_published", "kept")
     ours, theirs = F.col("published"), F.col("stored_published")
     kind = (
         F.when(F.col("id").isNull(), "no_id")

@@ -8,7 +8,7 @@ from newsloom.functions.labels import parse_tags
 from newsloom.functions.times import parse_time
 from newsloom.operators.groups import last_per_key, top_per_key
 from newsloom.operators.ordered import scan_in_order
-from newsloom.schemas import ARRIVAL_ORDER, CONTENT_FIELDS
+from newsloom.schemas import ARRIVAL_ORDER, CONTENT_FIELDS, POSITION
 
 
 def as_history(stored: DataFrame) -> DataFrame:
@@ -82,6 +82,20 @@ def revision_changes(history: DataFrame) -> DataFrame:
     )
 
 
+def puts_from_messages(parsed: DataFrame) -> DataFrame:
+    """One put for each content field of each message with an id, versioned by its arrival."""
+    fields = [
+        F.struct(F.lit(name).alias("qualifier"), F.col(name).alias("cell_value"))
+        for name in CONTENT_FIELDS
+    ]
+    return _with_id(parsed).select(
+        F.col("id").alias("row_key"),
+        F.col("arrived_at").alias("written_at"),
+        *POSITION,
+        F.inline(F.array(*fields)),
+    )
+
+
 def articles_from_cells(puts: DataFrame) -> DataFrame:
     """Whole articles from field-by-field puts. A field's newest put counts, even a null one."""
 

@@ -22,7 +22,7 @@ from newsloom.schemas import ARTICLE, ENRICHMENT, POSITION
 from newsloom.settings import Enrichment, Storage
 from newsloom.sources.datasets import read_dataset
 from newsloom.sources.warehouse import Warehouse
-from newsloom.streaming.ingest import Ingest, VerbatimHotIngest
+from newsloom.streaming.ingest import CellIngest, Ingest, VerbatimHotIngest
 
 
 def _run_ingest(spark: SparkSession, data_dir: str, storage: Storage, **choices) -> ArticleWriter:
@@ -108,6 +108,14 @@ def stream_enriched_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.analytics.read().select(*POSITION, "id", *ENRICHMENT.names)
 
 
+def cell_store_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic into the cell table on top of its write log; return the kept versions."""
+    ingest = CellIngest(spark, ingest_settings(spark, data_dir, scratch_storage(spark)))
+    ingest.table.upsert(read_dataset(spark, data_dir, "article_cells"))
+    ingest.run()
+    return ingest.read()
+
+
 def batch_store_with_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a dump of the topic into both stores as one batch, and report what they hold."""
     settings = ingest_settings(spark, data_dir, scratch_storage(spark, partition_by=BY_DAY))

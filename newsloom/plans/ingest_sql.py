@@ -9,7 +9,7 @@ from newsloom.plans.common_sql import (
     MESSAGES,
     enriched,
 )
-from newsloom.schemas import PAYLOAD_FIELDS
+from newsloom.schemas import CONTENT_FIELDS, PAYLOAD_FIELDS
 
 HOT_MESSAGES = f"""{MESSAGES},
 hot AS (
@@ -81,3 +81,25 @@ SELECT count(*) AS total_articles, count(*) FILTER (published >= {HOT_LIMIT}) AS
     count(*) AS analytics_count, {CLOCK} AS last_processed
 FROM typed
 """
+
+CELL_STORE_INGEST = f"""
+WITH {MESSAGES},
+puts AS (
+    SELECT id AS row_key, unnest({list(CONTENT_FIELDS)}) AS qualifier, arrived_at AS written_at,
+        unnest([{", ".join(CONTENT_FIELDS)}]) AS cell_value, msg_partition, msg_offset
+    FROM wire WHERE id IS NOT NULL
+    UNION ALL BY NAME SELECT * FROM article_cells
+),
+versions AS (
+    SELECT * FROM puts
+    QUALIFY row_number() OVER (
+        PARTITION BY row_key, qualifier, written_at
+        ORDER BY msg_partition DESC, msg_offset DESC, put_id DESC
+    ) = 1
+)
+SELECT row_key, qualifier,
+    CAST(row_number() OVER (PARTITION BY row_key, qualifier ORDER BY written_at DESC) AS INTEGER)
+        AS version_rank,
+    written_at, cell_value
+FROM versions QUALIFY version_rank <= 3
+"""

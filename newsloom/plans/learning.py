@@ -1,12 +1,27 @@
 """Queries that learn a model from the current articles, save it and apply it to them all."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.learning import classifier, names, topics
 from newsloom.operators.enrichment import WordLists
-from newsloom.plans.common import HOT_CUTOFF, current_history, scratch_warehouse, topic
+from newsloom.operators.groups import salted_lookup
+from newsloom.plans.common import (
+    BY_DAY,
+    HOT_CUTOFF,
+    current_history,
+    ingest_settings,
+    scratch_storage,
+    scratch_warehouse,
+    topic,
+)
+from newsloom.schemas import POSITION
 from newsloom.scratch import scratch_folder
+from newsloom.session import concurrently
+from newsloom.settings import Enrichment
 from newsloom.sources.datasets import read_dataset
+from newsloom.streaming.ingest import Ingest
 from newsloom.streaming.suggestions import CategorySuggester
 
 _TEXT = ("title", "description")
@@ -22,6 +37,22 @@ def _learn_category(spark: SparkSession, data_dir: str, model_path: str) -> Data
     return classifier.learn_and_predict(labelled, HOT_CUTOFF, model_path)
 
 
+def _learn_sentiment(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
+    articles = current_history(spark, data_dir, *_TEXT, "published")
+    judgements = read_dataset(spark, data_dir, "sentiment_labels")
+    labelled = classifier.label_by_judgement(articles, judgements)
+    return classifier.learn_and_predict(labelled, HOT_CUTOFF, model_path)
+
+
+def _learn_topics(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
+    articles = current_history(spark, data_dir, *_TEXT)
+    return topics.discover_topics(articles, WordLists(spark, data_dir).stop_words, model_path)
+
+
+def _learn_names(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
+    return names.learn_names(current_history(spark, data_dir, *_TEXT, "author"), model_path)
+
+
 def learn_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a category for every article; the hot week is held out to test the model."""
     return _learn_category(spark, data_dir, _model_path(spark, "category"))
@@ -44,20 +75,37 @@ def stream_suggest_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every article as the editors would; the hot week is held out to test the model."""
-    articles = current_history(spark, data_dir, *_TEXT, "published")
-    judgements = read_dataset(spark, data_dir, "sentiment_labels")
-    labelled = classifier.label_by_judgement(articles, judgements)
-    return classifier.learn_and_predict(labelled, HOT_CUTOFF, _model_path(spark, "sentiment"))
+    return _learn_sentiment(spark, data_dir, _model_path(spark, "sentiment"))
 
 
 def learn_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover topics without a dictionary: each article's topics and their leading words."""
-    articles = current_history(spark, data_dir, *_TEXT)
-    stop_words = WordLists(spark, data_dir).stop_words
-    return topics.discover_topics(articles, stop_words, _model_path(spark, "topics"))
+    return _learn_topics(spark, data_dir, _model_path(spark, "topics"))
 
 
 def learn_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people and bodies that each article names, found also where case gives no hint."""
-    articles = current_history(spark, data_dir, *_TEXT, "author")
-    return names.learn_names(articles, _model_path(spark, "names"))
+    return _learn_names(spark, data_dir, _model_path(spark, "names"))
+
+
+def stream_learned_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the topic with sentiment, topics and names from saved models, beside the editors'."""
+    models = scratch_folder(spark, "models")
+    lessons = {"sentiment": _learn_sentiment, "topics": _learn_topics, "names": _learn_names}
+    concurrently(
+        spark,
+        [partial(learn, spark, data_dir, f"{models}/{name}") for name, learn in lessons.items()],
+    )
+    settings = ingest_settings(
+        spark,
+        data_dir,
+        scratch_storage(spark, partition_by=BY_DAY),
+        admit="well_formed",
+        stores=("analytics",),
+        enrichment=Enrichment(enabled=True, dictionaries=data_dir, models=models),
+    )
+    ingest = Ingest(spark, settings)
+    ingest.run()
+    labels = classifier.agreed_judgements(read_dataset(spark, data_dir, "sentiment_labels"))
+    labelled = salted_lookup(ingest.writer.analytics.read(), labels, "id", POSITION)
+    return labelled.select(*POSITION, "id", "label", "sentiment", "topics", "entities")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsloom.plans.common import HOT_CUTOFF, topic
+from newsloom.plans.common import CLOCK, topic
 from newsloom.scratch import scratch_folder
 from newsloom.sources.datasets import read_dataset
 from newsloom.streaming.articles import PartitionCounts, RecentList, UpdateClassifier, VersionKeeper
@@ -19,7 +19,7 @@ def _consume(spark: SparkSession, data_dir: str, kind: type[Consumer], *argument
 
 def stream_storage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals per feed of all, hot and malformed messages."""
-    return _consume(spark, data_dir, FeedTotals, HOT_CUTOFF)
+    return _consume(spark, data_dir, FeedTotals, CLOCK)
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

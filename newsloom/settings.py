@@ -40,7 +40,8 @@ class Retention:
 class Enrichment:
     """Which enrichment is added, and whether the ingest is ``enabled`` to add it.
 
-    ``dictionaries`` is the folder that holds the word lists.
+    ``dictionaries`` is the folder that holds the word lists. If ``models`` names a folder with the
+    saved models ``sentiment``, ``topics`` and ``names``, they take the place of lists and rules.
     """
 
     enabled: bool = False
@@ -49,9 +50,10 @@ class Enrichment:
     topics: bool = True
     keywords: bool = True
     dictionaries: str | None = None
+    models: str | None = None
 
     def __post_init__(self) -> None:
-        needs_words = self.sentiment or self.topics or self.keywords
+        needs_words = self.keywords or (self.models is None and (self.sentiment or self.topics))
         if self.enabled and needs_words and self.dictionaries is None:
             raise ValueError("sentiment, topics and keywords need enrichment.dictionaries")
 
@@ -77,33 +79,51 @@ class Source:
 
 @dataclass(frozen=True)
 class Storage:
-    """Where the tables lie and how their files are written."""
+    """Where the tables lie and how their files are written.
+
+    The ingest compacts after every ``compact_every`` batches, to files of ``file_megabytes``.
+    ``buckets`` divides the hot and the cell table when they are first written.
+    """
 
     warehouse: str
     namespace: str = "news"
     analytics_table: str = "articles"
     hot_table: str = "hot_articles"
+    cell_table: str = "cells"
+    cell_versions: int = 3
     partition_by: tuple[str, ...] = ("day", "category")
     compression: str = "zstd"
     archive_format: str = "avro"
+    file_megabytes: int = 128
+    compact_every: int = 10
+    buckets: int | None = None
 
     def __post_init__(self) -> None:
+        if min(self.cell_versions, self.file_megabytes, self.compact_every) < 1:
+            raise ValueError("cell_versions, file_megabytes and compact_every must be positive")
         if "day" not in self.partition_by:
             raise ValueError("storage.partition_by must include day, which retention works by")
 
+    @property
+    def file_bytes(self) -> int:
+        return self.file_megabytes * 2**20
+
 
 @dataclass(frozen=True)
 class Connectors:
-    """External stores that the ingest writes to in place of the warehouse's own two tables.
+    """External stores in place of the warehouse's own two tables.
 
-    ``catalog_table`` names an analytical table in a Spark catalog. ``keyed_options`` (such as
-    keyspace and table) address a store that upserts by primary key.
+    ``catalog_table`` names an analytical table in a Spark catalog, and ``hot_table`` a hot one,
+    by default of the same provider. Instead of the latter, ``keyed_options`` (such as keyspace and
+    table) can address a store that upserts by primary key.
     """
 
     catalog_table: str | None = None
     catalog_provider: str = "iceberg"
     keyed_format: str = "org.apache.spark.sql.cassandra"
     keyed_options: dict[str, str] = field(default_factory=dict)
+    hot_table: str | None = None
+    hot_provider: str | None = None
 
 
 @dataclass(frozen=True)
@@ -124,6 +144,7 @@ class Settings:
     admit: str = "all"
     stores: tuple[str, ...] = ("hot", "analytics")
     trigger_interval: str = "10 seconds"
+    maintenance_hours: int = 24
     clock: datetime | None = None
     spark: dict[str, str] = field(default_factory=dict)
 

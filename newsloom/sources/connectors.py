@@ -1,39 +1,95 @@
-"""External stores that the ingest can write to. Their Spark packages must be on the class path."""
+"""External stores in place of the warehouse's own tables. Their Spark packages must be present."""
 
-from collections.abc import Mapping
+import logging
+import uuid
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from newsloom.functions.times import as_utc
 from newsloom.operators.groups import last_per_key, without_keys
-from newsloom.schemas import ARRIVAL_ORDER, ARTICLE, POSITION, conform
+from newsloom.operators.parsing import published_since
+from newsloom.schemas import (
+    ARRIVAL,
+    ARRIVAL_ORDER,
+    ARTICLE,
+    ENRICHED_ARTICLE,
+    POSITION,
+    conform,
+    record,
+)
 from newsloom.settings import Storage
-from newsloom.sources.commits import BatchMark
+from newsloom.sources.commits import BatchMark, CommitConflict
+from newsloom.sources.files import NO_SIDE_FILES, SharedFolder
 from newsloom.sources.warehouse import with_partition_columns
 
+logger = logging.getLogger(__name__)
+
+_PLAIN_FILES = ("parquet", "orc")
+_REWRITES = "/_rewrites/"
+_PARTITIONS_PER_REWRITE = 1000
+
 
 class CatalogTable:
-    """The analytical table as ``[catalog.]namespace.table`` of a provider such as Iceberg."""
+    """The table ``[catalog.]namespace.table``, which another writer may have made and filled.
+
+    A provider such as Iceberg deletes and compacts by its own commands. A table of plain files has
+    none, so its partitions are written anew and the catalog is pointed at the new files, one
+    partition at a time. Every reader then sees a partition wholly old or wholly new, and the old
+    files stay. Such a table has no transactions: nobody should append to it meanwhile.
+    """
 
-    def __init__(
-        self, spark: SparkSession, name: str, provider: str, schema: StructType, storage: Storage
-    ):
+    schema: StructType
+
+    def __init__(self, spark: SparkSession, name: str, provider: str, storage: Storage):
         self._spark = spark
         self._name = name
         self._provider = provider
-        self._schema = schema
         self._storage = storage
 
-    def create_if_absent(self) -> None:
+    def includes(self, mark: BatchMark | None) -> bool:
+        """Always false: the table keeps no marks, and writing a batch may be repeated instead."""
+        return False
+
+    def delete_published_before(self, limit: datetime) -> None:
+        if self._provider in _PLAIN_FILES:
+            expired = ~published_since(limit)
+            self._rewrite(self._rows().where(expired), keep=~expired.eqNullSafe(True))
+        else:
+            instant = f"TIMESTAMP '{as_utc(limit).isoformat()}'"
+            self._spark.sql(f"DELETE FROM {self._name} WHERE published < {instant}")
+
+    def compact(self, file_bytes: int) -> None:
+        """Merge the files of the partitions that have several of less than half ``file_bytes``."""
+        if self._provider in _PLAIN_FILES:
+            partition = self._partition_columns()
+            files = self._rows().select(*partition, "_metadata.file_path", "_metadata.file_size")
+            is_fragmented = (F.count("*") > 1) & (2 * F.avg("file_size") < file_bytes)
+            judged = files.distinct().groupBy(*partition).agg(is_fragmented.alias("is_fragmented"))
+            self._rewrite(judged.where("is_fragmented"), keep=F.lit(True))
+        elif self._provider == "iceberg":
+            catalog = self._spark.catalog.getTable(self._name).catalog
+            self._spark.sql(
+                f"CALL {catalog}.system.rewrite_data_files(table => '{self._name}',"
+                f" options => map('target-file-size-bytes', '{file_bytes}'))"
+            )
+        else:
+            logger.warning("%s was not compacted; use its provider's own tools", self._name)
+
+    def _create(self, partition_by: Sequence[str]) -> None:
         if namespace := self._name.rpartition(".")[0]:
             self._spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+        partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         self._spark.sql(
             f"""
-            CREATE TABLE IF NOT EXISTS {self._name} ({self._schema.toDDL()})
+            CREATE TABLE IF NOT EXISTS {self._name} ({self.schema.toDDL()})
             USING {self._provider}
             OPTIONS ('compression' = '{self._storage.compression}')
-            PARTITIONED BY ({", ".join(self._storage.partition_by)})
+            {partitioning}
             TBLPROPERTIES (
                 'format-version' = '2',
                 'write.parquet.compression-codec' = '{self._storage.compression}',
@@ -42,24 +98,109 @@ class CatalogTable:
             """
         )
 
-    def includes(self, mark: BatchMark | None) -> bool:
-        """Always false: the table keeps no marks, and :meth:`append` may be repeated instead."""
-        return False
+    def _rows(self) -> DataFrame:
+        self._spark.catalog.refreshTable(self._name)
+        return self._spark.table(self._name)
+
+    def _partition_columns(self) -> list[str]:
+        columns = self._spark.catalog.listColumns(self._name)
+        return [column.name for column in columns if column.isPartition]
+
+    def _rewrite(self, affected: DataFrame, keep: Column) -> None:
+        """Replace the partitions that occur in ``affected`` by their rows to ``keep``."""
+        names = self._partition_columns()
+        values = F.array(*[F.col(name).cast("string") for name in names]).cast("array<string>")
+        label = F.sha2(F.to_json(values), 256).alias("partition")
+        partitions = affected.select(label, values).distinct().toLocalIterator()
+        for some in map(dict, batched(partitions, _PARTITIONS_PER_REWRITE)):
+            chosen = label.isin(list(some))
+            rows = self._rows().where(chosen)
+            before, target = rows.count(), self._new_folder()
+            kept = rows.where(keep).select("*", label).drop(*names).hint("rebalance", "partition")
+            self._write(kept, target.path, "partition")
+            if self._rows().where(chosen).count() != before:
+                raise CommitConflict(f"{self._name} was changed by another job")
+            for digest, partition in some.items():
+                self._relocate(target.subfolder(f"partition={digest}"), dict(zip(names, partition)))
+
+    def _new_folder(self) -> SharedFolder:
+        described = self._spark.sql(f"DESCRIBE TABLE EXTENDED {self._name}").collect()
+        location = {row.col_name: row.data_type for row in described}["Location"]
+        home = location.partition(_REWRITES)[0]
+        return SharedFolder(self._spark, f"{home}{_REWRITES}{uuid.uuid4().hex}")
+
+    def _write(self, rows: DataFrame, path: str, *partition_by: str) -> None:
+        writer = rows.write.format(self._provider).partitionBy(*partition_by)
+        writer.options(compression=self._storage.compression, **NO_SIDE_FILES).save(path)
+
+    def _relocate(self, path: str, partition: Mapping[str, str | None]) -> None:
+        spec = ", ".join(f"`{name}` = {_literal(value)}" for name, value in partition.items())
+        part = f"PARTITION ({spec})" if spec else ""
+        self._spark.sql(f"ALTER TABLE {self._name} {part} SET LOCATION {_literal(path)}")
+
+
+class CatalogAnalytics(CatalogTable):
+    """The analytical table in a catalog."""
+
+    schema = ENRICHED_ARTICLE
+
+    def create_if_absent(self) -> None:
+        self._create(self._storage.partition_by)
+
+    def read(self) -> DataFrame:
+        rows = self._rows()
+        return conform(rows if "day" in rows.columns else with_partition_columns(rows), self.schema)
+
+    def read_days(self, first: date = date.min, last: date = date.max) -> DataFrame:
+        return self.read().where(F.col("day").between(first.isoformat(), last.isoformat()))
 
     def append(self, rows: DataFrame, mark: BatchMark | None = None) -> None:
-        """Add rows, except those that an earlier attempt at the same batch has stored."""
-        self._spark.catalog.refreshTable(self._name)
-        table = self._spark.table(self._name)
+        """Add rows, except those that an earlier attempt at the batch has stored on their days."""
+        table, rows = self._rows(), with_partition_columns(rows)
         if mark is not None:
-            rows = without_keys(rows, table.where(F.col("batch_id") == mark.batch_id), POSITION)
-        rows = conform(with_partition_columns(rows), table.schema)
+            day = F.coalesce(F.col("day").cast("string"), F.lit(""))
+            (days,) = rows.agg(F.collect_set(day)).first()
+            earlier = table.where(day.isin(days) & (F.col("batch_id") == mark.batch_id))
+            rows = without_keys(rows, earlier, POSITION)
+        rows = conform(rows, table.schema)
         rows.hint("rebalance", *self._storage.partition_by).write.insertInto(self._name)
 
 
+class CatalogHotTable(CatalogTable):
+    """The hot table in a catalog. If it lacks the arrival columns, the last batch wins."""
+
+    schema = record(ARTICLE, ARRIVAL)
+
+    def create_if_absent(self) -> None:
+        self._create(())
+
+    def read(self, *columns: str) -> DataFrame:
+        return conform(self._rows(), self.schema).select(*(columns or self.schema.names))
+
+    def read_key(self, article_id: str) -> DataFrame:
+        return self.read().where(F.col("id") == article_id)
+
+    def upsert(self, rows: DataFrame, mark: BatchMark | None = None) -> None:
+        """Merge rows in. Plain files are rewritten whole, which suits only a small table."""
+        kinds = self._rows().schema
+        both = conform(rows, self.schema).withColumn("is_new", F.lit(True))
+        both = both.unionByName(self.read(), allowMissingColumns=True)
+        current = last_per_key(both, ["id"], ARRIVAL_ORDER)
+        if self._provider in _PLAIN_FILES:
+            target = self._new_folder()
+            self._write(conform(current, kinds), target.path)
+            self._relocate(target.path, {})
+        else:
+            changes = conform(current.where("is_new"), kinds).alias("changes")
+            merge = changes.mergeInto(self._name, F.expr(f"{self._name}.id = changes.id"))
+            merge.whenMatched().updateAll().whenNotMatched().insertAll().merge()
+
+
 class KeyedConnector:
-    """The hot table in a store such as Cassandra, where writing a key again replaces its row."""
+    """The hot table in a store such as Cassandra, where a key's latest write time wins."""
 
-    def __init__(self, data_source: str, options: Mapping[str, str]):
+    def __init__(self, spark: SparkSession, data_source: str, options: Mapping[str, str]):
+        self._spark = spark
         self._data_source = data_source
         self._options = options
 
@@ -70,8 +211,23 @@ class KeyedConnector:
         """Always false: the store keeps no marks, and :meth:`upsert` may be repeated instead."""
         return False
 
+    def read(self, *columns: str) -> DataFrame:
+        rows = self._spark.read.format(self._data_source).options(**self._options).load()
+        return conform(rows, ARTICLE).select(*(columns or ARTICLE.names))
+
+    def read_key(self, article_id: str) -> DataFrame:
+        return self.read().where(F.col("id") == article_id)
+
     def upsert(self, rows: DataFrame, mark: BatchMark | None = None) -> None:
-        """Send each id's last arrival only, as the store can't order the writes of one batch."""
+        """Send each id's last arrival, timed by that arrival so that no older one replaces it."""
         articles = last_per_key(rows.select(*ARTICLE.names, *ARRIVAL_ORDER), ["id"], ARRIVAL_ORDER)
-        writer = articles.select(*ARTICLE.names).write.format(self._data_source)
+        timed = articles.select(*ARTICLE.names, F.unix_micros("arrived_at").alias("write_time"))
+        writer = timed.write.format(self._data_source).option("writetime", "write_time")
         writer.options(**self._options).save(mode="append")
+
+    def delete_published_before(self, limit: datetime) -> None:
+        logger.warning("the external hot store was not purged; give its rows a time to live")
+
+
+def _literal(text: str | None) -> str:
+    return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,6 +1,7 @@
 """Small records and folder listings on any Hadoop file system."""
 
 import json
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,7 @@ class SharedFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._jvm = spark._jvm
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -54,21 +56,25 @@ class SharedFolder:
             self._fs.rename(self._at(draft), self._at(name))
         return self.read_record(name)
 
-    def subfolders(self, name: str, depth: int) -> list[str]:
-        """The ``column=value`` folders that lie exactly ``depth`` levels below ``name``."""
-        found = [name] if self._fs.exists(self._at(name)) else []
-        for _ in range(depth):
-            found = [
-                f"{parent}/{child}"
-                for parent in found
-                for status in self._fs.listStatus(self._at(parent))
-                if "=" in (child := status.getPath().getName())
-            ]
-        return found
+    def matching(self, pattern: str) -> list[str]:
+        """The names that match a glob pattern. They cross from the JVM as one text."""
+        root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        statuses = self._fs.globStatus(self._hadoop_path(f"{root}/{pattern}"))
+        if not statuses:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        text = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        levels = pattern.count("/") + 1
+        return ["/".join(path.split("/")[-levels:]) for path in text.split("\0")]
+
+    def subfolder(self, name: str) -> str:
+        """The path of a subfolder, which is made if it is absent."""
+        self._fs.mkdirs(self._at(name))
+        return f"{self.path}/{name}"
 
     def temporary_subfolder(self, prefix: str) -> str:
         """Make a new, uniquely named subfolder that is removed when the application ends."""
         name = f"{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._at(name))
+        path = self.subfolder(name)
         self._fs.deleteOnExit(self._at(name))
-        return f"{self.path}/{name}"
+        return path

@@ -1,29 +1,33 @@
 """A table that holds the newest version, or the newest few, of every key."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from contextlib import suppress
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsloom.operators.groups import last_per_key, with_keys
-from newsloom.schemas import conform
+from newsloom.schemas import INT, conform, record
+from newsloom.scratch import cached
+from newsloom.session import is_single_machine
 from newsloom.sources.commits import BatchMark, CommitConflict
-from newsloom.sources.table import FolderSize, Table
+from newsloom.sources.table import Table
 
-MAX_LAYERS = 8
+_BUCKETS_RECORD = "_definitions/buckets"
+_ATTEMPTS = 10
 
 
 class KeyedTable:
-    """Upserts whose cost follows the batch and not the table.
+    """A table partitioned by a hash of the key, whose files hold exactly the current rows.
 
-    An upsert writes its rows as one more layer, and reading picks each key's greatest ``version``
-    from all layers; equal versions are settled by ``tiebreak``. Because the version is in the
-    row, neither the order of upserts nor repeating one matters. Layers of similar size are merged
-    as they pile up, so a row is rewritten only a logarithmic number of times.
+    An upsert rewrites the buckets that its keys fall in, keeping each key's ``keep`` greatest
+    values of ``version``; equal versions are settled by ``tiebreak``. Because the version is in
+    the row, neither the order of upserts nor repeating one matters. Reading is a plain scan.
 
-    Files are sorted by key and carry a Bloom filter on it, which serves lookups of single keys.
+    ``bucket_by`` may name a part of the key, to keep related rows together. The first write fixes
+    the number of ``buckets``, by default one for each task of a shuffle.
     """
 
     def __init__(
@@ -36,100 +40,128 @@ class KeyedTable:
         version: Sequence[str],
         tiebreak: Sequence[str] = (),
         keep: int = 1,
+        bucket_by: Sequence[str] = (),
+        buckets: int | None = None,
     ):
         self.key = tuple(key)
+        self.schema = schema
         self._version = tuple(version)
         self._order = (*version, *tiebreak)
         self._keep = keep
+        self._bucket_by = tuple(bucket_by or key)
+        self._wanted_buckets = buckets
         bloom_filter = {
             f"parquet.bloom.filter.enabled#{self.key[0]}": "true",
             "parquet.bloom.filter.adaptive.enabled": "true",
         }
-        self.layers = Table(spark, path, schema, sort_by=key, options=bloom_filter)
+        stored = record(schema, bucket=INT)
+        self.buckets = Table(
+            spark, path, stored, partition_by=["bucket"], sort_by=key, options=bloom_filter
+        )
 
     def create_if_absent(self) -> None:
-        self.layers.create_if_absent()
+        self.buckets.create_if_absent()
 
     def includes(self, mark: BatchMark | None) -> bool:
-        return self.layers.includes(mark)
+        return self.buckets.includes(mark)
 
     def read(self, *columns: str) -> DataFrame:
-        """The current rows. Naming ``columns`` keeps the others out of the scan and the shuffle."""
-        return self._current(self.layers.folders(), columns)
+        """The current rows, with the named ``columns`` or all."""
+        return self.buckets.read().select(*(columns or self.schema.names))
 
     def read_ranked(self) -> DataFrame:
         """The current rows with their ``version_rank``, 1 being a key's newest."""
-        return self._ranked(self.read())
+        return self._ranked(self.read(), self.key)
+
+    def read_key(self, *values: object) -> DataFrame:
+        """The rows with these values in the columns that pick the bucket, from that bucket alone."""
+        wanted = dict(zip(self._bucket_by, map(F.lit, values), strict=True))
+        rows = self._buckets_of(self.buckets.spark.range(0, 1, 1, 1).withColumns(wanted))
+        for name, value in wanted.items():
+            rows = rows.where(F.col(name) == value)
+        return rows
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the given keys; only these pass through the merge of the layers."""
-        return self._newest(with_keys(self.layers.read(), keys, self.key))
+        """The current rows of the given keys. Only their buckets are opened."""
+        return with_keys(self._buckets_of(keys), keys, self.key)
 
     def upsert(self, rows: DataFrame, mark: BatchMark | None = None) -> None:
         """Merge rows in. A row without version columns is older than any that has them."""
-        self.upsert_distinct(self._newest(conform(rows, self.layers.schema)), mark)
+        self.upsert_distinct(self._newest(conform(rows, self.schema)), mark)
 
     def upsert_distinct(self, rows: DataFrame, mark: BatchMark | None = None) -> None:
-        """Merge rows of which none outdates another, such as an aggregate's, without a shuffle."""
-        self.layers.append(rows, mark)
-        layers = self.layers.folders()
-        if len(layers) > MAX_LAYERS:
-            smallest = _layers_of_like_size(self.layers.sizes(layers))
-            # If maintenance rewrote these layers meanwhile, they need no merging any more.
+        """Merge rows of which none outdates another, such as an aggregate's."""
+        rows = self._bucketed(conform(rows, self.schema))
+        if not self.buckets.folders():
             with suppress(CommitConflict):
-                self.layers.replace(smallest, self._current(smallest))
+                return self.buckets.replace_partitions([], self.buckets.stage(rows), mark)
+
+        def merge() -> None:
+            touched = self.buckets.folders_matching(rows)
+            both = rows.unionByName(self.buckets.read(touched)).repartition("bucket")
+            merged = self._ranked(both, ["bucket", *self.key])
+            self.buckets.replace_partitions(touched, self.buckets.stage(merged, as_is=True), mark)
+
+        with cached(rows):
+            _despite_conflicts(merge)
+
+    def overwrite_distinct(self, rows: DataFrame) -> None:
+        """Replace the whole table by rows of which none outdates another."""
+        self.buckets.overwrite(self._bucketed(conform(rows, self.schema)))
 
     def delete(self, condition: Column) -> None:
-        """Delete the current rows for which ``condition`` is true, with their older versions.
-
-        Upserts may go on meanwhile. Layers that they merge can't be swapped any more, but holding
-        their rows twice does no harm, so the table is then simply checked once more.
-        """
-        while True:
-            layers = self.layers.folders()
-            rows = self._current(layers)
-            if rows.where(condition).isEmpty():
-                return
-            kept = self.layers.stage(rows.where(~condition.eqNullSafe(True)))
-            unmerged = set(layers).intersection(self.layers.folders())
-            self.layers.log.commit(add=kept, remove=unmerged)
-            if len(unmerged) == len(layers):
-                return
-
-    def _current(self, layers: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
-        columns = columns or self.layers.schema.names
-        rows = self.layers.read(layers)
-        if len(layers) > 1:
-            rows = self._newest(rows.select(*dict.fromkeys([*self.key, *self._order, *columns])))
-        return rows.select(*columns)
+        """Delete the rows for which ``condition`` is true, rewriting only their buckets."""
+
+        def rewrite() -> None:
+            if touched := self.buckets.folders_matching(self.buckets.read().where(condition)):
+                kept = self.buckets.read(touched).where(~condition.eqNullSafe(True))
+                self.buckets.replace_partitions(touched, self.buckets.stage(kept, as_is=True))
+
+        _despite_conflicts(rewrite)
+
+    @cached_property
+    def _bucket_count(self) -> int:
+        spark = self.buckets.spark
+        tasks = spark.sparkContext.defaultParallelism
+        if not is_single_machine(spark):
+            tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        proposed = {"buckets": self._wanted_buckets or tasks}
+        return self.buckets.root.publish_record(_BUCKETS_RECORD, proposed)["buckets"]
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.xxhash64(*self._bucket_by), F.lit(self._bucket_count))
+        return rows.withColumn("bucket", bucket.cast("int"))
+
+    def _buckets_of(self, keys: DataFrame) -> DataFrame:
+        folders = self.buckets.folders() and self.buckets.folders_matching(self._bucketed(keys))
+        return self.buckets.read(folders).drop("bucket")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
+        """Reduce any number of rows per key; tasks drop outdated ones before the shuffle."""
         if self._keep == 1:
             return last_per_key(rows, self.key, self._order)
         # Where a version can be overwritten, any number of rows may share it; settle those first.
         if self._order != self._version:
             rows = last_per_key(rows, [*self.key, *self._version], self._order)
-        return self._ranked(rows).drop("version_rank")
+        return self._ranked(rows, self.key)
 
-    def _ranked(self, rows: DataFrame) -> DataFrame:
-        """One copy of each of a key's newest versions. Tasks drop older ones before the shuffle."""
-        newest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc, self._version))
+    def _ranked(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The winning row of each of a key's newest versions."""
+        newest_first = Window.partitionBy(*key).orderBy(*map(F.desc, self._version))
+        winner_first = Window.partitionBy(*key).orderBy(*map(F.desc, self._order))
         rank = F.col("version_rank")
         return (
             rows.withColumn("version_rank", F.dense_rank().over(newest_first))
             .where(rank <= self._keep)
-            .withColumn("_copy", F.lag(rank, default=0).over(newest_first) == rank)
-            .where(~F.col("_copy"))
-            .drop("_copy")
+            .withColumn("_beaten", F.lag(rank, default=0).over(winner_first) == rank)
+            .where(~F.col("_beaten"))
+            .drop("_beaten")
         )
 
 
-def _layers_of_like_size(sizes: Mapping[str, FolderSize]) -> list[str]:
-    """The layers up to the largest one that the smaller ones outweigh, and at least two."""
-    by_size = sorted(sizes, key=lambda layer: sizes[layer].bytes)
-    count, smaller = 2, 0
-    for place, layer in enumerate(by_size, start=1):
-        if sizes[layer].bytes <= smaller:
-            count = place
-        smaller += sizes[layer].bytes
-    return by_size[:count]
+def _despite_conflicts(change: Callable[[], None]) -> None:
+    """Make a change, and make it anew if another job has rewritten the same buckets meanwhile."""
+    for _ in range(_ATTEMPTS - 1):
+        with suppress(CommitConflict):
+            return change()
+    change()

@@ -125,6 +125,10 @@ class Table:
         scans = [self._scan(group, digested) for digested, group in by_digested.items()]
         return reduce(DataFrame.unionByName, scans)
 
+    def read_days(self, first: date = date.min, last: date = date.max) -> DataFrame:
+        """The rows of a range of days. No other folder is opened."""
+        return self.read(self.folders_of_days(first, last))
+
     def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose ``keys`` the table doesn't hold yet.
 
@@ -142,22 +146,28 @@ class Table:
         """Swap the folders for new rows. What others append meanwhile stays."""
         self.log.commit(add=self.stage(rows), remove=folders)
 
+    def replace_partitions(
+        self, folders: Iterable[str], staged: Iterable[str], mark: BatchMark | None = None
+    ) -> None:
+        """Swap the folders for staged ones, unless another job has written to their partitions."""
+        self.log.commit(add=staged, remove=folders, mark=mark, whole_partitions=True)
+
     def overwrite(self, rows: DataFrame) -> None:
         self.replace(self.folders(), rows)
 
-    def stage(self, rows: DataFrame) -> list[str]:
+    def stage(self, rows: DataFrame, as_is: bool = False) -> list[str]:
         """Write rows to new folders, which no reader sees until they are committed.
 
-        Rows are clustered by partition to get few files. The clustering is a rebalance, which
-        Spark splits over several tasks where one partition is large. Columns that the rows lack
-        are not written, and read as null.
+        Rows are clustered by partition to get few files, unless they are to be taken ``as_is``.
+        The clustering is a rebalance, which Spark splits over several tasks where one partition is
+        large. Columns that the rows lack are not written, and read as null.
         """
         given = set(rows.columns)
         rows = conform(rows, StructType([field for field in self.schema if field.name in given]))
         for name in self._text_partitions:
             value, label = F.col(name), self._label(name)
             rows = rows.withColumns({f"_{name}": F.when(label != value, value), name: label})
-        if self.partition_by:
+        if self.partition_by and not as_is:
             rows = rows.hint("rebalance", *self.partition_by)
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self._sort_by)
@@ -167,7 +177,7 @@ class Table:
         defaults = _PARTITIONED_WRITE_DEFAULTS if self.partition_by else _WRITE_DEFAULTS
         with session_defaults(rows.sparkSession, defaults):
             writer.partitionBy(*self.partition_by).save(f"{self.root.path}/{target}")
-        return self.root.subfolders(target, len(self.partition_by))
+        return self.root.matching(target + "/*=*" * len(self.partition_by))
 
     def sizes(self, folders: Sequence[str]) -> dict[str, FolderSize]:
         """The files and bytes in each folder, listed by the executors; no file is opened."""
@@ -179,12 +189,6 @@ class Table:
         totals = self._load(reader, folders).groupBy(folder).agg(F.count("*"), F.sum("length"))
         return {name: FolderSize(files, size) for name, files, size in totals.collect()}
 
-    def unused_folders(self) -> list[str]:
-        """Paths that were replaced, or belong to a write that failed or is still running."""
-        on_disk = self.root.subfolders(self._section, 1 + len(self.partition_by))
-        current = self.log.snapshot().folders
-        return [f"{self.root.path}/{folder}" for folder in on_disk if folder not in current]
-
     def _label(self, name: str) -> Column:
         value = F.col(name)
         if name not in self._text_partitions:

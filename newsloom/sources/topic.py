@@ -1,21 +1,22 @@
 """The topic of article messages, on Kafka or as a folder of Parquet files."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.times import instant
 from newsloom.schemas import MESSAGE
 from newsloom.settings import Source
 
-_FILE_PATH = "_metadata.file_path"
 _FOLDER_OPTIONS = {"recursiveFileLookup": "true"}
 
 
-def open_topic(spark: SparkSession, source: Source, skip_files: Sequence[str] = ()) -> DataFrame:
-    """The topic as a stream with the columns of ``MESSAGE``."""
+def open_topic(spark: SparkSession, source: Source, skipped: str | None = None) -> DataFrame:
+    """The topic as a stream with the columns of ``MESSAGE``.
+
+    ``skipped`` is a table from :func:`note_files_to_skip`.
+    """
     if source.format == "kafka":
         # A topic has far fewer partitions than a cluster has cores, so Spark is to split them.
         cores = spark.sparkContext.defaultParallelism
@@ -23,18 +24,27 @@ def open_topic(spark: SparkSession, source: Source, skip_files: Sequence[str] =
         return from_kafka(reader.options(**kafka_options(source)).load())
     reader = spark.readStream.schema(MESSAGE).options(**_FOLDER_OPTIONS | source.options)
     messages = reader.parquet(source.location)
-    return messages.where(~F.col(_FILE_PATH).isin(*skip_files)) if skip_files else messages
+    if skipped is None:
+        return messages
+    filed = messages.withColumn("file", _file_digest())
+    return filed.join(spark.read.parquet(skipped), "file", "left_anti").drop("file")
 
 
-def files_to_skip(spark: SparkSession, source: Source) -> list[str]:
-    """The files that a new consumer passes over: all present, if it starts at ``latest``.
+def note_files_to_skip(spark: SparkSession, source: Source, path: str) -> str | None:
+    """Write the table of the files that a new consumer passes over, and return its ``path``.
 
-    Kafka keeps start positions itself.
+    At ``latest`` these are all that are present. There is no table for ``earliest``, nor for
+    Kafka, which keeps start positions itself.
     """
     if source.format == "kafka" or source.start_position == "earliest":
-        return []
+        return None
     files = spark.read.format("binaryFile").options(**_FOLDER_OPTIONS).load(source.location)
-    return [path for (path,) in files.select(_FILE_PATH).collect()]
+    files.select(_file_digest().alias("file")).hint("rebalance").write.parquet(path)
+    return path
+
+
+def _file_digest() -> Column:
+    return F.unhex(F.md5("_metadata.file_path"))
 
 
 def kafka_options(source: Source) -> dict[str, str]:

@@ -14,12 +14,16 @@ from newsloom.schemas import (
     CELL,
     ENRICHED_ARTICLE,
     LONG,
+    POSITION,
+    POSITIONED,
     QUARANTINED_MESSAGE,
     STORED_ARTICLE,
     STRING,
     record,
 )
 from newsloom.settings import Storage
+from newsloom.sources.commits import CommitLog
+from newsloom.sources.files import SharedFolder
 from newsloom.sources.keyed import KeyedTable
 from newsloom.sources.table import Table
 from newsloom.sources.tiers import TierStore
@@ -37,8 +41,8 @@ def with_partition_columns(articles: DataFrame) -> DataFrame:
 class AnalyticsTable(Table):
     """Every version of every article. The table derives its partition columns itself."""
 
-    def stage(self, rows: DataFrame) -> list[str]:
-        return super().stage(with_partition_columns(rows))
+    def stage(self, rows: DataFrame, as_is: bool = False) -> list[str]:
+        return super().stage(with_partition_columns(rows), as_is)
 
 
 class Warehouse:
@@ -81,18 +85,21 @@ class Warehouse:
             key=["id"],
             version=ARRIVAL_ORDER,
             tiebreak=["revision"],
+            buckets=self._storage.buckets,
         )
 
     def cells(self) -> KeyedTable:
-        """The last versions of every field of every article."""
+        """The last versions of every field of every article. Messages outrank imported puts."""
         return KeyedTable(
             self.spark,
-            self.path("cells"),
-            CELL,
+            self.path(self._storage.cell_table),
+            record(CELL, POSITIONED),
             key=["row_key", "qualifier"],
             version=["written_at"],
-            tiebreak=["put_id"],
-            keep=KEPT_VERSIONS,
+            tiebreak=[*POSITION, "put_id"],
+            keep=self._storage.cell_versions,
+            bucket_by=["row_key"],
+            buckets=self._storage.buckets,
         )
 
     def tiers(self) -> TierStore:
@@ -118,3 +125,11 @@ class Warehouse:
 
     def recent_view(self) -> Table:
         return self.table("recent_articles", record(record(position=LONG), ARTICLE))
+
+    def unused_folders(self) -> list[str]:
+        """The folders that no table reads any more, the batches' and consumers' tables included."""
+        root = SharedFolder(self.spark, self.path(""))
+        places = ("*", "batches/*", "consumers/*/*")
+        logs = [log for place in places for log in root.matching(f"{place}/_commits")]
+        tables = [SharedFolder(self.spark, self.path(log.rpartition("/")[0])) for log in logs]
+        return [path for table in tables for path in CommitLog(table).unused_folders()]

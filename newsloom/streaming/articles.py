@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from newsloom.operators.groups import last_per_key
 from newsloom.operators.parsing import parse_dated
-from newsloom.operators.reconciliation import classify_updates
+from newsloom.operators.reconciliation import classify_updates, with_content_digest
 from newsloom.operators.serving import RECENT_LIMIT, most_recent
 from newsloom.schemas import (
     ARRIVAL,
     ARRIVAL_ORDER,
+    BINARY,
     DATE,
     INT,
     LONG,
@@ -25,7 +27,7 @@ from newsloom.sources.commits import BatchMark
 from newsloom.sources.keyed import KeyedTable
 from newsloom.sources.table import Table
 from newsloom.sources.warehouse import KEPT_VERSIONS, with_partition_columns
-from newsloom.streaming.consumer import AppendingConsumer, Consumer
+from newsloom.streaming.consumer import STATE_ON_DISK, AppendingConsumer, Consumer
 
 
 def _table_by_id(spark: SparkSession, path: str, keep: int = 1, **columns: DataType) -> KeyedTable:
@@ -63,8 +65,8 @@ class VersionKeeper(Consumer):
 class PartitionCounts(Consumer):
     """Counts the current articles per day and category as corrections move them about.
 
-    A batch looks up where its ids stood, takes them out of those counts and adds them where they
-    stand now. Only the counts that change are written.
+    A batch looks up in its own buckets where its ids stood, takes them out of those counts and adds
+    them where they stand now. Only the counts that change are written.
     """
 
     name = "partition_counts"
@@ -118,36 +120,41 @@ class PartitionCounts(Consumer):
         return self.counts.read("day", "category", "articles").where(F.col("articles") > 0)
 
 
-class RecentList(Consumer):
+class RecentList(AppendingConsumer):
     """Keeps the list of the newest articles current.
 
-    Usually the next list is the best of the last list and the batch's articles. Only when a
-    correction moves a listed article back in time are all articles ranked again.
+    Spark's state store holds each id's last message, so a batch brings the current rows of its
+    ids without a look at any table. Usually the next list is the best of those and the last list.
+    Only when a correction moves a listed article back in time is the log of all rows ranked again.
     """
 
     name = "recent_articles"
+    output_mode = "update"
+    sql_defaults = STATE_ON_DISK
+    _article = record(id=STRING, title=STRING, url=STRING, published=TIMESTAMP)
+    schema = record(_article, ARRIVAL)
 
     def __init__(self, spark: SparkSession, source: Source, folder: str, limit: int = RECENT_LIMIT):
         super().__init__(spark, source, folder)
         self._limit = limit
-        content = {"title": STRING, "url": STRING, "published": TIMESTAMP}
-        self.articles = _table_by_id(spark, f"{folder}/articles", **content)
-        self.table = Table(spark, f"{folder}/list", record(position=INT, id=STRING, **content))
+        self.list = Table(spark, f"{folder}/list", record(record(position=INT), self._article))
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return _articles(messages, "title", "url")
+        return last_per_key(_articles(messages, "title", "url"), ["id"], ARRIVAL_ORDER)
 
     def store(self, batch: DataFrame, mark: BatchMark) -> None:
         with cached(batch):
-            self.articles.upsert(batch, mark)
-            listed = self.table.read()
-            ids = batch.select("id").union(listed.select("id"))
-            with cached(self.articles.lookup(ids)) as near:
-                candidates = self.articles.read() if _moved_back(listed, near) else near
-                self.table.overwrite(most_recent(candidates, self._limit))
+            super().store(batch, mark)
+            listed = self.list.read()
+            if _moved_back(listed, batch):
+                candidates = self.table.read()
+            else:
+                candidates = batch.unionByName(listed, allowMissingColumns=True)
+            current = last_per_key(candidates, ["id"], ARRIVAL_ORDER)
+            self.list.overwrite(most_recent(current.select(*self._article.names), self._limit))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.list.read()
 
 
 def _moved_back(listed: DataFrame, current: DataFrame) -> bool:
@@ -157,7 +164,10 @@ def _moved_back(listed: DataFrame, current: DataFrame) -> bool:
 
 
 class UpdateClassifier(AppendingConsumer):
-    """Marks each message as new, unchanged, a correction or stale against a fixed snapshot."""
+    """Marks each message as new, unchanged, a correction or stale against a fixed snapshot.
+
+    The snapshot is digested once, into a keyed table of which a batch opens its own buckets.
+    """
 
     name = "classify_updates"
     schema = record(
@@ -166,12 +176,14 @@ class UpdateClassifier(AppendingConsumer):
 
     def __init__(self, spark: SparkSession, source: Source, folder: str, snapshot: DataFrame):
         super().__init__(spark, source, folder)
-        self._snapshot = snapshot
+        digest = record(id=STRING, published=TIMESTAMP, content=BINARY)
+        self.digests = KeyedTable(spark, f"{folder}/digests", digest, key=["id"], version=[])
+        self.digests.overwrite_distinct(with_content_digest(snapshot))
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        fields = ("id", "title", "description", "url")
-        return parse_dated(messages, *fields).select(*POSITION, *fields, "published")
+        parsed = parse_dated(messages, "id", "title", "description", "url")
+        return with_content_digest(parsed).select(*POSITION, "id", "published", "content")
 
     def store(self, batch: DataFrame, mark: BatchMark) -> None:
         with cached(batch):
-            super().store(classify_updates(batch, self._snapshot), mark)
+            super().store(classify_updates(batch, self.digests.lookup(batch)), mark)

@@ -2,6 +2,7 @@
 
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,20 @@ from newsloom.settings import Source
 from newsloom.sources.commits import BatchMark
 from newsloom.sources.files import SharedFolder
 from newsloom.sources.table import Table
-from newsloom.sources.topic import files_to_skip, open_topic
+from newsloom.sources.topic import note_files_to_skip, open_topic
 
 BATCHES_PER_COMPACTION = 100
 
+# State that grows with the topic belongs on disk, and is checkpointed as changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows costs a second read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 _POLL_SECONDS = 0.05
 
 
@@ -54,7 +65,7 @@ class Consumer(ABC):
     def start(self, trigger_interval: str | None = None) -> StreamingQuery:
         """Start in the background: at an interval, or else until the topic's present end."""
         first_start = self._first_start()
-        rows = self.transform(open_topic(self.spark, self.source, first_start["skipped_files"]))
+        rows = self.transform(open_topic(self.spark, self.source, first_start["skipped"]))
         writer = (
             rows.writeStream.queryName(f"{self.name}-{first_start['writer'][:8]}")
             .outputMode(self.output_mode)
@@ -74,12 +85,18 @@ class Consumer(ABC):
         with session_defaults(self.spark, defaults):
             return writer.start()
 
-    def run(self, trigger_interval: str | None = None) -> None:
-        """Start and wait. A failed batch or an interrupt stops the stream and is passed on."""
+    def run(
+        self, trigger_interval: str | None = None, meanwhile: Callable[[], None] = lambda: None
+    ) -> None:
+        """Start and wait, calling ``meanwhile`` again and again.
+
+        A failed batch or an interrupt stops the stream and is passed on.
+        """
         query = self.start(trigger_interval)
         try:
             # Waiting here and not in the JVM lets an interrupt arrive as a KeyboardInterrupt.
             while query.isActive:
+                meanwhile()
                 sleep(_POLL_SECONDS)
             query.awaitTermination()
         finally:
@@ -89,8 +106,9 @@ class Consumer(ABC):
         """What was decided when the consumer first started, and holds for all restarts."""
         if self.progress.has_record("first-start"):
             return self.progress.read_record("first-start")
-        skipped = files_to_skip(self.spark, self.source)
-        decided = {"writer": uuid.uuid4().hex, "skipped_files": skipped}
+        writer = uuid.uuid4().hex
+        path = f"{self.progress.path}/skipped-{writer}"
+        decided = {"writer": writer, "skipped": note_files_to_skip(self.spark, self.source, path)}
         return self.progress.publish_record("first-start", decided)
 
 

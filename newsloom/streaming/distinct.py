@@ -11,31 +11,30 @@ from newsloom.functions.times import period_start
 from newsloom.operators.groups import top_per_key
 from newsloom.operators.parsing import parse_messages
 from newsloom.schemas import LONG, MESSAGE, POSITION, STRING, TIMESTAMP, record
-from newsloom.streaming.consumer import AppendingConsumer
+from newsloom.streaming.consumer import STATE_ON_DISK, AppendingConsumer
 from newsloom.streaming.totals import RunningTotals
 
-# State that grows with the topic belongs on disk, and is checkpointed as changes.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the state's rows costs a second read for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+# Expired state can wait for the next batch with messages.
+_DEFAULTS = STATE_ON_DISK | {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 _SALTS = 256
 _STEP_SECONDS = 6 * 3600
 
 
 def thinned_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stream with at least one, and at most a few hundred, rows for each value of ``keys``.
+    """The stream with at least one, and per hour at most a few hundred, rows for each ``keys``.
 
     Spark's stream de-duplication sends all copies of a value to one task. This pass, salted by
-    position, goes before it so that a flood of copies is shared among all tasks.
+    position, goes before it so that a flood of copies is shared among all tasks. Its state expires
+    by the time of the batch, not of the message, so no message is ever too late.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*POSITION), F.lit(_SALTS)))
-    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt")
+    salt = F.pmod(F.xxhash64(*POSITION), F.lit(_SALTS))
+    return (
+        rows.withColumns({"_salt": salt, "_batch_time": F.current_timestamp()})
+        .withWatermark("_batch_time", "1 hour")
+        .dropDuplicatesWithinWatermark([*keys, "_salt"])
+        .drop("_salt", "_batch_time")
+    )
 
 
 class ResendFilter(AppendingConsumer):
@@ -45,7 +44,7 @@ class ResendFilter(AppendingConsumer):
     """
 
     name = "drop_resends"
-    sql_defaults = STATE_ON_DISK
+    sql_defaults = _DEFAULTS
     schema = MESSAGE
 
     def transform(self, messages: DataFrame) -> DataFrame:
@@ -60,9 +59,10 @@ class TagWindows(RunningTotals):
     """Counts the distinct articles of every tag in 24-hour windows that start every six hours."""
 
     name = "tag_windows"
-    sql_defaults = STATE_ON_DISK
+    sql_defaults = _DEFAULTS
     groups = record(window_start=TIMESTAMP, tag=STRING)
     totals = record(articles=LONG)
+    bucket_by = ("window_start",)
 
     def transform(self, messages: DataFrame) -> DataFrame:
         uses = (

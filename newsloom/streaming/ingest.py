@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from newsloom.jobs.ingest import ArticleWriter
 from newsloom.operators.parsing import parse_messages, sorts_after_cutoff
+from newsloom.operators.versions import puts_from_messages
 from newsloom.schemas import ARRIVAL, ARRIVAL_ORDER, WIRE_ARTICLE, record
 from newsloom.scratch import cached
 from newsloom.settings import Settings
@@ -38,7 +39,10 @@ class _Service(Consumer):
 
 
 class Ingest(_Service):
-    """Streams the topic through an :class:`ArticleWriter`, storing each message exactly once."""
+    """Streams the topic through an :class:`ArticleWriter`, storing each message exactly once.
+
+    It compacts as it goes, so the number of folders follows the data and not the number of batches.
+    """
 
     def __init__(self, spark: SparkSession, settings: Settings):
         super().__init__(spark, settings, settings.name)
@@ -46,6 +50,8 @@ class Ingest(_Service):
 
     def store(self, batch: DataFrame, mark: BatchMark) -> None:
         self.writer.write(batch, *self.batch_times(mark), mark)
+        if (mark.batch_id + 1) % self.settings.storage.compact_every == 0:
+            self.writer.compact()
 
     def read(self) -> DataFrame:
         """The metrics of each batch. The articles are in the tables of ``writer``."""
@@ -66,6 +72,7 @@ class VerbatimHotIngest(_Service):
             record(WIRE_ARTICLE, ARRIVAL),
             key=["id"],
             version=ARRIVAL_ORDER,
+            buckets=settings.storage.buckets,
         )
 
     def transform(self, messages: DataFrame) -> DataFrame:
@@ -82,3 +89,22 @@ class VerbatimHotIngest(_Service):
 
     def read(self) -> DataFrame:
         return self.table.read(*WIRE_ARTICLE.names)
+
+
+class CellIngest(_Service):
+    """Puts every article into the cell table field by field, which keeps the last few versions."""
+
+    def __init__(self, spark: SparkSession, settings: Settings):
+        super().__init__(spark, settings, f"{settings.name}_cells")
+        self.table = self.warehouse.cells()
+        self.table.create_if_absent()
+
+    def transform(self, messages: DataFrame) -> DataFrame:
+        return puts_from_messages(parse_messages(messages))
+
+    def store(self, batch: DataFrame, mark: BatchMark) -> None:
+        self.table.upsert(batch, mark)
+
+    def read(self) -> DataFrame:
+        kept = self.table.read_ranked()
+        return kept.select(*self.table.key, "version_rank", "written_at", "cell_value")

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.labels import declared_category
-from newsloom.learning.classifier import predict
+from newsloom.learning.classifier import Classifier
 from newsloom.operators.parsing import parse_messages
-from newsloom.schemas import POSITIONED, STRING, record
+from newsloom.schemas import POSITION, POSITIONED, STRING, record
 from newsloom.settings import Source
+from newsloom.sources.commits import BatchMark
 from newsloom.streaming.consumer import AppendingConsumer
 
 
@@ -19,9 +20,12 @@ class CategorySuggester(AppendingConsumer):
 
     def __init__(self, spark: SparkSession, source: Source, folder: str, model_path: str):
         super().__init__(spark, source, folder)
-        self._model_path = model_path
+        self._model = Classifier(spark, model_path)
 
     def transform(self, messages: DataFrame) -> DataFrame:
         parsed = parse_messages(messages, ["id", "title", "description", "category"])
         lacking = F.col("well_formed") & declared_category(F.col("category")).isNull()
-        return predict(parsed.where(lacking), self._model_path).select(*self.schema.names)
+        return parsed.where(lacking).select(*POSITION, "id", "title", "description", "category")
+
+    def store(self, batch: DataFrame, mark: BatchMark) -> None:
+        super().store(self._model.predict(batch, *POSITION, "id", "category"), mark)

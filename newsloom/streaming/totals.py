@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsloom.functions.payloads import decode_utf8
-from newsloom.functions.times import period_number, utc_hour
-from newsloom.operators.parsing import parse_dated, published_since
+from newsloom.functions.times import instant, period_number, utc_hour
+from newsloom.operators.parsing import parse_dated
 from newsloom.schemas import LONG, STRING, TIMESTAMP, record
 from newsloom.settings import Retention, Source
 from newsloom.sources.commits import BatchMark
@@ -20,18 +20,25 @@ class RunningTotals(Consumer):
     """A streaming aggregation whose changed groups are upserted into a table after each batch.
 
     Spark holds one state row per group and reduces each task's rows before the shuffle. There is
-    no watermark, because partitions may lag by any time and no message may be dropped.
+    no watermark, because partitions may lag by any time and no message may be dropped. Where
+    groups have a time, the table is bucketed by it, so that a batch rewrites only a few buckets.
     """
 
     output_mode = "update"
     groups: StructType
     totals: StructType
+    bucket_by: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, source: Source, folder: str):
         super().__init__(spark, source, folder)
         schema = record(self.groups, self.totals, batch_id=LONG)
         self.table = KeyedTable(
-            spark, f"{folder}/totals", schema, key=self.groups.names, version=["batch_id"]
+            spark,
+            f"{folder}/totals",
+            schema,
+            key=self.groups.names,
+            version=["batch_id"],
+            bucket_by=self.bucket_by,
         )
 
     def store(self, batch: DataFrame, mark: BatchMark) -> None:
@@ -42,7 +49,10 @@ class RunningTotals(Consumer):
 
 
 class FeedTotals(RunningTotals):
-    """Per feed: all, hot and malformed messages, their bytes and the last arrival."""
+    """Per feed: all, hot and malformed messages, their bytes and the last arrival.
+
+    Without a ``clock``, each batch judges by the time at which it first started.
+    """
 
     name = "feed_totals"
     groups = record(key=STRING)
@@ -54,17 +64,28 @@ class FeedTotals(RunningTotals):
         last_arrival=TIMESTAMP,
     )
 
-    def __init__(self, spark: SparkSession, source: Source, folder: str, cutoff: datetime):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: Source,
+        folder: str,
+        clock: datetime | None = None,
+        hot_days: int = Retention.hot_days,
+    ):
         super().__init__(spark, source, folder)
-        self._cutoff = cutoff
+        self._clock = clock
+        self._hot_period = timedelta(days=hot_days)
 
     def transform(self, messages: DataFrame) -> DataFrame:
+        now = instant(self._clock) if self._clock else F.current_timestamp()
+        age = F.unix_micros(now) - F.unix_micros("published")
         return (
             parse_dated(messages)
+            .withColumn("is_hot", age <= self._hot_period // timedelta(microseconds=1))
             .groupBy("key")
             .agg(
                 F.count("*").alias("total_articles"),
-                F.count_if(published_since(self._cutoff)).alias("hot_count"),
+                F.count_if("is_hot").alias("hot_count"),
                 F.count_if(~F.col("well_formed")).alias("malformed_count"),
                 F.sum(F.coalesce(F.length("raw_value"), F.lit(0))).alias("payload_bytes"),
                 F.max("arrived_at").alias("last_arrival"),
@@ -112,6 +133,7 @@ class FeedActivity(RunningTotals):
     name = "feed_activity"
     groups = record(key=STRING, period=LONG)
     totals = record(first_arrival=TIMESTAMP, last_arrival=TIMESTAMP, messages=LONG)
+    bucket_by = ("period",)
 
     def __init__(
         self, spark: SparkSession, source: Source, folder: str, gap_minutes: int = 60

@@ -1,6 +1,7 @@
 """A news store run from the command line, from the first ingest to the last repair."""
 
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,9 +10,11 @@ from newsloom import cli
 from newsloom.operators import serving, versions
 from newsloom.schemas import ARTICLE
 from newsloom.settings import Connectors, load_settings
+from newsloom.sources.connectors import CatalogTable
 from newsloom.sources.datasets import DATASETS, dataset_path
+from newsloom.sources.warehouse import with_partition_columns
 from newsloom.store import NewsStore
-from tests.support import CLOCK, days_ago, frame, message, payload, values
+from tests.support import CLOCK, days_ago, frame, history, message, payload, stored, values
 
 
 @pytest.fixture
@@ -65,6 +68,8 @@ def test_ingested_articles_can_be_read(run, ingested, store, tmp_path):
     run("export", tmp_path / "export")
     assert pq.read_table(tmp_path / "export").num_rows == 2
     assert [row["recall"] for row in run("learn", "category", tmp_path / "model")] == [1.0]
+    applied = run("apply", "category", tmp_path / "model")
+    assert [row["predicted"] for row in applied] == ["science"] * 3
 
 
 def test_maintenance_keeps_every_row_and_its_enrichment(run, ingested, store, capsys):
@@ -95,6 +100,40 @@ def test_the_stores_are_mended_from_one_another(run, ingested, store, topic):
     assert run("reconcile") == run("replay-quarantine") == []
 
 
+def test_a_replayed_message_gets_its_new_id_in_both_tables(run, store, topic):
+    topic.send(message(0, payload(None)), message(1, payload("a")))
+    run("ingest", "--once")
+    assert len(run("show", "quarantine")) == 1
+    assert run("replay-quarantine") == [{"outcome": "replayed", "count": 1}]
+    assert run("reconcile") == []
+    assert values(store.analytics.read(), "id") == values(store.hot_articles(), "id")
+
+
+def test_the_cell_table_outlives_the_runs_that_fill_it(run, topic, capsys):
+    for offsets in ([3, 0], [2, 1]):
+        topic.send(*[message(n, payload("a", title=f"Take {n}")) for n in offsets])
+        run("ingest-cells", "--once")
+    titles = [row["cell_value"] for row in run("cells", "a") if row["qualifier"] == "title"]
+    assert titles == ["Take 1", "Take 2", "Take 3"]
+    assert [(row["title"], row["published"]) for row in run("cells", "a", "--latest")] == [
+        ("Take 3", CLOCK.replace(tzinfo=None))
+    ]
+    run("unused")
+    assert "/cells/data/" in capsys.readouterr().out
+
+
+def test_the_service_outlives_a_failed_cycle_and_repeats_no_finished_one(
+    run, store, topic, monkeypatch, caplog
+):
+    purge = Mock(side_effect=[OSError("disk full"), None, None], __doc__="")
+    monkeypatch.setattr(NewsStore, "purge", purge)
+    topic.send(message(0, payload("a")))
+    for clock in ("2024-01-31", "2024-01-31", "2024-01-31T23:00", "2024-02-01"):
+        run("serve", "--once", "--clock", clock)
+    assert purge.call_count == 3 and caplog.text.count("will be tried again") == 1
+    assert values(store.hot_articles(), "id") == ["a"]
+
+
 def test_the_version_operators_take_the_ingested_table(spark, ingested, store):
     history = store.history()
     current = versions.current_with_version_count(history)
@@ -130,14 +169,62 @@ def test_rows_are_shown_unless_an_output_is_named(spark, data_dir, monkeypatch,
     assert "stored_rows" in capsys.readouterr().out
 
 
-def test_an_external_table_is_never_taken_for_an_empty_one(spark, store, caplog):
-    external = NewsStore(spark, replace(store.settings, connectors=Connectors("lake.articles")))
-    external.hot.upsert(frame(spark, [{"id": "old", "published": days_ago(31)}], ARTICLE))
-    with pytest.raises(ValueError, match="in a catalog"):
+@pytest.fixture
+def catalog(spark, tmp_path):
+    spark.sql(f"CREATE NAMESPACE theirs LOCATION '{tmp_path}/theirs'")
+    yield Connectors("theirs.articles", "parquet", hot_table="theirs.hot")
+    spark.sql("DROP NAMESPACE theirs CASCADE")
+
+
+def test_tables_of_another_writer_are_read_and_maintained(spark, store, catalog, monkeypatch):
+    rows = history(
+        spark,
+        stored(1, "new", days_ago(1), category="it's a\\b/c"),
+        stored(2, "undated", None, category=None),
+        stored(3, "month", days_ago(31)),
+        stored(4, "year", days_ago(366)),
+    )
+    rows.select(*ARTICLE.names).write.saveAsTable("theirs.hot")
+    for _ in range(2):
+        writer = with_partition_columns(rows).write.partitionBy("day", "category")
+        writer.saveAsTable("theirs.articles", mode="append")
+    external = NewsStore(spark, replace(store.settings, connectors=catalog))
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(CatalogTable, "_relocate", Mock(side_effect=OSError))
         external.compact()
-    external.purge()
-    assert external.hot_articles().isEmpty()
-    assert "not purged" in caplog.text
+    for _ in range(2):
+        external.purge()
+        external.maintain()
+    assert values(spark.table("theirs.articles"), "ingest_seq") == [1, 1, 2, 2, 3, 3]
+    assert len(spark.table("theirs.articles").inputFiles()) == 3
+    assert values(spark.table("theirs.hot"), "id") == ["new", "undated"]
+    assert values(external.get("undated"), "id") == ["undated"]
+    assert values(external.recent(), "id") == ["new"]
+    assert values(external.batch(), "id", "category") == [("new", "it's a\\b/c")] * 2
+    with pytest.raises(ValueError, match="external stores"):
+        external.drop_replays()
+
+
+def test_the_last_arrival_wins_in_a_catalog_table_too(spark, store, catalog, topic):
+    topic.send(message(1, payload("a", title="Later")))
+    topic.send(message(0, payload("a", title="Earlier")), message(2, payload("b")))
+    external = NewsStore(spark, replace(store.settings, connectors=catalog))
+    external.ingest(once=True)
+    assert values(external.hot_articles(), "title") == ["Later", "Title of b"]
+    assert external.reconcile().isEmpty()
+
+
+def test_a_lookup_is_judged_by_the_version_that_was_current_then(spark):
+    arrivals = history(
+        spark,
+        stored(1, "a", days_ago(20), processing_timestamp=days_ago(5)),
+        stored(2, "a", days_ago(2), processing_timestamp=days_ago(2)),
+    )
+    calls = [{"request_id": n, "article_id": "a", "requested_at": days_ago(n)} for n in (9, 4, 1)]
+    requests = frame(spark, calls, DATASETS["lookup_requests"])
+    rates = serving.hit_rate_by_window(requests, arrivals, CLOCK, [1, 30])
+    assert values(rates, *rates.columns) == [(1, 0, 1, 0.5), (30, 1, 2, 1.0)]
 
 
 def test_an_interrupt_stops_the_stream(spark, config, monkeypatch):

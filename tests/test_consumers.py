@@ -1,7 +1,7 @@
 """Each consumer gives the result of its SQL, however the stream is cut, ordered and restarted."""
 
 import random
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -56,7 +56,7 @@ def consume_with_a_crash(topic, new_consumer):
 @pytest.mark.parametrize("kind", EXPECTED, ids=lambda kind: kind.name)
 def test_a_broken_run_equals_an_unbroken_one(spark, datasets, topic, tmp_path, kind):
     snapshot = read_dataset(spark, datasets["odd"], "hot_articles")
-    needs = {FeedTotals: [days_ago(7)], UpdateClassifier: [snapshot]}.get(kind, [])
+    needs = {FeedTotals: [CLOCK], UpdateClassifier: [snapshot]}.get(kind, [])
     folder = str(tmp_path / "consumer")
     result = consume_with_a_crash(topic, lambda: kind(spark, topic.source(), folder, *needs))
     assert_matches_sql(result, datasets["odd"], EXPECTED[kind])
@@ -92,3 +92,24 @@ def test_a_late_message_joins_two_runs_of_activity(spark, topic, tmp_path):
     topic.send(between)
     consumer.run()
     assert values(consumer.read(), "messages") == [3]
+
+
+def test_without_a_clock_every_batch_has_its_own_hot_cutoff(spark, topic, tmp_path):
+    consumer = FeedTotals(spark, topic.source(), str(tmp_path / "consumer"), hot_days=0)
+    running = consumer.start("100 milliseconds")
+    try:
+        since_start = datetime.now(UTC)
+        times = [since_start - timedelta(milliseconds=1), since_start + timedelta(days=1)]
+        topic.send(*[message(number, payload("a", time)) for number, time in enumerate(times)])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert values(consumer.read(), "total_articles", "hot_count") == [(2, 1)]
+
+
+def test_the_recent_list_follows_a_batch_without_reading_the_articles(spark, topic, tmp_path):
+    consumer = RecentList(spark, topic.source(), str(tmp_path / "consumer"), limit=2)
+    consumer.table.read = consumer.table.folders = None
+    topic.send(*[message(age, payload(name, days_ago(age))) for age, name in enumerate("abc")])
+    consumer.run()
+    assert values(consumer.read(), "position", "id") == [(1, "a"), (2, "b")]

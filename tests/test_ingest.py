@@ -95,7 +95,7 @@ def test_nothing_is_written_for_empty_batches_or_idle_restarts(spark, topic, set
     Ingest(spark, settings).run()
 
     assert ingest.writer.analytics.log.snapshot() == written
-    assert ingest.writer.hot.layers.folders() == []
+    assert ingest.writer.hot.buckets.folders() == []
     assert "batch 1: 2 messages, 0 hot" in caplog.text and "batch 0" not in caplog.text
     (metrics,) = records(ingest.read())
     assert metrics["analytics_count"] == 2 and metrics["processing_time_ms"] > 0
@@ -137,7 +137,25 @@ def test_external_stores_are_created_once_and_take_a_batch_again(spark, settings
         writer.write(sent, CLOCK, days_ago(7), BatchMark("stream", 0))
     assert values(spark.table("press.articles"), "msg_offset") == [0, 1, 2]
     assert spark.sql("SHOW PARTITIONS press.articles").count() == 2
-    assert set(values(spark.read.json(str(tmp_path / "keyed")), "id", "title")) == {("a", "Last")}
+    assert set(values(writer.hot.read_key("a"), "title", "published")) == {("Last", CLOCK)}
+    arrival = int((days_ago(1).timestamp() + 1) * 1_000_000)
+    assert set(values(spark.read.json(str(tmp_path / "keyed")), "write_time")) == {arrival}
+
+
+def test_the_number_of_folders_does_not_grow_with_the_batches(spark, topic, settings):
+    for number in range(30):
+        topic.send(message(2 * number, payload("a")), message(2 * number + 1, payload("b", None)))
+    ingest, most = Ingest(spark, replace(settings, stores=("analytics",))), []
+    tables, store = ingest.writer, ingest.store
+
+    def store_and_count(batch, mark):
+        store(batch, mark)
+        most.append(len(tables.analytics.folders()) + len(tables.batch_log.folders()))
+
+    ingest.store = store_and_count
+    ingest.run()
+    assert most[9::10] == [3, 3, 3] and max(most) == 3 * 10
+    assert values(tables.analytics.read(), "msg_offset") == list(range(60))
 
 
 def test_kafka_settings_and_records_are_translated(spark):

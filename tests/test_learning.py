@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from newsloom.functions.text import article_text
 from newsloom.learning import classifier, names, topics
 from newsloom.operators.enrichment import WordLists
+from newsloom.operators.parsing import parse_messages
 from newsloom.plans import learning
 from newsloom.plans.common import current_history
-from newsloom.schemas import STRING, record
+from newsloom.schemas import POSITION, STRING, record
+from newsloom.sources.datasets import read_dataset
 from newsloom.streaming.suggestions import CategorySuggester
-from tests.support import days_ago, frame, history, message, payload, records, stored, values
+from tests.support import CLOCK, days_ago, frame, history, message, payload, records, stored, values
 
 VOCABULARIES = {
     "sports": "goal match team coach league score".split(),
@@ -107,11 +109,53 @@ def test_discovered_topics_follow_the_themes_and_serve_new_articles(spark, datas
     assert list(shares.values()) == pytest.approx([1] * 300)
 
     new = history(spark, article("known", "A quark in orbit"), article("unknown", "Something"))
-    assigned = topics.assign_learned_topics(new, stop_words, model).where("position = 1")
+    assigned = topics.TopicModel(spark, model).assign(new).where("position = 1")
     leading = dict(values(assigned, "id", "leading_words"))
     assert "quark" in leading["known"] and leading["unknown"] is None
 
 
+def rare_words(number, count):
+    letters = str.maketrans("0123456789", "abcdefghij")
+    return [f"rare{number * count + at}".translate(letters) for at in range(count)]
+
+
+def test_words_that_occur_once_among_very_many_still_tell_the_labels_apart(spark, tmp_path):
+    themes, model = ["sports", "science"] * 15, str(tmp_path / "model")
+    texts = [rare_words(number, 10_000) for number in range(30)]
+    rows = [article(f"{n}", " ".join(texts[n]), category=theme) for n, theme in enumerate(themes)]
+    classifier.learn_and_predict(classifier.label_by_category(history(spark, *rows)), CLOCK, model)
+    new = history(spark, *[article(f"{n:02}", words[-1]) for n, words in enumerate(texts)])
+    predicted = values(classifier.Classifier(spark, model).predict(new, "id"), "id", "predicted")
+    assert [label for _, label in predicted] == themes
+
+
+def test_every_word_and_every_fitting_topic_counts(spark, datasets, tmp_path):
+    stop_words, model = WordLists(spark, datasets["odd"]).stop_words, str(tmp_path / "model")
+    texts = [rare_words(number, 300) for number in range(5)]
+    rows = [article(f"{number}", " ".join(words)) for number, words in enumerate(texts)]
+    found = topics.discover_topics(history(spark, *rows), stop_words, model, topics=5)
+    assert values(found, "topic") == list(range(5))
+
+    mixed = history(spark, article("mixed", " ".join(words[-1] for words in texts)))
+    assigned = topics.TopicModel(spark, model).assign(mixed)
+    assert values(assigned, "topic", "share") == [(number, 0.2) for number in range(5)]
+
+
+def test_the_ingest_is_enriched_by_saved_models(spark, data_dir):
+    enriched = learning.stream_learned_enrichment(spark, data_dir)
+    sent = parse_messages(read_dataset(spark, data_dir, "raw_news")).where("well_formed")
+    rows = records(enriched.join(sent.select(*POSITION, article_text().alias("text")), [*POSITION]))
+    assert len(rows) == enriched.count() == sent.count()
+
+    by_text = {}
+    for row in rows:
+        found = row["sentiment"], row["topics"], row["entities"]
+        assert by_text.setdefault(row["text"], found) == found
+        assert all(name and name in row["text"] for name in row["entities"])
+    assert sum(bool(row["topics"] and row["entities"]) for row in rows) > 0.7 * len(rows)
+    assert {row["sentiment"] for row in rows} == set(classifier.SENTIMENTS)
+
+
 def test_names_are_found_where_case_does_not_show_them(spark, tmp_path):
     people = [f"{given} {family}" for given in GIVEN_NAMES for family in FAMILY_NAMES]
     rows = [

@@ -23,7 +23,7 @@ def fragmented(spark, warehouse):
 
 def test_compaction_merges_fragments_and_leaves_the_rest_alone(fragmented):
     before, today = fragmented.folders(), fragmented.folders_of_days(CLOCK.date())
-    maintenance.compact(fragmented, small_file_bytes=10)
+    maintenance.compact(fragmented, file_bytes=10)
     with interrupted():
         maintenance.compact(fragmented)
     assert fragmented.folders() == before
@@ -37,6 +37,19 @@ def test_compaction_merges_fragments_and_leaves_the_rest_alone(fragmented):
     assert fragmented.folders() == after
 
 
+def test_compaction_commits_ranges_of_days_and_aims_for_the_file_size(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(maintenance, "FOLDERS_PER_COMPACTION", 2)
+    table = warehouse.analytics()
+    for part in range(6):
+        rows = [stored(part * 100 + n, "a", days_ago(n % 2)) for n in range(40)]
+        table.append(history(spark, *rows))
+    version, sizes = table.log.snapshot().version, table.sizes(table.folders()).values()
+    maintenance.compact(table, file_bytes=sum(size.bytes for size in sizes) // 4)
+    assert table.log.snapshot().version == version + 2
+    assert [size.files for size in table.sizes(table.folders()).values()] == [2, 2]
+    assert table.read().count() == 240
+
+
 def test_rows_appended_during_a_compaction_stay_and_none_shows_twice(spark, warehouse, fragmented):
     compaction = maintenance.Compaction(fragmented)
     merged = compaction.rewrite()
@@ -85,10 +98,10 @@ def test_cleaning_the_hot_table_is_all_or_nothing(spark, warehouse):
         maintenance.clean_hot_table(table, CLOCK, 30)
     assert table.read().count() == 3
     maintenance.clean_hot_table(table, CLOCK, 30)
-    after = table.layers.folders()
+    after = table.buckets.folders()
     maintenance.clean_hot_table(table, CLOCK, 30)
     assert values(table.read(), "id") == ["limit", "undated"]
-    assert table.layers.folders() == after
+    assert table.buckets.folders() == after
 
 
 def test_an_import_can_be_resumed(spark, warehouse):

@@ -12,7 +12,7 @@ from newsloom.operators import parsing
 from newsloom.plans.messages import wire_serialize
 from newsloom.schemas import ARTICLE, STRING, record
 from newsloom.sources.datasets import read_dataset
-from tests.support import CLOCK, assert_same_rows, frame, messages, payload, records
+from tests.support import CLOCK, assert_same_rows, frame, messages, payload, records, values
 
 
 def utc(*parts):
@@ -139,3 +139,9 @@ def test_exported_messages_are_plain_json_for_any_reader(spark, datasets):
             fields[name] = fields[name] and fields[name].replace(tzinfo=None).isoformat()
         assert dict.fromkeys(fields) | json.loads(row["value"]) == fields
         assert row["published_text"] == fields["published"]
+
+
+def test_numbers_with_a_fraction_or_exponent_are_restated_as_doubles(spark):
+    sent = messages(spark, b'{"id": 12, "title": 1.50, "url": 1e3, "published": 1706608800.5}')
+    restated = values(parsing.parse_messages(sent), "id", "title", "url", "published")
+    assert restated == [("12", "1.5", "1000.0", "1.7066088005E9")]

@@ -44,11 +44,16 @@ def test_the_newest_articles_are_found_without_a_sort_of_the_table(spark, data_d
     assert shuffled_columns(plan) == []
 
 
-def test_a_lookup_by_id_reaches_the_files_of_every_layer(spark, warehouse):
+def test_a_lookup_by_id_reaches_the_files_and_a_scan_shuffles_nothing(spark, warehouse):
     table = warehouse.hot()
     for name in "ab":
         table.upsert(history(spark, stored(1, name)))
     assert re.search(r"PushedFilters: .*EqualTo\(id,a\)", plan_of(get_article(table.read(), "a")))
+    assert shuffled_columns(plan_of(table.read())) == []
+
+
+def test_bulk_lookups_shuffle_each_side_once(spark, data_dir, many_tasks):
+    assert len(shuffled_columns(plan_of(QUERIES["get_articles"](spark, data_dir)))) == 2
 
 
 def test_looking_keys_up_in_an_empty_table_takes_no_join(spark, warehouse):

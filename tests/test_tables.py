@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from newsloom.schemas import HISTORY, LONG, STRING, record
 from newsloom.session import concurrently
-from newsloom.sources import commits, keyed
+from newsloom.sources import commits
 from newsloom.sources.commits import BatchMark, CommitConflict, CommitLog
 from newsloom.sources.files import SharedFolder
 from newsloom.sources.keyed import KeyedTable
@@ -74,7 +74,7 @@ def test_readers_see_neither_unfinished_nor_later_changes(spark, warehouse):
     assert values(table.read(), "version") == [1]
     table.overwrite(versions(spark, ("a", 3)))
     assert (values(reader, "version"), values(table.read(), "version")) == ([1], [3])
-    assert len(table.unused_folders()) == 2
+    assert len(warehouse.unused_folders()) == 2
 
 
 def test_creating_a_table_again_keeps_its_rows_and_checks_its_layout(spark, warehouse):
@@ -103,34 +103,54 @@ def test_any_category_and_any_year_survive_partitioning(spark, warehouse):
     assert table.sizes(table.folders()).keys() == set(table.folders())
 
 
+def keyed_table(spark, path, **choices):
+    return KeyedTable(spark, str(path), VERSIONED, key=["id"], version=["version"], **choices)
+
+
 @pytest.mark.parametrize("keep", [1, 3])
-def test_a_keyed_table_holds_the_newest_versions_in_few_layers(spark, tmp_path, monkeypatch, keep):
-    monkeypatch.setattr(keyed, "MAX_LAYERS", 2)
-    table = KeyedTable(spark, str(tmp_path), VERSIONED, key=["id"], version=["version"], keep=keep)
-    draw, sent = random.Random(2), set()
+def test_the_files_of_a_keyed_table_hold_just_the_newest_versions(spark, tmp_path, keep):
+    table, draw, sent = keyed_table(spark, tmp_path, keep=keep), random.Random(2), set()
     for _ in range(4):
-        batch = [(draw.choice(["a", "A", ""]), draw.randrange(12)) for _ in range(15)]
+        batch = [(draw.choice(["a", "A", ""]), draw.randrange(30)) for _ in range(15)]
         table.upsert(versions(spark, *batch))
         sent.update(batch)
-    newer = {row: sum(other[0] == row[0] and other > row for other in sent) for row in sent}
-    assert values(table.read(), "id", "version") == sorted(row for row in sent if newer[row] < keep)
-    assert len(table.layers.folders()) <= 2
-
-
-def test_a_delete_holds_although_upserts_merge_layers_meanwhile(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed, "MAX_LAYERS", 2)
-    cleaner, ingest = (
-        KeyedTable(spark, str(tmp_path), VERSIONED, key=["id"], version=["version"]) for _ in "12"
-    )
-    ingest.upsert(versions(spark, ("doomed", 1), ("kept", 1)))
-    ingest.upsert(versions(spark, ("doomed", 2)))
-    stage, arrivals = cleaner.layers.stage, [("new", 1)]
-
-    def stage_while_ingesting(rows):
+        newer = {row: sum(other[0] == row[0] and other > row for other in sent) for row in sent}
+        files = spark.read.parquet(*table.read().inputFiles())
+        assert values(files, "id", "version") == sorted(row for row in sent if newer[row] < keep)
+
+
+def test_small_changes_and_lookups_leave_the_other_buckets_alone(spark, tmp_path):
+    keyed_table(spark, tmp_path, buckets=5).upsert(versions(spark, *[(f"{n}", n) for n in range(50)]))
+    table = keyed_table(spark, tmp_path, buckets=99)
+    for change in (
+        lambda: table.upsert(versions(spark, ("7", 70))),
+        lambda: table.delete(F.col("id") == "8"),
+    ):
+        before = set(table.buckets.folders())
+        change()
+        assert (len(before), len(before & set(table.buckets.folders()))) == (5, 4)
+    for found in (table.lookup(versions(spark, ("7", None))), table.read_key("7")):
+        assert values(found, "version") == [70] and len(found.inputFiles()) == 1
+
+
+@pytest.mark.parametrize("change", ["first upsert", "upsert", "delete"])
+def test_a_change_holds_although_another_job_rewrites_its_bucket_meanwhile(
+    spark, tmp_path, monkeypatch, change
+):
+    slow, quick = (keyed_table(spark, tmp_path, buckets=1) for _ in "12")
+    if change != "first upsert":
+        quick.upsert(versions(spark, ("ours", 1)))
+    stage, arrivals = slow.buckets.stage, [("theirs", 1)]
+
+    def stage_while_ingesting(*arguments, **choices):
         if arrivals:
-            ingest.upsert(versions(spark, arrivals.pop()))
-        return stage(rows)
-
-    monkeypatch.setattr(cleaner.layers, "stage", stage_while_ingesting)
-    cleaner.delete(F.col("version") == 2)
-    assert values(ingest.read(), "id") == ["kept", "new"]
+            quick.upsert(versions(spark, arrivals.pop()))
+        return stage(*arguments, **choices)
+
+    monkeypatch.setattr(slow.buckets, "stage", stage_while_ingesting)
+    if change == "delete":
+        slow.delete(F.col("id") == "ours")
+    else:
+        slow.upsert(versions(spark, ("ours", 2)))
+    expected = [("theirs", 1)] if change == "delete" else [("ours", 2), ("theirs", 1)]
+    assert values(quick.read(), "id", "version") == expected
