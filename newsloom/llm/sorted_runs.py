@@ -1,7 +1,6 @@
 """A growing set of hashes, kept as levelled sorted runs."""
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,8 +77,8 @@ class SortedRuns:
         while len(runs) >= self._fanout and runs[-self._fanout]["level"] == runs[-1]["level"]:
             runs, full = runs[: -self._fanout], runs[-self._fanout :]
             level, buckets = full[0]["level"] + 1, full[0]["buckets"]
-            merged = reduce(DataFrame.union, map(self.read, full)).repartition(buckets, "hash")
-            runs.append(self._write(merged, level, buckets))
+            hashes = self._spark.read.schema("hash binary").parquet(*map(self._path, full))
+            runs.append(self._write(hashes.repartition(buckets, "hash"), level, buckets))
         return runs
 
     def _write(self, rows: DataFrame, level: int, buckets: int) -> dict:

@@ -62,7 +62,8 @@ def drop_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFra
     Occurrences are ordered by id and then by position, so repeats within a text go too. ``text``
     becomes what is left. ``removed`` lists the ``start`` and ``end`` of the cuts in code points
     of the original, and ``n_removed_chars`` sums them up. Only hashes are joined across the
-    corpus; the first occurrence of each is an aggregate, and popular ones are salted.
+    corpus; the first occurrence of each is an aggregate, and popular ones are salted. Where a
+    passage starts or ends in the middle of a sentence, that sentence stays.
 
     Null, empty and untouched texts stay as they are; a copy of an earlier text becomes empty.
     Rows that repeat id and text are one document and don't remove each other. A null id comes
