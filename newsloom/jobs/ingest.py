@@ -52,7 +52,9 @@ class ArticleWriter:
         self.analytics.create_if_absent()
         self.hot.create_if_absent()
 
-    def write(self, messages: DataFrame, clock: datetime, cutoff: datetime, mark: BatchMark) -> None:
+    def write(
+        self, messages: DataFrame, clock: datetime, cutoff: datetime, mark: BatchMark
+    ) -> None:
         """Store one micro-batch. Tables that already hold ``mark`` are left alone."""
         started = time.monotonic()
         with cached(self._route(on_all_cores(messages), clock, cutoff, mark)) as batch:

@@ -115,7 +115,7 @@ def _word_use(documents: DataFrame, topics: int, dimensions: int) -> DataFrame:
 
 
 def _save(use: DataFrame, model_path: str) -> None:
-    """Write each word's weights, and the words that weigh much in one topic and little in others."""
+    """Write each word's weights, and the words that weigh much in a topic and little in others."""
     # A word has at most one row per topic, and a topic's length is one row.
     word, centre = Window.partitionBy("word"), F.col("centre")
     rated = materialized(

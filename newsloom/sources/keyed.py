@@ -74,7 +74,7 @@ class KeyedTable:
         return self._ranked(self.read(), self.key)
 
     def read_key(self, *values: object) -> DataFrame:
-        """The rows with these values in the columns that pick the bucket, from that bucket alone."""
+        """The rows with these values in the columns that pick a bucket, from that bucket alone."""
         wanted = dict(zip(self._bucket_by, map(F.lit, values), strict=True))
         rows = self._buckets_of(self.buckets.spark.range(0, 1, 1, 1).withColumns(wanted))
         for name, value in wanted.items():

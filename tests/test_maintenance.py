@@ -37,7 +37,7 @@ def test_compaction_merges_fragments_and_leaves_the_rest_alone(fragmented):
     assert fragmented.folders() == after
 
 
-def test_compaction_commits_ranges_of_days_and_aims_for_the_file_size(spark, warehouse, monkeypatch):
+def test_compaction_commits_ranges_of_days_and_aims_for_a_file_size(spark, warehouse, monkeypatch):
     monkeypatch.setattr(maintenance, "FOLDERS_PER_COMPACTION", 2)
     table = warehouse.analytics()
     for part in range(6):

@@ -120,7 +120,8 @@ def test_the_files_of_a_keyed_table_hold_just_the_newest_versions(spark, tmp_pat
 
 
 def test_small_changes_and_lookups_leave_the_other_buckets_alone(spark, tmp_path):
-    keyed_table(spark, tmp_path, buckets=5).upsert(versions(spark, *[(f"{n}", n) for n in range(50)]))
+    rows = versions(spark, *[(f"{n}", n) for n in range(50)])
+    keyed_table(spark, tmp_path, buckets=5).upsert(rows)
     table = keyed_table(spark, tmp_path, buckets=99)
     for change in (
         lambda: table.upsert(versions(spark, ("7", 70))),
