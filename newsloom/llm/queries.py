@@ -80,8 +80,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page."""
-    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    pages = extract_main_text(read_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,9 +120,9 @@ def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lattice_scores(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Each document's log10 probability; a seventh of the documents is held out of training."""
-    model = load_vocabulary(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     docs = _texts(spark, data_dir).withColumn("held_out", in_fold(2, 7))
-    return score_documents(docs, model, training=~F.col("held_out")).drop("text")
+    return score_documents(docs, load_vocabulary(path), training=~F.col("held_out")).drop("text")
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ def test_exact_templates_match_wherever_their_words_stand(spark, monkeypatch, br
     monkeypatch.setattr(licenses, "BROADCAST_WORDS", broadcast_words)
     phrases = ["École", "a B", "a a a", "a b c", "a b a b", "a b c a b c a"]
     templates = [(phrase, phrase, 1.0) for phrase in phrases]
-    templates += [("a B", "a, b", None), ("none", "...", 1.0), ("null", None, 1.0), (None, "a", 1.0)]
+    templates += [("a B", "a, b", None), ("none", ".", 1.0), ("null", None, 1.0), (None, "a", 1.0)]
     draw = random.Random(1)
     rows = [(n, "".join(draw.choices(["a ", "A-", "b ", "b\n", "c. "], k=150))) for n in range(20)]
     rows += [(20, "a b"), (20, "a b"), (21, "École ÉCOLE école"), (22, "a b c " * 3), *ODD_ROWS]

@@ -19,8 +19,9 @@ def corpus():
     weights = [40] + [1] * 149 + [4] * 4
     spellings = [str, str, str.upper, " \t{}\r".format, " {}".format]
     return [
-        (doc_id, "\n".join(draw.choice(spellings)(line) for line in draw.choices(pool, weights, k=5)))
+        (doc_id, "\n".join(draw.choice(spellings)(line) for line in lines))
         for doc_id in [None, *draw.sample(range(800), 120)]
+        for lines in [draw.choices(pool, weights, k=5)]
     ]
 
 

@@ -13,7 +13,7 @@ from newsloom.llm.lm_scoring import score_documents
 from tests.llm.corpus import ODD_ROWS, documents, prose, results, spaced_words
 from tests.support import values
 
-WEIGHTS = {b" ": 9, b"a": 8, b"b": 7, b" a": 6, b"ab": 5, b"aba": 4, b" abba": 3, "é".encode(): 0.5}
+WEIGHTS = {b" ": 9, b"a": 8, b"b": 7, b" a": 6, b"ab": 5, b"aba": 4, b" abba": 3, b"\xc3\xa9": 0.5}
 ALL_WEIGHTS = {bytes([code]): 0.5 for code in range(256)} | {b"": 0.5} | WEIGHTS
 CHANCES = {piece: weight / sum(ALL_WEIGHTS.values()) for piece, weight in ALL_WEIGHTS.items()}
 WORDS = ["".join(word).encode() for size in range(1, 6) for word in product("abé", repeat=size)]
@@ -55,7 +55,7 @@ def test_a_very_long_word_does_not_underflow():
 
 def test_scores_are_read_as_log_probabilities_or_as_ranks():
     assert piece_weights({"▁a": -0.5, "b": -2.0}) == {b" a": math.exp(-0.5), b"b": math.exp(-2)}
-    assert piece_weights({"▁": -1e9, "ab": -2.0, "b": -7.0}) == {b"ab": 1, b"b": 1 / 2, b" ": 1 / 3}
+    assert piece_weights({"▁": -1e9, "ab": -2.0, "b": -7.0}) == {b"ab": 1, b"b": 0.5, b" ": 1 / 3}
 
 
 @pytest.mark.parametrize("common_tokens", [1, 500])

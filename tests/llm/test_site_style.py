@@ -31,8 +31,8 @@ def anonymous_page(seed, blocks):
 
 
 def extracted(spark, pages, **settings):
-    found = extract_main_text(documents(spark, pages, PAGE).withColumn("text", F.lit(0)), **settings)
-    return results(found, "page_id", "text")
+    table = documents(spark, pages, PAGE).withColumn("text", F.lit(0))
+    return results(extract_main_text(table, **settings), "page_id", "text")
 
 
 def test_entropy_alone_removes_the_template_of_a_site(spark, many_tasks):
