@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.operators.groups import popular_keys, salted_lookup, spread_join, with_group_totals
+from newsloom.operators.groups import popular_keys, salted_lookup, spread_join
 from newsloom.scratch import materialized
 
 # A pack is filled to about this many sets or shingles, whichever comes first.
@@ -28,15 +28,19 @@ PACK_SETS, PACK_SHINGLES = 64, 1 << 15
 # Longer prefixes are always heavy, which bounds the subsets of one set.
 _LARGEST_BOUNDARY = 256
 
+# What a subset costs in list entries. It becomes a row that is shuffled and stored, while an entry
+# is only compared, and once for all the sets of its pack.
+SUBSET_COST = 64
+
 
 def size_boundary(sets: DataFrame) -> int:
-    """The longest prefix that is light: the one with the least subsets plus scanned entries."""
+    """The longest prefix that is light: that at which subsets and scans cost the least."""
     length = F.least("prefix", F.lit(_LARGEST_BOUNDARY + 1))
     histogram = sets.groupBy(length).agg(F.count("*"), F.sum("scan_cost")).collect()
 
     def cost(boundary: int) -> float:
         return sum(
-            count * prefix * (prefix - 1) / 2 if prefix <= boundary else scanned
+            SUBSET_COST * count * prefix * (prefix - 1) / 2 if prefix <= boundary else scanned
             for prefix, count, scanned in histogram
         )
 
@@ -69,28 +73,25 @@ def join_sets(
 def _packs(sets: DataFrame) -> DataFrame:
     """Each ``pack`` with its ``members``, and a ``group`` that it shares only with its component.
 
-    A cell holds the sets of one component, or of none, that agree in two anchors. A full cell is
-    cut into several packs.
+    A cell holds the sets of one component that agree in an anchor, or those of none that agree in
+    two. A full cell is cut into several packs.
     """
-    cells = sets.select(
-        "set",
-        F.when(F.col("component").isNotNull(), F.xxhash64("component")).alias("group"),
-        F.xxhash64("component", F.slice("anchors", 1, 2)).alias("cell"),
-        F.greatest("size", F.lit(PACK_SHINGLES // PACK_SETS)).alias("load"),
-    )
-    loaded = with_group_totals(cells, "cell", ["set"], cell_load=(F.sum, "load"))
+    is_connected = F.col("component").isNotNull()
+    anchors = F.slice("anchors", 1, F.when(is_connected, 1).otherwise(2))
+    cells = sets.withColumn("cell", F.xxhash64("component", anchors))
+    load = F.sum(F.greatest("size", F.lit(PACK_SHINGLES // PACK_SETS))).alias("cell_load")
+    full = materialized(cells.groupBy("cell").agg(load).where(F.col("cell_load") > PACK_SHINGLES))
     part = F.pmod(F.hash("set"), F.ceil(F.col("cell_load") / PACK_SHINGLES))
-    placed = loaded.select("set", "group", "cell_load", F.xxhash64("cell", part).alias("pack"))
     return (
-        sets.select("set", "size", "prefix", "shared")
-        .join(placed, "set")
-        .groupBy("pack")
+        spread_join(cells, full, "cell", ["set"], popular_keys(full))
+        .groupBy(F.xxhash64("cell", part).alias("pack"))
         .agg(
-            F.coalesce(F.min("group"), "pack").alias("group"),
-            F.max("cell_load").alias("cell_load"),
+            F.min(F.when(is_connected, F.xxhash64("component"))).alias("group"),
+            F.coalesce(F.max("cell_load"), F.lit(0)).alias("cell_load"),
             F.sum("size").alias("weight"),
             F.collect_list(F.struct("set", "size", "prefix", "shared")).alias("members"),
         )
+        .withColumn("group", F.coalesce("group", "pack"))
     )
 
 

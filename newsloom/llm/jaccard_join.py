@@ -157,7 +157,7 @@ def _links_to_centres(sets: DataFrame, min_percent: int) -> DataFrame:
 
     popular = popular_keys(crowds.select("anchor", "sets"))
     tries = spread_join(filed, crowds, "anchor", ["set"], popular, "inner")
-    wanted = tries.groupBy("set").agg(F.collect_set("centre").alias("centres"))
+    wanted = materialized(tries.groupBy("set").agg(F.collect_set("centre").alias("centres")))
     centres = sets.select(F.col("set").alias("centre"), F.struct("size", "shared").alias("other"))
     pairs = spread_join(
         sets.join(wanted, "set").withColumn("centre", F.explode("centres")),
