@@ -14,6 +14,9 @@ type ResultColumns = Callable[[Column], dict[str, Column]]
 # A run of ASCII letters, digits and anything outside ASCII.
 _PLAIN_WORD = r"[\p{Alnum}\x{80}-\x{10FFFF}]+"
 
+# The most 64-bit words that the bitmap of ``sifted`` has.
+_BITMAP_WORDS = 1 << 20
+
 
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
@@ -76,6 +79,28 @@ def with_findings(
     return joined.withColumns(results(F.col(found))).drop(on, found)
 
 
+def sifted(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents that may be a ``doc`` of ``wanted``, so that a join shuffles few other texts.
+
+    The test is a broadcast bitmap of bounded size, which lets more documents through as it fills,
+    but never misses one.
+    """
+
+    def word(key: Column) -> Column:
+        return F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(_BITMAP_WORDS))
+
+    def bit(key: Column) -> Column:
+        place = F.pmod(F.xxhash64(key), F.lit(64)).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    number, bits = unused_name("_word", docs), unused_name("_bits", docs)
+    words = wanted.groupBy(word(F.col("doc")).alias(number))
+    bitmap = F.broadcast(words.agg(F.bit_or(bit(F.col("doc"))).alias(bits)))
+    key = document_key()
+    is_set = (word(key) == F.col(number)) & (bit(key).bitwiseAND(F.col(bits)) != 0)
+    return docs.join(bitmap, is_set, "left_semi")
+
+
 def with_same_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows and texts that ``step`` leaves, with exactly the columns that ``docs`` has.
 

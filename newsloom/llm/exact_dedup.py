@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.llm.batches import as_bytes, text_function
-from newsloom.llm.documents import ascii_lower, document_key, text_or_empty, with_findings
+from newsloom.llm.documents import ascii_lower, document_key, sifted, text_or_empty, with_findings
 from newsloom.operators.groups import popular_keys, salted_lookup, spread_join, with_group_totals
 from newsloom.scratch import materialized
 
@@ -39,7 +39,8 @@ def find_exact_copies(docs: DataFrame, chunk_bytes: int = 1 << 16, prime: int =
     undecided = materialized(fingerprints(docs, chunk_bytes, prime))
     confirmed = [undecided.withColumn("leader", F.col("doc")).limit(0)]
     while not undecided.isEmpty():
-        compared = materialized(_compared_with_leaders(docs, _suspects(undecided), chunk_bytes))
+        suspects = materialized(_suspects(undecided))
+        compared = materialized(_compared_with_leaders(docs, suspects, chunk_bytes))
         confirmed.append(compared.where("equal").drop("equal"))
         undecided = compared.where(~F.col("equal")).drop("equal", "leader")
 
@@ -118,9 +119,10 @@ def _suspects(prints: DataFrame) -> DataFrame:
 
 def _compared_with_leaders(docs: DataFrame, suspects: DataFrame, chunk_bytes: int) -> DataFrame:
     """The ``suspects`` with ``equal``: whether all their chunks are those of their leader."""
-    texts = docs.select(document_key(), text_or_empty().alias("text"))
+    candidates = sifted(docs, suspects)
+    texts = candidates.select(document_key(), text_or_empty().alias("text"))
     content = ascii_lower(F.col("text")).cast("binary")
-    contents = texts.join(materialized(suspects), "doc").withColumn("content", content).drop("text")
+    contents = texts.join(suspects, "doc").withColumn("content", content).drop("text")
     chunks = materialized(_chunks(contents, chunk_bytes)).withColumn(
         "place", F.struct("leader", "start")
     )
