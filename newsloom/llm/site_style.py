@@ -29,7 +29,7 @@ _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]+)"
 # A branch's importance is this much that of its content, and for the rest its presentation's.
 _ATTENUATION = 0.9
 
-# The article reaches up to a parent whose like parts add at least this share of information.
+# The article reaches up to an ancestor whose like parts add at least this share of information.
 _CONTINUATION = 0.2
 
 _OUTLINE = """struct<
@@ -210,13 +210,12 @@ def _kept(nodes: Sequence[_Rated], min_importance: float) -> list[bool]:
     chars = [node.chars if node.has_text and not node.marked else 0.0 for node in nodes]
     own = [node.prose * content[node.number] if chars[node.number] else 0.0 for node in nodes]
 
-    size, information, weighted, importance = chars[:], own[:], own[:], [0.0] * len(nodes)
+    size, weighted, importance = chars[:], own[:], [0.0] * len(nodes)
     for node in reversed(nodes[1:]):
         if size[node.number]:
             below = weighted[node.number] / size[node.number]
             importance[node.number] = _ATTENUATION * below + (1 - _ATTENUATION) * node.presentation
             size[node.parent] += size[node.number]
-            information[node.parent] += information[node.number]
             weighted[node.parent] += importance[node.number] * size[node.number]
 
     main = max(nodes, key=lambda node: own[node.number] * (2 if node.has_headline else 1)).number
@@ -228,13 +227,11 @@ def _kept(nodes: Sequence[_Rated], min_importance: float) -> list[bool]:
     spine = {number for start in core for number in _lineage(nodes, start)}
 
     inside = [False] * len(nodes)
-    inside[_article_root(nodes, main, min(core), own, information)] = True
+    inside[_article_root(nodes, main, min(core), own)] = True
     for node in nodes[1:]:
         stays = node.number in spine or importance[node.number] >= bar
         inside[node.number] |= inside[node.parent] and stays
-    return [
-        n in core or (inside[n] and own[n] >= bar * chars[n] > 0) for n in range(len(nodes))
-    ]
+    return [n in core or (inside[n] and own[n] >= bar * chars[n] > 0) for n in range(len(nodes))]
 
 
 def _lineage(nodes: Sequence[_Rated], number: int) -> list[int]:
@@ -245,21 +242,25 @@ def _lineage(nodes: Sequence[_Rated], number: int) -> list[int]:
     return line
 
 
-def _article_root(
-    nodes: Sequence[_Rated], main: int, headline: int, own: list[float], information: list[float]
-) -> int:
-    """The branch that holds the main node, its headline, and the parts that continue it."""
+def _article_root(nodes: Sequence[_Rated], main: int, headline: int, own: list[float]) -> int:
+    """The branch that holds the main node, its headline, and the parts that continue it.
+
+    Those are an ancestor's own text, and the nodes that the same kinds of elements lead to.
+    """
     line, above_headline = _lineage(nodes, main), set(_lineage(nodes, headline))
-    common = next(number for number in line if number in above_headline)
-    declared = next((n for n in line if nodes[n].kind.split()[0] == "article"), None)
-    if declared is not None:
-        return min(common, declared)
-    root = common
-    while root:
-        parent, kind = nodes[root].parent, nodes[root].kind
-        peers = (n.number for n in nodes[1:] if n.parent == parent and n.kind == kind)
-        added = own[parent] + sum(information[peer] for peer in peers if peer != root)
-        if added < _CONTINUATION * information[root]:
-            break
-        root = parent
+    for number in line:
+        if nodes[number].kind.split()[0] == "article":
+            return number
+
+    routes, route = {}, [0]
+    for node in nodes[1:]:
+        route.append(routes.setdefault((route[node.parent], node.kind), node.number))
+    alike = [amount if way == route[main] else 0.0 for amount, way in zip(own, route)]
+    for node in reversed(nodes[1:]):
+        alike[node.parent] += alike[node.number]
+
+    root = next(number for number in line if number in above_headline)
+    for ancestor in line[line.index(root) + 1 :]:
+        if own[ancestor] + alike[ancestor] - alike[root] >= _CONTINUATION * alike[root]:
+            root = ancestor
     return root

@@ -22,11 +22,12 @@ def marked_up(blocks):
 
 
 def anonymous_page(seed, blocks):
-    """Nothing but entropy shows what is template here; the notice outweighs any article."""
+    """No tag or name shows what is template here, and the notice outweighs any article."""
     return f"""<div><a href=/>Home</a> <a href=/news>News</a></div>
         <div><p>{prose("long notice", 300)}</p></div>
         <div>{marked_up(blocks)}<div>Tell your friends about this page</div></div>
         <div>{prose(f"advert {seed % 3}", 6)}</div>
+        <div>{"".join(f"<div><p>{prose(f'reader {seed} {n}', 30)}</div>" for n in range(3))}</div>
         <div><div>{prose("imprint", 30)}</div><div>Built in {seed} ms</div></div>"""
 
 
@@ -35,7 +36,7 @@ def extracted(spark, pages, **settings):
     return results(extract_main_text(table, **settings), "page_id", "text")
 
 
-def test_entropy_alone_removes_the_template_of_a_site(spark, many_tasks):
+def test_the_tree_alone_removes_the_template_of_a_site(spark, many_tasks):
     articles = {number: article(number, 1 + number % 4) for number in range(300)}
     hosts = ["https://big.example"] * 290 + ["http://Small.example:80", "//small.example"] * 5
     pages = [(n, f"{hosts[n]}/{n}", anonymous_page(n, blocks)) for n, blocks in articles.items()]
