@@ -2,6 +2,7 @@
 
 import random
 from datetime import UTC, datetime, timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +13,16 @@ from newsloom.streaming.articles import PartitionCounts, RecentList, UpdateClass
 from newsloom.streaming.distinct import ResendFilter, TagWindows
 from newsloom.streaming.totals import FeedActivity, FeedTotals, LateArrivals
 from tests.odd_rows import odd_datasets
-from tests.support import CLOCK, assert_matches_sql, days_ago, message, payload, values
+from tests.support import (
+    CLOCK,
+    assert_matches_sql,
+    days_ago,
+    history,
+    message,
+    payload,
+    stored,
+    values,
+)
 
 SENT = odd_datasets()["raw_news"]
 EXPECTED = {
@@ -113,3 +123,18 @@ def test_the_recent_list_follows_a_batch_without_reading_the_articles(spark, top
     topic.send(*[message(age, payload(name, days_ago(age))) for age, name in enumerate("abc")])
     consumer.run()
     assert values(consumer.read(), "position", "id") == [(1, "a"), (2, "b")]
+
+
+@pytest.mark.parametrize("kind", [PartitionCounts, UpdateClassifier], ids=lambda kind: kind.name)
+def test_a_small_batch_opens_only_its_own_bucket(spark, topic, tmp_path, kind):
+    ids = [f"article {number}" for number in range(40)]
+    needs = [history(spark, *[stored(1, name) for name in ids])] if kind is UpdateClassifier else []
+    consumer = kind(spark, topic.source(), str(tmp_path / "consumer"), *needs)
+    topic.send(*[message(number, payload(name)) for number, name in enumerate(ids)])
+    consumer.run()
+
+    table = (consumer.digests if needs else consumer.places).buckets
+    table.read = Mock(wraps=table.read)
+    topic.send(message(40, payload(ids[0])))
+    consumer.run()
+    assert {len(call.args[0]) for call in table.read.call_args_list} == {1}
