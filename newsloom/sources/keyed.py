@@ -93,8 +93,10 @@ class KeyedTable:
         """Merge rows of which none outdates another, such as an aggregate's."""
         rows = self._bucketed(conform(rows, self.schema))
         if not self.buckets.folders():
+            # Streams with state ignore a rebalance, so the rows are clustered outright.
+            staged = self.buckets.stage(rows.repartition("bucket"), as_is=True)
             with suppress(CommitConflict):
-                return self.buckets.replace_partitions([], self.buckets.stage(rows), mark)
+                return self.buckets.replace_partitions([], staged, mark)
 
         def merge() -> None:
             touched = self.buckets.folders_matching(rows)

@@ -11,6 +11,7 @@ from newsloom.operators.parsing import parse_messages, sorts_after_cutoff
 from newsloom.operators.versions import puts_from_messages
 from newsloom.schemas import ARRIVAL, ARRIVAL_ORDER, WIRE_ARTICLE, record
 from newsloom.scratch import cached
+from newsloom.session import on_all_cores
 from newsloom.settings import Settings
 from newsloom.sources.commits import BatchMark
 from newsloom.sources.keyed import KeyedTable
@@ -75,16 +76,13 @@ class VerbatimHotIngest(_Service):
             buckets=settings.storage.buckets,
         )
 
-    def transform(self, messages: DataFrame) -> DataFrame:
-        return parse_messages(messages).select(*WIRE_ARTICLE.names, *ARRIVAL.names)
-
     def store(self, batch: DataFrame, mark: BatchMark) -> None:
         _, cutoff = self.batch_times(mark)
         is_hot = sorts_after_cutoff(F.col("published"), cutoff)
-        with cached(batch):
-            total, hot = batch.agg(F.count("*"), F.count_if(is_hot)).first()
+        with cached(parse_messages(on_all_cores(batch)).select(*self.table.schema.names)) as parsed:
+            total, hot = parsed.agg(F.count("*"), F.count_if(is_hot)).first()
             if hot:
-                self.table.upsert(batch.where(is_hot & F.col("id").isNotNull()), mark)
+                self.table.upsert(parsed.where(is_hot & F.col("id").isNotNull()), mark)
         logger.info("batch %d: %d messages, %d hot", mark.batch_id, total, hot)
 
     def read(self) -> DataFrame:
