@@ -62,8 +62,8 @@ def score_documents(
 
     As a yardstick, ``base_score`` is the log10 probability under the add-one-smoothed counts of
     whole tokens in those rows. ``n_tokens`` counts the document's tokens, ``n_known`` those seen
-    in training, and ``train_tokens`` all that training saw. The values of the ``common_tokens``
-    most frequent tokens go to every task and the rest are joined, with the same result.
+    in training, and ``train_tokens`` all that training saw. The values of up to
+    ``common_tokens`` frequent tokens go to every task; the rest are joined, with the same result.
 
     A null or empty text is the end alone. A repeated row counts in training as often as it
     occurs, ids may be null or shared, and a null ``training`` means false. An empty table gives no
@@ -155,8 +155,7 @@ def _sums_over_tokens(
 ) -> DataFrame:
     """For each ``doc`` its ``n_tokens``, and the sums of the ``values`` of these tokens."""
     short = valued.where(F.octet_length("token") <= _SHORT_TOKEN_BYTES)
-    # No more than ``common_tokens`` tokens can each have more than that share of all occurrences.
-    floor = (valued.agg(F.sum("occurrences")).first()[0] or 0) / common_tokens
+    floor = _count_exceeded_by(short, common_tokens)
     common = short.where(F.col("occurrences") > floor).select("token", *values).toArrow()
     fields = "".join(f"{name}: double, " for name in values)
     sum_common = text_function(
@@ -183,6 +182,17 @@ def _sums_over_tokens(
     )
 
 
+def _count_exceeded_by(counts: DataFrame, tokens: int) -> int:
+    """A number of occurrences that at most so many ``tokens`` exceed, from a coarse histogram."""
+    steps = counts.groupBy(F.floor(4 * F.log2("occurrences")))
+    histogram = steps.agg(F.count("*"), F.max("occurrences")).collect()
+    for _, in_step, occurrences in sorted(histogram, reverse=True):
+        tokens -= in_step
+        if tokens < 0:
+            return occurrences
+    return 0
+
+
 def _sum_common_tokens(common: pa.Table, texts: pa.Array) -> pa.Array:
     tokens, owners = _tokens(texts)
     entries = pc.index_in(tokens, common["token"]).fill_null(-1).to_numpy()
