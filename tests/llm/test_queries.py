@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from newsloom.llm import queries, queries_sql
 from newsloom.sources.datasets import dataset_path
 from tests.llm.corpus import spaced_words
-from tests.support import assert_same_rows, records, values
+from tests.support import assert_same_rows, values
 
 
 @pytest.fixture(scope="module")
