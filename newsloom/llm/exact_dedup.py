@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from newsloom.llm.batches import as_bytes, text_function
 from newsloom.llm.documents import ascii_lower, document_key, sifted, text_or_empty, with_findings
-from newsloom.operators.groups import popular_keys, salted_lookup, spread_join, with_group_totals
+from newsloom.operators.groups import popular_keys, salted_lookup, spread_join
 from newsloom.scratch import materialized
 
 PRIME = 2**61 - 1
@@ -45,7 +45,8 @@ def find_exact_copies(docs: DataFrame, chunk_bytes: int = 1 << 16, prime: int =
         undecided = compared.where(~F.col("equal")).drop("equal", "leader")
 
     copies = reduce(DataFrame.unionByName, confirmed)
-    groups = with_group_totals(copies, "leader", ["doc"], size=(F.sum, "rows"))
+    sizes = materialized(copies.groupBy("leader").agg(F.sum("rows").alias("size")))
+    groups = spread_join(copies, sizes, "leader", ["doc"], popular_keys(sizes), "inner")
 
     def verdict(found: Column) -> dict[str, Column]:
         keep_id = F.coalesce(found["leader"]["doc_id"], "doc_id")
