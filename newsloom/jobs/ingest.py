@@ -2,7 +2,6 @@
 
 import logging
 import time
-from contextlib import suppress
 from datetime import UTC, datetime
 from functools import partial
 from itertools import pairwise
@@ -24,7 +23,7 @@ from newsloom.schemas import POSITION, STORED_ARTICLE, STRINGS, conform
 from newsloom.scratch import cached, materialized
 from newsloom.session import concurrently, on_all_cores
 from newsloom.settings import Settings
-from newsloom.sources.commits import BatchMark, CommitConflict
+from newsloom.sources.commits import BatchMark
 from newsloom.sources.stores import open_analytics, open_hot
 from newsloom.sources.table import Table
 from newsloom.sources.warehouse import Warehouse
@@ -81,11 +80,10 @@ class ArticleWriter:
         self._log(counts, clock, None, 1000 * (time.monotonic() - started))
 
     def compact(self) -> None:
-        """Merge the small files of the warehouse's tables, unless another job is quicker."""
+        """Merge the small files of the warehouse's tables."""
         for table in (self.analytics, self.quarantine, self.batch_log):
             if isinstance(table, Table):
-                with suppress(CommitConflict):
-                    compact(table, self._settings.storage.file_bytes)
+                compact(table, self._settings.storage.file_bytes)
 
     def _store(
         self,

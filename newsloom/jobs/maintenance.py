@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from datetime import UTC, datetime, time, timedelta
 from functools import reduce
 from itertools import chain
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from newsloom.functions.times import as_utc, instant
 from newsloom.operators.parsing import published_since
+from newsloom.sources.commits import CommitConflict
 from newsloom.sources.keyed import KeyedTable
 from newsloom.sources.stores import AnalyticsStore, HotStore
 from newsloom.sources.table import Table, partition_of
@@ -62,8 +64,9 @@ class Compaction:
         return table.stage(rows, as_is=True)
 
     def commit(self, merged: list[str]) -> None:
-        """Swap the fragments for the merged files in one step."""
-        self._table.log.commit(add=merged, remove=self.fragments)
+        """Swap the fragments for the merged files in one step, unless another job was quicker."""
+        with suppress(CommitConflict):
+            self._table.log.commit(add=merged, remove=self.fragments)
 
 
 def _sharing_a_partition(folders: Iterable[str]) -> list[list[str]]:

@@ -150,6 +150,8 @@ class Settings:
 
     def __post_init__(self) -> None:
         _require_choice("admit", self.admit, "all", "well_formed", "valid")
+        if self.maintenance_hours < 1:
+            raise ValueError("maintenance_hours must be positive")
         for store in self.stores:
             _require_choice("stores", store, "hot", "analytics")
 

@@ -4,6 +4,7 @@ import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
+from functools import cached_property
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,7 +49,7 @@ class CatalogTable:
     def __init__(self, spark: SparkSession, name: str, provider: str, storage: Storage):
         self._spark = spark
         self._name = name
-        self._provider = provider
+        self._provider_if_new = provider
         self._storage = storage
 
     def includes(self, mark: BatchMark | None) -> bool:
@@ -87,7 +88,7 @@ class CatalogTable:
         self._spark.sql(
             f"""
             CREATE TABLE IF NOT EXISTS {self._name} ({self.schema.toDDL()})
-            USING {self._provider}
+            USING {self._provider_if_new}
             OPTIONS ('compression' = '{self._storage.compression}')
             {partitioning}
             TBLPROPERTIES (
@@ -123,10 +124,16 @@ class CatalogTable:
             for digest, partition in some.items():
                 self._relocate(target.subfolder(f"partition={digest}"), dict(zip(names, partition)))
 
-    def _new_folder(self) -> SharedFolder:
+    def _detail(self, name: str) -> str:
         described = self._spark.sql(f"DESCRIBE TABLE EXTENDED {self._name}").collect()
-        location = {row.col_name: row.data_type for row in described}["Location"]
-        home = location.partition(_REWRITES)[0]
+        return {row.col_name: row.data_type for row in described}[name]
+
+    @cached_property
+    def _provider(self) -> str:
+        return self._detail("Provider").lower()
+
+    def _new_folder(self) -> SharedFolder:
+        home = self._detail("Location").partition(_REWRITES)[0]
         return SharedFolder(self._spark, f"{home}{_REWRITES}{uuid.uuid4().hex}")
 
     def _write(self, rows: DataFrame, path: str, *partition_by: str) -> None:

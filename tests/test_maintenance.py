@@ -59,6 +59,14 @@ def test_rows_appended_during_a_compaction_stay_and_none_shows_twice(spark, ware
     assert values(fragmented.read(), "ingest_seq") == [1, 1, 2, 3, 4]
 
 
+def test_a_compaction_that_another_overtakes_changes_nothing(warehouse, fragmented):
+    slow = maintenance.Compaction(fragmented)
+    merged = slow.rewrite()
+    maintenance.compact(warehouse.analytics())
+    slow.commit(merged)
+    assert values(fragmented.read(), "ingest_seq") == [1, 1, 2, 3]
+
+
 def test_the_daily_cycle_can_fail_and_be_repeated(warehouse, fragmented):
     with interrupted():
         maintenance.daily_cycle(fragmented, warehouse, CLOCK)
