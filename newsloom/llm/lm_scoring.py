@@ -28,12 +28,16 @@ from newsloom.llm.documents import document_key, text_or_empty, with_findings
 from newsloom.llm.lattice import PieceModel, piece_weights
 from newsloom.operators.groups import popular_keys, spread_join
 from newsloom.scratch import materialized
+from newsloom.session import session_defaults
 
 # Only tokens of up to this many bytes are sent to every task, which bounds the size of the list.
 _SHORT_TOKEN_BYTES = 64
 
 _COUNTED_BYTES = 4 << 20
 
+# A task holds a batch of texts together with its rare tokens, in Python and again in the JVM.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": _COUNTED_BYTES}
+
 
 def load_vocabulary(path: str) -> PieceModel:
     """The pieces and scores of a SentencePiece model file, which only the application reads."""
@@ -71,23 +75,10 @@ def score_documents(
     """
     if not 0 <= corpus_share < 1:
         raise ValueError("corpus_share must be at least 0 and less than 1")
-    counts = materialized(token_counts(docs, training))
-    trained = counts.where(F.col("trained") > 0)
-    total, distinct = trained.agg(F.coalesce(F.sum("trained"), F.lit(0)), F.count("*")).first()
-    model = vocabulary
-    if corpus_share:
-        model = vocabulary.blended_with(_expected_counts(trained, vocabulary), corpus_share)
-
-    likelihood = text_function(
-        lambda tokens: pa.array(model.log_likelihoods(as_bytes(tokens)) / np.log(10)), "double"
-    )
-    values = {
-        "n_known": (F.col("trained") > 0).cast("double"),
-        "base_score": F.log10((F.col("trained") + 1) / (total + distinct + 1)),
-        "score": likelihood("token"),
-    }
-    valued = materialized(counts.withColumns(values))
-    sums = _sums_over_tokens(docs, valued, list(values), common_tokens)
+    with session_defaults(docs.sparkSession, _SMALL_BATCHES):
+        counts = materialized(token_counts(docs, training))
+        valued, total = _with_values(counts, vocabulary, corpus_share)
+        sums = _sums_over_tokens(docs, valued, ["n_known", "base_score", "score"], common_tokens)
     return with_findings(
         docs,
         document_key(),
@@ -112,6 +103,27 @@ def token_counts(docs: DataFrame, training: Column) -> DataFrame:
     )
 
 
+def _with_values(
+    counts: DataFrame, vocabulary: PieceModel, corpus_share: float
+) -> tuple[DataFrame, int]:
+    """What each token adds to a document's sums, and the number of training tokens."""
+    trained = counts.where(F.col("trained") > 0)
+    total, distinct = trained.agg(F.coalesce(F.sum("trained"), F.lit(0)), F.count("*")).first()
+    model = vocabulary
+    if corpus_share:
+        model = vocabulary.blended_with(_expected_counts(trained, vocabulary), corpus_share)
+
+    likelihood = text_function(
+        lambda tokens: pa.array(model.log_likelihoods(as_bytes(tokens)) / np.log(10)), "double"
+    )
+    values = {
+        "n_known": (F.col("trained") > 0).cast("double"),
+        "base_score": F.log10((F.col("trained") + 1) / (total + distinct + 1)),
+        "score": likelihood("token"),
+    }
+    return materialized(counts.withColumns(values)), total
+
+
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All tokens, and the number of the text of each."""
     words = split_words(pc.ascii_lower(texts))
