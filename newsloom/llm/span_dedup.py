@@ -5,9 +5,11 @@ from bisect import bisect_left
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
+import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.llm.batches import as_strings, text_function
@@ -15,8 +17,10 @@ from newsloom.llm.documents import document_key, text_or_empty, with_findings
 from newsloom.operators.groups import popular_keys, spread_join
 from newsloom.scratch import materialized
 
-# A line break, a full-width stop, or a stop and its closing quotes before white space.
-_SENTENCE_END = re.compile(r"""[\n。！？.!?…](?:(?<=[\n。！？])\s*|["')\]”’»]*\s+)""")
+# A full-width stop, or a stop and its closing quotes before white space; and these or a line break.
+_STOP = re.compile(r"""[。！？.!?…](?:(?<=[。！？])\s*|["')\]”’»]*\s+)""")
+_STOP_OR_BREAK = re.compile(r"""[\n。！？.!?…](?:(?<=[\n。！？])\s*|["')\]”’»]*\s+)""")
+_WORD = re.compile(r"\S+")
 
 
 @dataclass(frozen=True)
@@ -25,20 +29,37 @@ class SpanRule:
 
     It takes ``sentences`` sentences. It takes more until it has ``min_words``, because short
     sentences recur by chance, and stops early at ``enough_words``, because long ones don't.
+
+    A text is read twice. In one reading a line break ends a sentence, as after a heading. In the
+    other it doesn't, as in wrapped prose, and a stretch of over ``run_on_words`` words without a
+    stop, such as a transcript or a table, is parted by its words alone. The parts are so short
+    that any two occurrences of such a stretch have a span in common, whatever surrounds them.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 25
+    run_on_words: int = 50
 
     def spans(self, text: str) -> list[tuple[bytes, int, int]]:
         """The 128-bit hash, start and end of every span, whatever its case and white space."""
-        cuts = [0, *(match.end() for match in _SENTENCE_END.finditer(text))]
-        if cuts[-1] < len(text):
-            cuts.append(len(text))
+        by_lines = _sentence_cuts(text, _STOP_OR_BREAK)
+        by_words = self._with_run_ons_parted(text, _sentence_cuts(text, _STOP))
+        found = self._spans_between(text, by_lines)
+        if by_words == by_lines:
+            return found
+        return list(dict.fromkeys(found + self._spans_between(text, by_words)))
+
+    def _with_run_ons_parted(self, text: str, cuts: list[int]) -> list[int]:
+        window = max(1, (self.run_on_words - self.enough_words + 1) // 2)
+        parted = set(cuts)
+        for start, end in pairwise(cuts):
+            if len(text[start:end].split()) > self.run_on_words:
+                parted.update(_winnowed(list(_WORD.finditer(text, start, end)), window))
+        return sorted(parted)
+
+    def _spans_between(self, text: str, cuts: list[int]) -> list[tuple[bytes, int, int]]:
         sentences = [text[start:end].lower().split() for start, end in pairwise(cuts)]
-        if sentences and not sentences[0]:
-            del cuts[0], sentences[0]
         plain = [" ".join(words).encode() for words in sentences]
         # In scripts without spaces, twelve bytes count as a word.
         lengths = (max(len(words), len(line) // 12) for words, line in zip(sentences, plain))
@@ -56,6 +77,19 @@ class SpanRule:
         return found
 
 
+def _sentence_cuts(text: str, sentence_end: re.Pattern) -> list[int]:
+    """Where each sentence has its first word, and where the text ends."""
+    first = len(text) - len(text.lstrip())
+    return sorted({first, len(text), *(end.end() for end in sentence_end.finditer(text, first))})
+
+
+def _winnowed(words: list[re.Match], window: int) -> list[int]:
+    """Where those words start that have the smallest hash of some ``window`` words in a row."""
+    hashes = np.array([xxhash.xxh32_intdigest(word[0].lower().encode()) for word in words])
+    smallest = sliding_window_view(hashes, window).argmin(axis=1)
+    return [words[number].start() for number in np.unique(smallest + np.arange(len(smallest)))]
+
+
 def drop_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Remove every sentence that lies in a span which has occurred before.
 
@@ -63,7 +97,8 @@ def drop_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFra
     becomes what is left. ``removed`` lists the ``start`` and ``end`` of the cuts in code points
     of the original, and ``n_removed_chars`` sums them up. Only hashes are joined across the
     corpus; the first occurrence of each is an aggregate, and popular ones are salted. Where a
-    passage starts or ends in the middle of a sentence, that sentence stays.
+    passage starts or ends in the middle of a sentence, that sentence stays; of a run-on one, only
+    the part at the passage's edge.
 
     Null, empty and untouched texts stay as they are; a copy of an earlier text becomes empty.
     Rows that repeat id and text are one document and don't remove each other. A null id comes
@@ -81,9 +116,11 @@ def drop_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFra
     counted = spans.groupBy("hash").agg(F.count("*").alias("rows"), F.min(place).alias("first"))
     repeated = materialized(counted.where(F.col("rows") > 1))
     popular = popular_keys(repeated.select("hash", "rows"))
+    reach = F.max("end").over(Window.partitionBy("doc").orderBy("start"))
     cuts = materialized(
         spread_join(spans, repeated, "hash", ["doc", "start"], popular, "inner")
         .where(place != F.col("first"))
+        .withColumn("end", reach)
         .groupBy("doc")
         .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
         .select("doc", _merged(F.col("spans")).alias("cuts"))

@@ -1,6 +1,7 @@
 """Repeated runs of sentences go, their first occurrence and everything else stays."""
 
 import random
+import textwrap
 
 from pyspark.sql import functions as F
 
@@ -55,5 +56,46 @@ def test_passages_are_cut_and_chance_repeats_are_not(spark):
     assert (3, own[4], cuts, len(run_on) + 1 + len(passage)) in found
 
 
+def test_a_passage_is_found_however_its_lines_are_wrapped(spark):
+    passage = " ".join(sentence(f"passage {n}", 14) for n in range(5))
+    own = [sentence(f"own {n}", 12) for n in range(3)]
+    wrapped = [passage, textwrap.fill(passage, 53), textwrap.fill(passage, 71)]
+    rows = [(n, f"\n {own[n]} {text}") for n, text in enumerate(wrapped)]
+    cleaned = drop_repeated_spans(documents(spark, rows))
+    expected = [rows[0], (1, f"\n {own[1]}"), (2, f"\n {own[2]}")]
+    assert_same(results(cleaned, "doc_id", "text"), expected)
+
+
+def test_every_long_passage_without_stops_is_cut_and_nothing_around_it(spark):
+    def words(name, count):
+        return " ".join(f"{name}x{number}" for number in range(count))
+
+    rows, passages = [], {}
+    for first in range(0, 200, 2):
+        passage = words(f"shared{first}", 51)
+        for doc_id in (first, first + 1):
+            before, after = words(f"a{doc_id}", 1 + doc_id % 17), words(f"z{doc_id}", doc_id % 19)
+            rows.append((doc_id, f"{before} {passage} {after}"))
+        passages[doc_id] = len(before), len(before) + len(passage) + 2
+
+    found = results(drop_repeated_spans(documents(spark, rows)), "doc_id", "text", "removed")
+    assert found.total() == len(rows)
+    for doc_id, text, removed in found:
+        original = rows[doc_id][1]
+        if doc_id in passages:
+            [(start, end)], (earliest, latest) = removed, passages[doc_id]
+            assert earliest <= start and end <= latest
+            assert len(original.split()) - len(text.split()) >= 20
+        else:
+            assert text == original
+
+
+def test_spans_that_lie_within_others_merge_into_one_cut(spark):
+    run_on = sentence("run on", 300)
+    rows = [(1, run_on), (2, " ".join(run_on.split()[100:160])), (3, run_on)]
+    found = results(drop_repeated_spans(documents(spark, rows)), "doc_id", "text", "removed")
+    assert {(1, run_on, ()), (3, "", ((0, len(run_on)),))} < set(found)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert not results(drop_repeated_spans(documents(spark, [])), "text")
