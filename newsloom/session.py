@@ -9,18 +9,27 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Settings that shorten the fixed cost of a job, which a stream pays in every micro-batch.
+QUICK_JOBS = {
+    # Noting the Python line of every expression would slow the planning.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Each stream runs in a copy of the session. With a class loader of its own, which serves only
+    # jars that are added to one session, it would compile all generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The default of 100 classes is too few to carry one batch's code over to the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 _defaults_lock = threading.Lock()
 _blocks_using: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def build_session(app_name: str, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line. Master and sizing come from ``spark-submit`` or ``conf``."""
-    defaults = {
+    defaults = QUICK_JOBS | {
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
-        # Noting the Python line of every expression would slow the planning of each micro-batch.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName(app_name).config(map=defaults | dict(conf or {}))
     return builder.getOrCreate()

@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from newsloom.session import QUICK_JOBS
 from newsloom.settings import Storage
 from newsloom.sources.warehouse import Warehouse
 from tests.odd_rows import odd_datasets
@@ -19,7 +20,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         # Thousands of tiny jobs spend their time in planning and start-up, which these two shorten.
         .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=QUICK_JOBS)
         # Far from UTC, so that any reliance on the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))

@@ -72,3 +72,15 @@ def test_concurrent_actions_all_finish_before_an_error_is_passed_on(spark):
     with pytest.raises(OSError):
         concurrently(spark, [Mock(side_effect=OSError), others, others])
     assert others.call_count == 2
+
+
+def test_another_session_reuses_the_generated_code(spark):
+    metrics = getattr(spark._jvm, "org.apache.spark.metrics.source.CodegenMetrics")
+
+    def classes_compiled():
+        before = metrics.METRIC_COMPILATION_TIME().getCount()
+        spark.newSession().range(10).selectExpr("id * 7919").collect()
+        return metrics.METRIC_COMPILATION_TIME().getCount() - before
+
+    assert classes_compiled() > 0
+    assert classes_compiled() == 0
