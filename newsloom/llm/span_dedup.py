@@ -1,26 +1,24 @@
 """Removing repeated passages by hashing sliding spans of sentences."""
 
 import re
-from bisect import bisect_left
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest, xxh32_intdigest
 
 from newsloom.llm.batches import as_strings, text_function
 from newsloom.llm.documents import document_key, text_or_empty, with_findings
 from newsloom.operators.groups import popular_keys, spread_join
 from newsloom.scratch import materialized
 
-# A full-width stop, or a stop and its closing quotes before white space; and these or a line break.
-_STOP = re.compile(r"""[。！？.!?…](?:(?<=[。！？])\s*|["')\]”’»]*\s+)""")
-_STOP_OR_BREAK = re.compile(r"""[\n。！？.!?…](?:(?<=[\n。！？])\s*|["')\]”’»]*\s+)""")
-_WORD = re.compile(r"\S+")
+# A line break, a full-width stop, or a stop and its closing quotes before white space.
+_SENTENCE_END = re.compile(r"""[\n。！？.!?…](?:(?<=[\n。！？])\s*|["')\]”’»]*\s+)""")
+_SPACED_WORD = re.compile(r"\S+\s*")
 
 
 @dataclass(frozen=True)
@@ -43,51 +41,54 @@ class SpanRule:
 
     def spans(self, text: str) -> list[tuple[bytes, int, int]]:
         """The 128-bit hash, start and end of every span, whatever its case and white space."""
-        by_lines = _sentence_cuts(text, _STOP_OR_BREAK)
-        by_words = self._with_run_ons_parted(text, _sentence_cuts(text, _STOP))
-        found = self._spans_between(text, by_lines)
-        if by_words == by_lines:
-            return found
-        return list(dict.fromkeys(found + self._spans_between(text, by_words)))
-
-    def _with_run_ons_parted(self, text: str, cuts: list[int]) -> list[int]:
-        window = max(1, (self.run_on_words - self.enough_words + 1) // 2)
-        parted = set(cuts)
-        for start, end in pairwise(cuts):
-            if len(text[start:end].split()) > self.run_on_words:
-                parted.update(_winnowed(list(_WORD.finditer(text, start, end)), window))
-        return sorted(parted)
-
-    def _spans_between(self, text: str, cuts: list[int]) -> list[tuple[bytes, int, int]]:
-        sentences = [text[start:end].lower().split() for start, end in pairwise(cuts)]
-        plain = [" ".join(words).encode() for words in sentences]
-        # In scripts without spaces, twelve bytes count as a word.
-        lengths = (max(len(words), len(line) // 12) for words, line in zip(sentences, plain))
-        before = list(accumulate(lengths, initial=0))
-
-        found = []
-        for first in range(len(plain)):
-            shortest = bisect_left(before, before[first] + self.min_words, first + 1)
-            longest = bisect_left(before, before[first] + self.enough_words, shortest)
-            end = max(shortest, min(first + self.sentences, longest))
-            if end > len(plain):
-                break
-            digest = xxhash.xxh3_128_digest(b" ".join(plain[first:end]))
-            found.append((digest, cuts[first], cuts[end]))
-        return found
-
-
-def _sentence_cuts(text: str, sentence_end: re.Pattern) -> list[int]:
-    """Where each sentence has its first word, and where the text ends."""
-    first = len(text) - len(text.lstrip())
-    return sorted({first, len(text), *(end.end() for end in sentence_end.finditer(text, first))})
-
-
-def _winnowed(words: list[re.Match], window: int) -> list[int]:
+        readings = self._readings(text)
+        cuts = sorted(set().union(*readings))
+        parts = [text[start:end].lower().split() for start, end in pairwise(cuts)]
+        plain = [" ".join(words).encode() for words in parts]
+        words_before = np.array([0, *map(len, parts)]).cumsum()
+        bytes_before = np.array([0, *map(len, plain)]).cumsum() + np.arange(len(cuts))
+
+        extents = set()
+        for reading in readings:
+            own = np.array(cuts).searchsorted(reading)
+            # In scripts without spaces, twelve bytes count as a word.
+            lengths = np.maximum(np.diff(words_before[own]), (np.diff(bytes_before[own]) - 1) // 12)
+            extents.update(zip(own.tolist(), own[self._span_ends(lengths)].tolist()))
+
+        whole, offsets = b" ".join(plain), bytes_before.tolist()
+        return [
+            (xxh3_128_digest(whole[offsets[first] : offsets[end] - 1]), cuts[first], cuts[end])
+            for first, end in sorted(extents)
+        ]
+
+    def _readings(self, text: str) -> set[tuple[int, ...]]:
+        """For each distinct reading, where its sentences have their first word, and the end."""
+        first = len(text) - len(text.lstrip())
+        marks = {end.end(): text[end.start()] for end in _SENTENCE_END.finditer(text, first)}
+        by_lines = {first, len(text), *marks}
+        by_words = {first, len(text), *[cut for cut, mark in marks.items() if mark != "\n"]}
+        limit = self.run_on_words
+        window = max(1, (limit - self.enough_words + 1) // 2)
+        for start, end in pairwise(sorted(by_words)):
+            if end - start > 2 * limit and len(text[start:end].split()) > limit:
+                by_words.update(start + cut for cut in _winnowed(text[start:end], window))
+        return {tuple(sorted(by_lines)), tuple(sorted(by_words))}
+
+    def _span_ends(self, lengths: np.ndarray) -> np.ndarray:
+        """For each sentence that has a whole span ahead, the number of the sentence after it."""
+        after, numbers = lengths.cumsum(), np.arange(len(lengths))
+        shortest = np.maximum(after.searchsorted(after - lengths + self.min_words), numbers) + 1
+        longest = after.searchsorted(after - lengths + self.enough_words) + 1
+        ends = np.maximum(shortest, np.minimum(numbers + self.sentences, longest))
+        return ends[ends <= len(lengths)]
+
+
+def _winnowed(sentence: str, window: int) -> list[int]:
     """Where those words start that have the smallest hash of some ``window`` words in a row."""
-    hashes = np.array([xxhash.xxh32_intdigest(word[0].lower().encode()) for word in words])
+    hashes = np.fromiter(map(xxh32_intdigest, map(str.encode, sentence.lower().split())), np.uint32)
+    starts = np.array([0, *map(len, _SPACED_WORD.findall(sentence))]).cumsum()
     smallest = sliding_window_view(hashes, window).argmin(axis=1)
-    return [words[number].start() for number in np.unique(smallest + np.arange(len(smallest)))]
+    return np.unique(starts[smallest + np.arange(len(smallest))]).tolist()
 
 
 def drop_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
