Rank cell versions once per message in cell_store_ingest

Symptom: cell_store_ingest shuffled 768 MB for 0.07 GB of input, because versions were ranked field by field when written and again when read.
Evidence: Each message became eight puts before two ranking shuffles (211 and 189 MB) and the one by bucket (159 MB); reading the table shuffled all cells again (168 MB).
Fix: Rank whole messages, split only the kept ones into puts and store the rank with them. Tasks still drop old versions and copies before each shuffle; tables begun without ranks are ranked when read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1524 -> 1014 s, shuffle 8.37 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.59 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 906 -> 906 MB; at 6 GB of input CPU 7369 -> 4800 s, shuffle 51.13 -> 14.11 GB, spill 0.00 -> 0.00 GB, read 12.27 -> 12.11 GB, longest task 36 -> 26 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 1411 -> 1024 s, shuffle 8.31 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.59 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -82,8 +82,21 @@ def revision_changes(history: DataFrame) -> DataFrame:
     )
 
 
-def puts_from_messages(parsed: DataFrame) -> DataFrame:
-    """One put for each content field of each message with an id, versioned by its arrival."""
+def last_arrivals(parsed: DataFrame, limit: int) -> DataFrame:
+    """The message of each of an id's last ``limit`` arrival times, with its ``version_rank``.
+
+    Of messages that arrived at the same time, the greatest position wins. Both steps drop rows
+    before their shuffle, so neither many versions nor many copies of one overload a task.
+    """
+    winners = last_per_key(_with_id(parsed), ["id", "arrived_at"], POSITION)
+    return top_per_key(winners, ["id"], [F.desc("arrived_at")], limit, "version_rank")
+
+
+def puts_from_messages(parsed: DataFrame, *carried: str) -> DataFrame:
+    """One put for each content field of each message with an id, versioned by its arrival.
+
+    Every put also gets the ``carried`` columns of its message.
+    """
     fields = [
         F.struct(F.lit(name).alias("qualifier"), F.col(name).alias("cell_value"))
         for name in CONTENT_FIELDS
@@ -92,6 +105,7 @@ def puts_from_messages(parsed: DataFrame) -> DataFrame:
         F.col("id").alias("row_key"),
         F.col("arrived_at").alias("written_at"),
         *POSITION,
+        *carried,
         F.inline(F.array(*fields)),
     )
 

@@ -23,7 +23,8 @@ class KeyedTable:
 
     An upsert rewrites the buckets that its keys fall in, keeping each key's ``keep`` greatest
     values of ``version``; equal versions are settled by ``tiebreak``. Because the version is in
-    the row, neither the order of upserts nor repeating one matters. Reading is a plain scan.
+    the row, neither the order of upserts nor repeating one matters. Reading is a plain scan: where
+    several versions are kept, each is stored with the rank that decided whether to keep it.
 
     ``bucket_by`` may name a part of the key, to keep related rows together. The first write fixes
     the number of ``buckets``, by default one for each task of a shuffle.
@@ -53,7 +54,7 @@ class KeyedTable:
             f"parquet.bloom.filter.enabled#{self.key[0]}": "true",
             "parquet.bloom.filter.adaptive.enabled": "true",
         }
-        stored = record(schema, bucket=INT)
+        stored = record(record(schema, version_rank=INT) if keep > 1 else schema, bucket=INT)
         self.buckets = Table(
             spark, path, stored, partition_by=["bucket"], sort_by=key, options=bloom_filter
         )
@@ -70,6 +71,10 @@ class KeyedTable:
 
     def read_ranked(self) -> DataFrame:
         """The current rows with their ``version_rank``, 1 being a key's newest."""
+        if self._keep > 1 and self.buckets.folders() and self._layout.get("ranked"):
+            # An earlier writer may have kept more versions, or a single one that has no rank.
+            ranked = self.read(*self.schema.names, "version_rank").fillna(1, "version_rank")
+            return ranked.where(F.col("version_rank") <= self._keep)
         return self._ranked(self.read(), self.key)
 
     def read_key(self, *values: object) -> DataFrame:
@@ -100,9 +105,10 @@ class KeyedTable:
         """Merge rows of which none outdates another, such as an aggregate's.
 
         Only these rows are shuffled. They are staged by bucket, and meet the stored rows in the
-        task that reads both folders.
+        task that reads both folders. Rows that come with their ``version_rank`` among themselves
+        aren't ranked a second time.
         """
-        rows = self._bucketed(conform(rows, self.schema))
+        rows = self._as_stored(rows)
         # Streams with state ignore a rebalance, so the rows are clustered outright.
         arrived = self.buckets.stage(rows.repartition("bucket"), as_is=True)
         wanted = set(map(partition_of, arrived))
@@ -122,7 +128,7 @@ class KeyedTable:
 
     def overwrite_distinct(self, rows: DataFrame) -> None:
         """Replace the whole table by rows of which none outdates another."""
-        self.buckets.overwrite(self._bucketed(conform(rows, self.schema)))
+        self.buckets.overwrite(self._as_stored(conform(rows, self.schema)))
 
     def delete(self, condition: Column) -> None:
         """Delete the rows for which ``condition`` is true, rewriting only their buckets."""
@@ -130,26 +136,34 @@ class KeyedTable:
         def rewrite() -> None:
             if touched := self.buckets.folders_matching(self.buckets.read().where(condition)):
                 kept = self.buckets.read(touched).where(~condition.eqNullSafe(True))
+                if self._keep > 1:
+                    kept = kept.withColumn("version_rank", self._rank(self.key))
                 self.buckets.replace_partitions(touched, self.buckets.stage(kept, as_is=True))
 
         _despite_conflicts(rewrite)
 
     @cached_property
-    def _bucket_count(self) -> int:
+    def _layout(self) -> dict:
+        """What the first write fixed. A table that began without ranks is ranked when read."""
         spark = self.buckets.spark
         tasks = spark.sparkContext.defaultParallelism
         if not is_single_machine(spark):
             tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        proposed = {"buckets": self._wanted_buckets or tasks}
-        return self.buckets.root.publish_record(_BUCKETS_RECORD, proposed)["buckets"]
+        proposed = {"buckets": self._wanted_buckets or tasks, "ranked": True}
+        return self.buckets.root.publish_record(_BUCKETS_RECORD, proposed)
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        if self._keep > 1 and "version_rank" not in rows.columns:
+            rows = self._ranked(conform(rows, self.schema), self.key)
+        return self._bucketed(conform(rows, self.buckets.schema))
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.xxhash64(*self._bucket_by), F.lit(self._bucket_count))
+        bucket = F.pmod(F.xxhash64(*self._bucket_by), F.lit(self._layout["buckets"]))
         return rows.withColumn("bucket", bucket.cast("int"))
 
     def _buckets_of(self, keys: DataFrame) -> DataFrame:
         folders = self.buckets.folders() and self.buckets.folders_matching(self._bucketed(keys))
-        return self.buckets.read(folders).drop("bucket")
+        return self.buckets.read(folders).select(*self.schema.names)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         """Reduce any number of rows per key; tasks drop outdated ones before the shuffle."""
@@ -160,13 +174,15 @@ class KeyedTable:
             rows = last_per_key(rows, [*self.key, *self._version], self._order)
         return self._ranked(rows, self.key)
 
+    def _rank(self, key: Sequence[str]) -> Column:
+        return F.dense_rank().over(Window.partitionBy(*key).orderBy(*map(F.desc, self._version)))
+
     def _ranked(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The winning row of each of a key's newest versions."""
-        newest_first = Window.partitionBy(*key).orderBy(*map(F.desc, self._version))
         winner_first = Window.partitionBy(*key).orderBy(*map(F.desc, self._order))
         rank = F.col("version_rank")
         return (
-            rows.withColumn("version_rank", F.dense_rank().over(newest_first))
+            rows.withColumn("version_rank", self._rank(key))
             .where(rank <= self._keep)
             .withColumn("_beaten", F.lag(rank, default=0).over(winner_first) == rank)
             .where(~F.col("_beaten"))

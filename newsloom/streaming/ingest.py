@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from newsloom.jobs.ingest import ArticleWriter
 from newsloom.operators.parsing import parse_messages, sorts_after_cutoff
-from newsloom.operators.versions import puts_from_messages
-from newsloom.schemas import ARRIVAL, ARRIVAL_ORDER, WIRE_ARTICLE, record
+from newsloom.operators.versions import last_arrivals, puts_from_messages
+from newsloom.schemas import ARRIVAL, ARRIVAL_ORDER, CONTENT_FIELDS, WIRE_ARTICLE, record
 from newsloom.scratch import cached
 from newsloom.session import on_all_cores
 from newsloom.settings import Settings
@@ -104,10 +104,13 @@ class CellIngest(_Service):
         self.table.create_if_absent()
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return puts_from_messages(parse_messages(messages))
+        return parse_messages(messages).select(*ARRIVAL.names, "id", *CONTENT_FIELDS)
 
     def store(self, batch: DataFrame, mark: BatchMark) -> None:
-        self.table.upsert(batch, mark)
+        # A message puts all its fields at one time, so its puts share a rank. Ranking it whole
+        # shuffles the id and arrival once instead of once for every field.
+        kept = last_arrivals(batch, self.settings.storage.cell_versions)
+        self.table.upsert_distinct(puts_from_messages(kept, "version_rank"), mark)
 
     def read(self) -> DataFrame:
         kept = self.table.read_ranked()
