@@ -3,6 +3,7 @@
 import io
 import json
 import os
+import uuid
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
@@ -100,6 +101,21 @@ def plan_of(rows):
     return printed.getvalue()
 
 
+def stages_run(spark, action):
+    """How many stages Spark runs for an action, without those that it skips."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return sum(1 for stage in stages if stage and stage.numCompletedTasks)
+
+
 def payload(article_id, published=CLOCK, **fields):
     """The JSON bytes of a valid article, with ``fields`` changed."""
     article = {

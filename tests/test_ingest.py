@@ -24,7 +24,7 @@ from newsloom.schemas import (
 )
 from newsloom.settings import Connectors, Enrichment, Settings, Source
 from newsloom.sources.commits import BatchMark
-from newsloom.sources.topic import from_kafka, kafka_options
+from newsloom.sources.topic import from_kafka, kafka_options, read_messages
 from newsloom.streaming.ingest import Ingest, VerbatimHotIngest
 from tests.odd_rows import odd_datasets
 from tests.support import (
@@ -36,6 +36,7 @@ from tests.support import (
     messages,
     payload,
     records,
+    stages_run,
     values,
 )
 
@@ -101,6 +102,30 @@ def test_nothing_is_written_for_empty_batches_or_idle_restarts(spark, topic, set
     assert metrics["analytics_count"] == 2 and metrics["processing_time_ms"] > 0
 
 
+def test_a_batch_is_parsed_cached_and_counted_in_one_stage(spark, topic, settings):
+    for offset in range(spark.sparkContext.defaultParallelism):
+        topic.send(message(offset, payload("a")))
+    sent, mark = read_messages(spark, str(topic.folder)), BatchMark("stream", 0)
+    writer = ArticleWriter(spark, settings)
+    writer.analytics.append = writer.hot.upsert = writer.batch_log.append = Mock()
+    assert stages_run(spark, lambda: writer.write(sent, CLOCK, days_ago(7), mark)) == 1
+
+
+@pytest.mark.parametrize("as_dump", [False, True])
+def test_odd_and_repeated_messages_are_all_counted(spark, settings, as_dump):
+    odd = [payload("a"), payload("a"), payload(""), payload(None), payload("b", None), b"<p>", None]
+    writer = ArticleWriter(spark, settings)
+    for number, sent in enumerate([messages(spark), messages(spark, *odd)]):
+        if as_dump:
+            writer.load(sent, CLOCK, days_ago(7))
+        else:
+            writer.write(sent, CLOCK, days_ago(7), BatchMark("stream", number))
+    logged = values(writer.batch_log.read(), "total_articles", "hot_count", "analytics_count")
+    assert logged == ([(0, 0, 0), (7, 4, 7)] if as_dump else [(7, 4, 7)])
+    assert values(writer.hot.read(), "id", "msg_offset") == [("", 2), ("a", 1)]
+    assert values(writer.quarantine.read(), "msg_offset") == [3]
+
+
 def test_latest_skips_only_what_lay_in_the_topic_at_the_first_start(spark, topic, settings):
     settings = replace(settings, source=topic.source("latest"), stores=("hot",))
     topic.send(message(0, payload("before")))
