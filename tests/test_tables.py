@@ -17,7 +17,16 @@ from newsloom.sources.files import SharedFolder
 from newsloom.sources.keyed import KeyedTable
 from newsloom.sources.table import Table
 from tests.odd_rows import CATEGORIES
-from tests.support import assert_same_rows, frame, history, interrupted, records, stored, values
+from tests.support import (
+    assert_same_rows,
+    frame,
+    history,
+    interrupted,
+    records,
+    stages_run,
+    stored,
+    values,
+)
 
 VERSIONED = record(id=STRING, version=LONG)
 
@@ -119,6 +128,31 @@ def test_the_files_of_a_keyed_table_hold_just_the_newest_versions(spark, tmp_pat
         assert values(files, "id", "version") == sorted(row for row in sent if newer[row] < keep)
 
 
+@pytest.mark.parametrize(
+    ("buckets", "stages", "files"), [(8, 2, 8), (16, 2, 16), (4, 2, 8), (5, 3, 5)]
+)
+def test_an_upsert_shuffles_once_where_buckets_and_partitions_line_up(
+    spark, tmp_path, many_tasks, buckets, stages, files
+):
+    names = [None, "", *sorted(map(str, range(200)))]
+    rows = versions(spark, *[(name, version) for name in names for version in (None, 1, 2, 2)])
+    table = keyed_table(spark, tmp_path, buckets=buckets)
+    assert stages_run(spark, lambda: table.upsert(rows)) == stages
+    table.upsert(versions(spark))
+    assert len(table.read().inputFiles()) == files
+    assert values(table.read(), "id", "version") == [(name, 2) for name in names]
+
+
+def test_a_table_keeps_the_hash_that_it_began_with(spark, tmp_path):
+    table, names = keyed_table(spark, tmp_path), "abcdefgh"
+    table.buckets.root.publish_record("_definitions/buckets", {"buckets": 4})
+    first = versions(spark, *[(name, 1) for name in names])
+    table.buckets.append(first.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(4))))
+    table.upsert(versions(spark, *[(name, 2) for name in names]))
+    assert values(table.read(), "id", "version") == [(name, 2) for name in names]
+    assert values(table.read_key("a"), "version") == [2]
+
+
 def test_small_changes_and_lookups_leave_the_other_buckets_alone(spark, tmp_path):
     rows = versions(spark, *[(f"{n}", n) for n in range(50)])
     keyed_table(spark, tmp_path, buckets=5).upsert(rows)
